@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame jobs over typed books: postings, balances, statements, reports, audits,
+migration, submissions and views."""

@@ -1,0 +1,24 @@
+"""End-to-end jobs that store books, registrations, edits, migrations and exports."""
+
+from ledgerloom.plans.books import (
+    add_members,
+    append_transactions,
+    edit_members,
+    export_member_statements,
+    export_report,
+    export_statements,
+    migrate_legacy_ledger,
+    open_books,
+    register_members,
+    register_transactions,
+    transaction_report,
+    update_balances,
+    write_tables,
+)
+
+__all__ = [
+    "add_members", "append_transactions", "edit_members", "export_member_statements",
+    "export_report", "export_statements", "migrate_legacy_ledger", "open_books",
+    "register_members", "register_transactions", "transaction_report", "update_balances",
+    "write_tables",
+]

@@ -1,0 +1 @@
+"""Structured Streaming jobs: ledger aggregates kept current, and submission intake."""
