@@ -9,7 +9,6 @@ new folder of the session's shared checkpoint folder and return what was written
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +28,23 @@ from ledgerloom.operators import (
 from ledgerloom.sources import read_table, scan_ledger, scan_roster
 from ledgerloom.sources.roster import backfill_roster as _backfill_roster
 
-# Default job parameters: fixed days inside the books' span and small parameter sets.
-AS_OF = dt.date(2025, 6, 30)
-REPORT_START, REPORT_END = dt.date(2025, 1, 1), dt.date(2025, 3, 31)
-REPORT_TYPES = ("Fee", "Deposit", "Transfer")
-REPORT_MEMBERS = (0, 1, 2, 3, 7, 11)
-FILTER_TYPES = ("Fee", "Deposit")
-FILTER_MEMBERS = (0, 1, 5, 9)
-LOOKUP_IDS = (1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144, 1_000_000_007)
-SEARCH_PATTERN = "an"
-DORMANT_AS_OF, DORMANT_DAYS = dt.date(2026, 6, 30), 180
-TOP_K = 10
-STATEMENT_IDS = (1, 2, 3, 4, 5, 1_000_000_007)
+from ledgerloom.defaults import (
+    AS_OF,
+    BALANCES_DAY,
+    DORMANT_AS_OF,
+    DORMANT_DAYS,
+    FILTER_MEMBERS,
+    FILTER_TYPES,
+    FORECAST_WEEKS,
+    LOOKUP_IDS,
+    REPORT_END,
+    REPORT_MEMBERS,
+    REPORT_START,
+    REPORT_TYPES,
+    SEARCH_PATTERN,
+    STATEMENT_IDS,
+    TOP_K,
+)
 
 
 def ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -144,7 +148,7 @@ def financial_position(spark, base):
     return balances.financial_position(ledger(spark, base), roster(spark, base))
 
 
-def balances_as_of(spark, base, day=dt.date(2024, 12, 31)):
+def balances_as_of(spark, base, day=BALANCES_DAY):
     return balances.balances_as_of(ledger(spark, base), roster(spark, base), day)
 
 
@@ -359,7 +363,7 @@ def flag_unusual_transactions(spark, base):
     return insight.flag_unusual_transactions(ledger(spark, base), roster(spark, base))
 
 
-def forecast_bank_balance(spark, base, weeks: int = 8):
+def forecast_bank_balance(spark, base, weeks: int = FORECAST_WEEKS):
     return insight.forecast_bank_balance(ledger(spark, base), weeks)
 
 

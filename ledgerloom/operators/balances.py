@@ -123,12 +123,12 @@ def patrol_balances(ledger: DataFrame, roster: DataFrame) -> DataFrame:
 
 def members_in_debt(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     """Members with a negative balance, most indebted first, with stored contact details."""
-    from ledgerloom.operators.ordering import sequence
+    from ledgerloom.operators.ordering import asc, sequence
 
     debtors = member_balances(ledger, roster).where(F.col("balance") < 0)
     details = distinct_members(roster).select("scout_id", "name", "email", "parent_names")
     ranked = sequence(debtors.join(details, "scout_id"),
-                      [F.col("balance").asc(), F.col("scout_id").asc()])
+                      [asc("balance"), asc("scout_id")])
     return ranked.select("position", "scout_id", "name", "email", "parent_names", "balance")
 
 

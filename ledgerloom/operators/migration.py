@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import format_transaction_id, list_member_id, parse_ledger_date
 from ledgerloom.functions.money import MONEY, cents
-from ledgerloom.operators.ordering import sequence
+from ledgerloom.operators.ordering import asc, sequence
 from ledgerloom.schema import (
     LEGACY_CATEGORY_TYPES,
     LEGACY_DEFAULT_TYPE,
@@ -83,7 +83,7 @@ def backfill_participants(legacy: DataFrame) -> DataFrame:
 def backfill_txn_ids(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
     """Number lines ``TXN-001``, ``TXN-002``, ... in file order without gaps or repeats, whatever
     the partitioning; repeated lines get their own ids."""
-    ranked = sequence(lines.select(order_col), [F.col(order_col).asc()], position="_rank")
+    ranked = sequence(lines.select(order_col), [asc(order_col)], position="_rank")
     return ranked.select(order_col, format_transaction_id(F.col("_rank")).alias("transaction_id"))
 
 
@@ -116,7 +116,7 @@ def migrate_ledger(legacy: DataFrame, order_col: str = "line_no") -> DataFrame:
             adds[c] = F.lit(None).cast("bigint")
     df = df.withColumns(adds) if adds else df
     if "transaction_id" not in have:
-        df = (sequence(df, [F.col(order_col).asc()], position="_rank")
+        df = (sequence(df, [asc(order_col)], position="_rank")
               .withColumn("transaction_id", format_transaction_id(F.col("_rank"))).drop("_rank"))
     typed = {
         "date": parse_ledger_date(F.col("date")),

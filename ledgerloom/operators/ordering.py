@@ -1,16 +1,26 @@
 """Gap-free positions and running sums over an ordering, without a single-task window.
 
-A window ordered over the whole ledger (or over one busy member's rows) runs in one task. Here the
-rows are range-partitioned on the full ordering into balanced slices instead. Each slice is
-counted and summed (a small aggregate), the per-slice totals are prefix-summed into offsets, and a
-window confined to one slice adds its local position and running sum to the offset. A hot key is
-spread over many slices because the ordering always ends in a unique tie-breaker, so no task ever
-holds more than about one slice of rows.
+A window ordered over the whole ledger (or over one busy member's rows) runs in one task. Here
+the rows are cut into key ranges ("slices") instead:
+
+1. A bounded sample of the sort keys (about ``SAMPLE_PER_SLICE`` keys per slice) is taken, and
+   evenly spaced sample keys become slice boundaries.
+2. Each row's slice is a pure function of its key: a binary search over the boundaries written as
+   a nested ``CASE`` expression. Being deterministic, it gives the same answer however often a
+   task is retried or a branch of the plan is recomputed.
+3. Each slice is counted and summed (a partial aggregate), the per-slice totals are prefix-summed
+   into offsets (a table of at most one row per slice and partition key), and a window confined
+   to one slice adds its local position and running sum to the offset.
+
+The ordering must end in a unique tie-breaker (``seq``), so a hot key such as one busy member or
+one busy day is split across many slices and no task holds much more than one slice of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cmp_to_key
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,36 +28,133 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import TOTAL
 
 _SLICE = "_slice"
+# Sample keys drawn per slice when choosing slice boundaries.
+SAMPLE_PER_SLICE = 20
+
+
+class Order(NamedTuple):
+    """One sort key: column name, direction, and where nulls go."""
+    name: str
+    descending: bool = False
+    nulls_last: bool = True
+
+    def column(self) -> Column:
+        c = F.col(self.name)
+        if self.descending:
+            return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
+        return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
+
+
+def asc(name: str) -> Order:
+    return Order(name)
+
+
+def desc(name: str) -> Order:
+    return Order(name, descending=True)
+
+
+def sort_columns(order: Sequence[Order]) -> list[Column]:
+    return [o.column() for o in order]
 
 
 def slice_count(df: DataFrame) -> int:
-    """Number of range slices: one per shuffle partition of the session."""
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
+    """Number of slices: one per shuffle partition of the session."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def _compare(order: Sequence[Order]):
+    def cmp(a, b) -> int:
+        for o, x, y in zip(order, a, b):
+            if x is None and y is None:
+                continue
+            if x is None or y is None:
+                first_null = not o.nulls_last
+                return (-1 if x is None else 1) if first_null else (1 if x is None else -1)
+            if x != y:
+                r = -1 if x < y else 1
+                return -r if o.descending else r
+        return 0
+    return cmp
+
+
+def _boundaries(df: DataFrame, order: Sequence[Order], n: int) -> list[tuple]:
+    """Up to ``n - 1`` slice boundaries: evenly spaced keys of a bounded random sample."""
+    if n <= 1:
+        return []
+    rows = df.count()
+    if rows == 0:
+        return []
+    fraction = min(1.0, SAMPLE_PER_SLICE * n / rows)
+    names = [o.name for o in order]
+    sample = [tuple(r) for r in df.select(*names).sample(False, fraction, seed=7).collect()]
+    sample.sort(key=cmp_to_key(_compare(order)))
+    if not sample:
+        return []
+    picked = [sample[(i * len(sample)) // n] for i in range(1, n)]
+    out: list[tuple] = []
+    for b in picked:
+        if not out or _compare(order)(out[-1], b) != 0:
+            out.append(b)
+    return out
+
+
+def _before(order: Sequence[Order], types: dict[str, str], bound: tuple) -> Column:
+    """True when the row's key sorts strictly before ``bound``."""
+    result = F.lit(False)
+    for o, w in reversed(list(zip(order, bound))):
+        v = F.col(o.name)
+        if w is None:
+            strictly = v.isNotNull() if o.nulls_last else F.lit(False)
+            equal = v.isNull()
+        else:
+            if types[o.name] == "timestamp_ntz":
+                # Through text, so no time zone takes part in the conversion.
+                lit = F.lit(w.isoformat(sep=" ")).cast("timestamp_ntz")
+            else:
+                lit = F.lit(w).cast(types[o.name])
+            cmp = (v > lit) if o.descending else (v < lit)
+            strictly = F.when(v.isNull(), F.lit(not o.nulls_last)).otherwise(cmp)
+            equal = F.coalesce(v == lit, F.lit(False))
+        result = strictly | (equal & result)
+    return result
+
+
+def slice_of(df: DataFrame, order: Sequence[Order], bounds: list[tuple]) -> Column:
+    """The slice of each row: a binary search over ``bounds`` as nested ``CASE`` expressions."""
+    types = dict(df.dtypes)
+
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(_before(order, types, bounds[mid]), tree(lo, mid)).otherwise(
+            tree(mid + 1, hi))
+
+    return tree(0, len(bounds))
 
 
 def sequence(
     df: DataFrame,
-    order_by: Sequence[Column],
+    order: Sequence[Order],
     partition_by: Sequence[str] = (),
     position: str | None = "position",
     running: dict[str, Column] | None = None,
     slices: int | None = None,
 ) -> DataFrame:
-    """Add a 1-based ``position`` and running sums in ``order_by`` order within ``partition_by``.
+    """Add a 1-based ``position`` and running sums in ``order`` within ``partition_by``.
 
-    ``order_by`` must end in a unique tie-breaker (such as ``seq``) so the order is total.
-    ``running`` maps output names to decimal value expressions; each output is the sum of its value
-    over this row and every earlier row of the same partition, as ``decimal(28,2)``.
+    ``order`` must end in a unique tie-breaker so the order is total. ``running`` maps output
+    names to decimal value expressions; each output is the sum of its value over this row and
+    every earlier row of the same partition, as ``decimal(28,2)``.
     """
     running = running or {}
     pcols = list(partition_by)
-    n = slices or slice_count(df)
+    full = [Order(p, False, False) for p in pcols] + list(order)
     values = {f"_v{i}": expr for i, expr in enumerate(running.values())}
     base = df.withColumns(values) if values else df
 
-    sliced = (base.repartitionByRange(n, *[F.col(p) for p in pcols], *order_by)
-              .withColumn(_SLICE, F.spark_partition_id()))
+    bounds = _boundaries(base, full, slices or slice_count(df))
+    sliced = base.withColumn(_SLICE, slice_of(base, full, bounds))
 
     stats = sliced.groupBy(_SLICE, *pcols).agg(
         F.count(F.lit(1)).alias("_cnt"), *[F.sum(v).alias(f"_s{v}") for v in values])
@@ -65,7 +172,7 @@ def sequence(
         F.col(p).eqNullSafe(F.col(f"_o_{p}")) for p in pcols]
     joined = sliced.join(offsets, cond, "inner")
 
-    inner = Window.partitionBy(_SLICE, *pcols).orderBy(*order_by)
+    inner = Window.partitionBy(_SLICE, *pcols).orderBy(*sort_columns(order))
     upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     adds = {}
     if position:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_day, midnight
 from ledgerloom.functions.money import total
-from ledgerloom.operators.ordering import sequence
+from ledgerloom.operators.ordering import Order, asc, sequence
 
 # Length of the default report window, in days up to the as-of day.
 DEFAULT_REPORT_DAYS = 90
@@ -89,17 +89,12 @@ def report_summary(filtered: DataFrame) -> DataFrame:
 SORT_COLUMNS = ("date", "amount", "transaction_type")
 
 
-def sort_order(by: str = "date", descending: bool = True) -> list[Column]:
+def sort_order(by: str = "date", descending: bool = True) -> list[Order]:
     """Sort on ``by`` in either direction, nulls last both ways, ties by ``seq`` ascending.
     Text compares by code point."""
     if by not in SORT_COLUMNS:
         raise ValueError(f"cannot sort by {by!r}; choose one of {SORT_COLUMNS}")
-    key = F.col(by)
-    first = key.desc_nulls_last() if descending else key.asc_nulls_last()
-    return [first, F.col("seq").asc()]
-
-
-NEWEST_FIRST = ("date", True)
+    return [Order(by, descending=descending), asc("seq")]
 
 
 def sort_ledger(ledger: DataFrame, by: str = "date", descending: bool = True) -> DataFrame:

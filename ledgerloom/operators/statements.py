@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import as_day, midnight
 from ledgerloom.functions.money import TOTAL, total
 from ledgerloom.operators.balances import member_balances, member_ids
-from ledgerloom.operators.ordering import sequence
+from ledgerloom.operators.ordering import Order, asc, sequence
 from ledgerloom.operators.postings import expand_postings, is_transfer
 
-NEWEST_FIRST = [F.col("date").desc_nulls_last(), F.col("seq").asc()]
-OLDEST_FIRST = [F.col("date").asc_nulls_last(), F.col("seq").asc()]
+def newest_first() -> list[Order]:
+    """Date descending with undated rows last, ties by ``seq`` ascending."""
+    return [Order("date", descending=True), asc("seq")]
+
+
+def oldest_first() -> list[Order]:
+    """Date ascending with undated rows last, ties by ``seq`` ascending."""
+    return [Order("date"), asc("seq")]
 
 
 def statement_members():
@@ -43,7 +49,7 @@ def member_statements(ledger: DataFrame, roster: DataFrame,
                       cols: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
     """Every member's statement at once, numbered newest first (null dates last, ties by seq)."""
     rows = statement_rows(ledger, roster, cols)
-    return sequence(rows, NEWEST_FIRST, partition_by=["scout_id"])
+    return sequence(rows, newest_first(), partition_by=["scout_id"])
 
 
 def roster_postings(ledger: DataFrame, roster: DataFrame,
@@ -58,7 +64,7 @@ def member_running_balances(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     per_row = (roster_postings(ledger, roster)
                .groupBy("scout_id", "seq", "date")
                .agg(F.sum("delta").cast("decimal(18,2)").alias("delta")))
-    ranked = sequence(per_row, OLDEST_FIRST, partition_by=["scout_id"], position=None,
+    ranked = sequence(per_row, oldest_first(), partition_by=["scout_id"], position=None,
                       running={"running": F.col("delta")})
     return ranked.select("scout_id", "seq", "date", "delta", "running")
 

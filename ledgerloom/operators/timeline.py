@@ -10,13 +10,13 @@ from ledgerloom.functions.dates import day_of, month_of
 from ledgerloom.functions.money import TOTAL, total
 from ledgerloom.operators.ordering import sequence
 from ledgerloom.operators.postings import is_transfer
-from ledgerloom.operators.statements import OLDEST_FIRST, roster_postings
+from ledgerloom.operators.statements import oldest_first, roster_postings
 from ledgerloom.sources.roster import distinct_members
 
 
 def running_bank_balance(ledger: DataFrame) -> DataFrame:
     """The bank balance after every row in date order (null dates last, ties by seq)."""
-    ranked = sequence(ledger, OLDEST_FIRST,
+    ranked = sequence(ledger, oldest_first(),
                       running={"running": F.coalesce(F.col("bank_delta"), F.lit(0))})
     return ranked.select("seq", "position", "date", "running")
 

@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom import jobs
+from ledgerloom import defaults, jobs
 from ledgerloom.functions import parse_ledger_date
 from ledgerloom.operators import balances, intake, migration, reports, statements
-from ledgerloom.operators.ordering import sequence
+from ledgerloom.operators.ordering import asc, sequence, sort_columns
 from ledgerloom.schema import LEDGER_SCHEMA, ROSTER_COLUMNS
 from ledgerloom.session import run_dir
 from ledgerloom.sources import (
@@ -173,17 +173,17 @@ def edit_members(spark: SparkSession, base: str, out: str | None = None) -> Data
 def _number_file_lines(df: DataFrame) -> DataFrame:
     """Number rows read from one CSV file in file order (ids taken at the scan increase with it)."""
     return sequence(df.withColumn("_line", F.monotonically_increasing_id()),
-                    [F.col("_line").asc()]).drop("_line")
+                    [asc("_line")]).drop("_line")
 
 
-def export_report(spark: SparkSession, base: str, start=jobs.REPORT_START, end=jobs.REPORT_END,
-                  types: Sequence[str] = jobs.REPORT_TYPES, ids: Sequence[int] = jobs.REPORT_MEMBERS,
+def export_report(spark: SparkSession, base: str, start=defaults.REPORT_START, end=defaults.REPORT_END,
+                  types: Sequence[str] = defaults.REPORT_TYPES, ids: Sequence[int] = defaults.REPORT_MEMBERS,
                   out: str | None = None) -> DataFrame:
     """Write the filtered ledger as one CSV with a header and every column (legacy ones too),
     newest first, ties by seq; return the key columns of the file read back in file order."""
     out = _out(spark, out, "report")
     rows = reports.filter_report(jobs.ledger(spark, base), start, end, None, types, ids)
-    ordered = rows.orderBy(*reports.sort_order("date", True))
+    ordered = rows.orderBy(*sort_columns(reports.sort_order("date", True)))
     write_csv(ledger_as_text(ordered), f"{out}/report.csv", single_file=True)
     back = _number_file_lines(read_text_csv(spark, f"{out}/report.csv"))
     return back.select("position", F.col("seq").cast("bigint").alias("seq"), "transaction_id",
@@ -191,7 +191,7 @@ def export_report(spark: SparkSession, base: str, start=jobs.REPORT_START, end=j
 
 
 def transaction_report(spark: SparkSession, base: str, start=None, end=None,
-                       as_of: str | dt.date | None = jobs.AS_OF, types: Sequence[str] = (),
+                       as_of: str | dt.date | None = defaults.AS_OF, types: Sequence[str] = (),
                        ids: Sequence[int] = (), out: str | None = None) -> DataFrame:
     """Filter the ledger by day range (the 90 days up to ``as_of`` by default), types and members;
     store the summary row and export the rows as CSV, newest first. Returns the numbered rows."""
@@ -240,7 +240,7 @@ def export_member_statements(spark: SparkSession, base: str, out: str | None = N
                         "transaction_type", "amount", "scout_delta", "file_name")
 
 
-def export_statements(spark: SparkSession, base: str, ids: Sequence[int] = jobs.STATEMENT_IDS,
+def export_statements(spark: SparkSession, base: str, ids: Sequence[int] = defaults.STATEMENT_IDS,
                       out: str | None = None) -> DataFrame:
     """Write statement CSVs for the chosen members and report, per member with lines, its file
     name and the number of data lines read back from the written file."""
