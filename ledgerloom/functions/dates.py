@@ -12,31 +12,30 @@ from ledgerloom.functions.text import col_of
 # Accepted stored date shapes: a day, or a day with a time of day.
 DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DAY_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DAY_OR_DAY_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def parse_ledger_date(c: Column | str) -> Column:
     """Stored date text to a zone-less timestamp.
 
     ``YYYY-MM-DD`` gives midnight and ``YYYY-MM-DD HH:MM:SS`` that time; impossible dates, other
-    shapes, junk, blank and null give null. Typed timestamps pass through unchanged.
+    shapes, junk, blank and null give null. Typed timestamps pass through unchanged. The shape is
+    checked by one regular expression; the fields are then cut out by position.
     """
-    s = col_of(c)
-    ymd = F.regexp_extract(s, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})", 1)
-    mo = F.regexp_extract(s, r"^[0-9]{4}-([0-9]{2})", 1)
-    dd = F.regexp_extract(s, r"^[0-9]{4}-[0-9]{2}-([0-9]{2})", 1)
-    hh = F.regexp_extract(s, r" ([0-9]{2}):", 1)
-    mi = F.regexp_extract(s, r":([0-9]{2}):", 1)
-    ss = F.regexp_extract(s, r":([0-9]{2})$", 1)
-    day = F.try_make_timestamp_ntz(
-        ymd.cast("int"), mo.cast("int"), dd.cast("int"), F.lit(0), F.lit(0), F.lit(0))
+    s = col_of(c).cast("string")
+    timed = F.length(s) == 19
+
+    def part(pos: int, width: int) -> Column:
+        return F.substring(s, pos, width).try_cast("int")
+
+    hour = F.when(timed, part(12, 2)).otherwise(F.lit(0))
+    minute = F.when(timed, part(15, 2)).otherwise(F.lit(0))
+    second = F.when(timed, part(18, 2)).otherwise(F.lit(0))
     # Seconds of 60 or more are rejected explicitly: the timestamp constructor would roll them over.
-    timed = F.when(
-        ss.cast("int") < 60,
-        F.try_make_timestamp_ntz(ymd.cast("int"), mo.cast("int"), dd.cast("int"),
-                                 hh.cast("int"), mi.cast("int"), ss.cast("decimal(8,6)")))
-    return (F.when(s.rlike(DAY_TEXT), day)
-            .when(s.rlike(DAY_TIME_TEXT), timed)
-            .otherwise(F.lit(None).cast("timestamp_ntz")))
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute,
+                                    second.cast("decimal(8,6)"))
+    valid = (s.rlike(DAY_OR_DAY_TIME_TEXT) & (second < 60))
+    return F.when(valid, made).otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
 def as_day(d: str | dt.date) -> dt.date:

@@ -16,28 +16,26 @@ from ledgerloom.functions.text import col_of, trim_ws
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # A finite decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Single-id texts that mean "no id".
-MISSING_ID_TEXTS = ("", "nan", "None")
 # List items that are skipped rather than rejected.
 SKIPPED_LIST_ITEMS = ("", "nan")
 
 
 def number_text_to_id(t: Column) -> Column:
-    """Already-trimmed text to a member id: whole numbers exactly, decimals truncated toward zero.
-
-    Text that is not a finite number gives null; so does a value outside the bigint range.
-    """
-    whole = t.try_cast("bigint")
-    truncated = t.try_cast("double").try_cast("bigint")
-    return (F.when(t.rlike(INTEGER_TEXT), whole)
-            .when(t.rlike(NUMBER_TEXT), truncated))
+    """Trimmed text already known to be a finite number to a member id: whole numbers exactly,
+    decimals truncated toward zero; out of the bigint range gives null."""
+    return F.coalesce(t.try_cast("bigint"), t.try_cast("double").try_cast("bigint"))
 
 
 def parse_member_id(c: Column | str) -> Column:
     """A stored single member id (transfer endpoint) to bigint, or null when missing or unreadable."""
     t = trim_ws(col_of(c).cast("string"))
-    return F.when(t.isNull() | t.isin(*MISSING_ID_TEXTS), F.lit(None).cast("bigint")).otherwise(
-        number_text_to_id(t))
+    return F.when(t.rlike(NUMBER_TEXT), number_text_to_id(t))
+
+
+# A whole member list: comma-separated items, each blank, ``nan`` or a finite number, with white
+# space around items allowed.
+_ITEM = r"[ \t\n\x0B\f\r]*(nan|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)?[ \t\n\x0B\f\r]*"
+LIST_TEXT = rf"^{_ITEM}(,{_ITEM})*$"
 
 
 def parse_member_list(c: Column | str) -> Column:
@@ -45,15 +43,14 @@ def parse_member_list(c: Column | str) -> Column:
 
     Items are trimmed; blank and ``nan`` items are skipped; order and repeats are kept. One item that
     is not a finite number empties the whole list. Null, blank or ``nan`` text gives an empty list.
+    The whole text is validated by one regular expression, so each item then needs only casts.
     """
-    t = trim_ws(col_of(c).cast("string"))
-    items = F.transform(F.split(t, ","), lambda x: trim_ws(x))
-    kept = F.filter(items, lambda x: ~x.isin(*SKIPPED_LIST_ITEMS))
-    parsed = F.transform(kept, number_text_to_id)
+    s = col_of(c).cast("string")
+    items = F.filter(F.transform(F.split(s, ","), lambda x: trim_ws(x)),
+                     lambda x: ~x.isin(*SKIPPED_LIST_ITEMS))
+    ids = F.transform(items, number_text_to_id)
     empty = F.array().cast("array<bigint>")
-    return (F.when(t.isNull() | (t == "") | (t == "nan"), empty)
-            .when(F.exists(parsed, lambda x: x.isNull()), empty)
-            .otherwise(parsed))
+    return F.when(F.coalesce(s.rlike(LIST_TEXT), F.lit(False)), ids).otherwise(empty)
 
 
 def list_member_id(c: Column | str) -> Column:

@@ -3,8 +3,8 @@
 A window ordered over the whole ledger (or over one busy member's rows) runs in one task. Here
 the rows are cut into key ranges ("slices") instead:
 
-1. A bounded sample of the sort keys (about ``SAMPLE_PER_SLICE`` keys per slice) is taken, and
-   evenly spaced sample keys become slice boundaries.
+1. A bounded sample of the sort keys (``SAMPLE_PER_SLICE`` keys per slice, chosen by hash in one
+   pass) is taken, and evenly spaced sample keys become slice boundaries.
 2. Each row's slice is a pure function of its key: a binary search over the boundaries written as
    a nested ``CASE`` expression. Being deterministic, it gives the same answer however often a
    task is retried or a branch of the plan is recomputed.
@@ -14,6 +14,10 @@ the rows are cut into key ranges ("slices") instead:
 
 The ordering must end in a unique tie-breaker (``seq``), so a hot key such as one busy member or
 one busy day is split across many slices and no task holds much more than one slice of rows.
+
+The input is read three times (sample, slice totals, rows), so it is first written once as a
+Parquet table under the session's shared checkpoint folder and read back: the upstream work runs
+once, the three reads are columnar and pruned, and the written table cuts the lineage.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import TOTAL
+from ledgerloom.session import run_dir
 
 _SLICE = "_slice"
 # Sample keys drawn per slice when choosing slice boundaries.
@@ -78,15 +83,18 @@ def _compare(order: Sequence[Order]):
 
 
 def _boundaries(df: DataFrame, order: Sequence[Order], n: int) -> list[tuple]:
-    """Up to ``n - 1`` slice boundaries: evenly spaced keys of a bounded random sample."""
+    """Up to ``n - 1`` slice boundaries: evenly spaced keys of a bounded sample.
+
+    The sample is the ``SAMPLE_PER_SLICE * n`` keys with the smallest hash, a uniform pseudo-random
+    choice made in one pass as a per-task top-k merged once, so no count is needed first and at
+    most that many keys reach the driver.
+    """
     if n <= 1:
         return []
-    rows = df.count()
-    if rows == 0:
-        return []
-    fraction = min(1.0, SAMPLE_PER_SLICE * n / rows)
     names = [o.name for o in order]
-    sample = [tuple(r) for r in df.select(*names).sample(False, fraction, seed=7).collect()]
+    keys = df.select(*names)
+    sample = [tuple(r)[:len(names)] for r in
+              keys.orderBy(F.xxhash64(*names)).limit(SAMPLE_PER_SLICE * n).collect()]
     sample.sort(key=cmp_to_key(_compare(order)))
     if not sample:
         return []
@@ -133,6 +141,13 @@ def slice_of(df: DataFrame, order: Sequence[Order], bounds: list[tuple]) -> Colu
     return tree(0, len(bounds))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder, and read back."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def sequence(
     df: DataFrame,
     order: Sequence[Order],
@@ -140,18 +155,22 @@ def sequence(
     position: str | None = "position",
     running: dict[str, Column] | None = None,
     slices: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add a 1-based ``position`` and running sums in ``order`` within ``partition_by``.
 
     ``order`` must end in a unique tie-breaker so the order is total. ``running`` maps output
     names to decimal value expressions; each output is the sum of its value over this row and
-    every earlier row of the same partition, as ``decimal(28,2)``.
+    every earlier row of the same partition, as ``decimal(28,2)``. ``materialize=False`` skips
+    writing the input first, for inputs that are cheap to recompute.
     """
     running = running or {}
     pcols = list(partition_by)
     full = [Order(p, False, False) for p in pcols] + list(order)
     values = {f"_v{i}": expr for i, expr in enumerate(running.values())}
     base = df.withColumns(values) if values else df
+    if materialize:
+        base = written(base, "ordered")
 
     bounds = _boundaries(base, full, slices or slice_count(df))
     sliced = base.withColumn(_SLICE, slice_of(base, full, bounds))

@@ -5,6 +5,7 @@ from ledgerloom.sources.csv_io import (
     path_exists,
     read_table,
     read_text_csv,
+    spread,
     write_csv,
 )
 from ledgerloom.sources.ledger import empty_ledger, read_ledger_csv, scan_ledger
@@ -19,5 +20,5 @@ from ledgerloom.sources.roster import (
 __all__ = [
     "backfill_roster", "distinct_members", "empty_ledger", "empty_roster", "ledger_as_text",
     "path_exists", "read_ledger_csv", "read_roster_csv", "read_table", "read_text_csv",
-    "scan_ledger", "scan_roster", "write_csv",
+    "scan_ledger", "scan_roster", "spread", "write_csv",
 ]

@@ -37,9 +37,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    A small table stored as one file with one row group is read by a single task, and so would
+    every step up to the first shuffle be. A round-robin repartition fixes that at the cost of one
+    cheap shuffle; filters and column pruning still reach the scan through it. Large tables, read
+    as many splits, are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under folder ``base``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored under folder ``base``, spread over all cores."""
+    return spread(spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet"))
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
