@@ -353,6 +353,18 @@ def participant_names(spark, base):
     return views.participant_names(ledger(spark, base), roster(spark, base))
 
 
+def stale_stored_balances(spark, base):
+    return balances.stale_stored_balances(ledger(spark, base), roster(spark, base))
+
+
+def roster_quality_report(spark, base):
+    return audits.roster_quality_report(roster(spark, base), ledger(spark, base))
+
+
+def member_month_end_balances(spark, base):
+    return statements.member_month_end_balances(ledger(spark, base), roster(spark, base))
+
+
 # Learned and statistical views ------------------------------------------------------------------
 
 def suggest_transaction_type(spark, base):

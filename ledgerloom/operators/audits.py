@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_ledger_date, parse_member_list, transaction_number, trim_ws
-from ledgerloom.functions.money import MONEY, total
-from ledgerloom.operators.balances import member_ids
+from ledgerloom.functions.money import MONEY
+from ledgerloom.functions.text import is_blank
+from ledgerloom.operators.balances import member_ids, stale_stored_balances
 from ledgerloom.operators.postings import expand_postings
 from ledgerloom.operators.rules import with_rules
-from ledgerloom.schema import TRANSACTION_TYPES
+from ledgerloom.schema import MAX_AGE, MIN_AGE, PATROLS, TRANSACTION_TYPES
 
 
 def _content(df: DataFrame, exclude: tuple[str, ...] = ("seq",)) -> F.Column:
@@ -120,5 +121,25 @@ def ledger_quality_report(raw: DataFrame, ledger: DataFrame, roster: DataFrame)
                       for k, v in names.items()])
 
 
-__all__ = ["dropped_postings", "duplicate_transaction_ids", "ledger_quality_report",
-           "repeated_entries", "rule_mismatches", "total"]
+def roster_quality_report(roster: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row counting member-file problems: stored rows, ids stored more than once, blank names,
+    patrols outside the six, ages missing or outside 0-25, and stored balances that differ from
+    the replay."""
+    per_id = roster.groupBy("scout_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("name").alias("name"),
+        F.first("patrol").alias("patrol"), F.first("age").alias("age"))
+    flags = per_id.select(
+        F.col("_n").alias("rows"),
+        (F.col("_n") > 1).cast("int").alias("repeated_ids"),
+        is_blank(F.col("name")).cast("int").alias("blank_names"),
+        (F.col("patrol").isNull() | ~F.col("patrol").isin(*PATROLS)).cast("int")
+        .alias("unknown_patrols"),
+        (F.col("age").isNull() | ~F.col("age").between(MIN_AGE, MAX_AGE)).cast("int")
+        .alias("bad_ages"),
+        F.lit(0).alias("stale_balances"))
+    stale = stale_stored_balances(ledger, roster).select(
+        F.lit(0).alias("rows"), F.lit(0).alias("repeated_ids"), F.lit(0).alias("blank_names"),
+        F.lit(0).alias("unknown_patrols"), F.lit(0).alias("bad_ages"),
+        F.lit(1).alias("stale_balances"))
+    both = flags.unionByName(stale)
+    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in flags.columns])

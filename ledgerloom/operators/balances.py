@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_day, midnight
-from ledgerloom.functions.money import MONEY, TOTAL, total
+from ledgerloom.functions.money import TOTAL, total
+from ledgerloom.operators.ordering import asc, sequence
 from ledgerloom.operators.postings import expand_postings
 from ledgerloom.sources.roster import distinct_members
 
@@ -123,8 +124,6 @@ def patrol_balances(ledger: DataFrame, roster: DataFrame) -> DataFrame:
 
 def members_in_debt(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     """Members with a negative balance, most indebted first, with stored contact details."""
-    from ledgerloom.operators.ordering import asc, sequence
-
     debtors = member_balances(ledger, roster).where(F.col("balance") < 0)
     details = distinct_members(roster).select("scout_id", "name", "email", "parent_names")
     ranked = sequence(debtors.join(details, "scout_id"),
@@ -169,12 +168,12 @@ def apply_new_rows(snapshot: DataFrame, new_rows: DataFrame, roster: DataFrame)
     return members.unionByName(bank)
 
 
-def money_columns_as_total(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    return df.withColumns({n: F.col(n).cast(TOTAL) for n in names})
-
-
-__all__ = [
-    "MONEY", "apply_new_rows", "balances_as_of", "balances_with_bank", "bank_balance",
-    "financial_position", "fund_balance", "member_balances", "member_ids", "member_totals",
-    "members_in_debt", "patrol_balances", "posting_sums", "top_member_balances",
-]
+def stale_stored_balances(ledger: DataFrame, roster: DataFrame) -> DataFrame:
+    """Members whose stored balance (rounded to cents, null as 0) differs from the replayed one:
+    the rows a stored member file gets wrong and a rewrite of it would fix."""
+    stored = distinct_members(roster).select(
+        "scout_id", F.coalesce(F.col("balance"), F.lit(0)).cast(TOTAL).alias("stored_balance"))
+    j = stored.join(member_balances(ledger, roster), "scout_id")
+    return (j.where(F.col("stored_balance") != F.col("balance"))
+            .select("scout_id", "stored_balance", "balance",
+                    (F.col("balance") - F.col("stored_balance")).cast(TOTAL).alias("difference")))

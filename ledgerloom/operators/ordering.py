@@ -141,6 +141,19 @@ def slice_of(df: DataFrame, order: Sequence[Order], bounds: list[tuple]) -> Colu
     return tree(0, len(bounds))
 
 
+def _one_slice(base: DataFrame, order: Sequence[Order], pcols: list[str], position: str | None,
+               running: dict[str, Column], values: dict[str, Column]) -> DataFrame:
+    w = Window.partitionBy(*pcols).orderBy(*sort_columns(order))
+    adds = {}
+    if position:
+        adds[position] = F.row_number().over(w).cast("bigint")
+    for (name, _), v in zip(running.items(), values):
+        adds[name] = F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+                                   ).cast(TOTAL)
+    out = base.withColumns(adds) if adds else base
+    return out.drop(*values)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder, and read back."""
     path = run_dir(df.sparkSession, name)
@@ -173,6 +186,9 @@ def sequence(
         base = written(base, "ordered")
 
     bounds = _boundaries(base, full, slices or slice_count(df))
+    if not bounds:
+        # At most one row, or a single slice asked for: one window does it.
+        return _one_slice(base, order, pcols, position, running, values)
     sliced = base.withColumn(_SLICE, slice_of(base, full, bounds))
 
     stats = sliced.groupBy(_SLICE, *pcols).agg(

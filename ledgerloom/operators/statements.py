@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import as_day, midnight
+from ledgerloom.functions.dates import as_day, midnight, month_of
 from ledgerloom.functions.money import TOTAL, total
 from ledgerloom.operators.balances import member_balances, member_ids
 from ledgerloom.operators.ordering import Order, asc, sequence
@@ -144,3 +144,16 @@ def member_period_change(ledger: DataFrame, roster: DataFrame, start: str | dt.d
     o, c, d = (F.coalesce(F.col(n), zero) for n in ("opening", "credits", "debits"))
     return out.select("scout_id", o.alias("opening"), c.alias("credits"), d.alias("debits"),
                       (o + c + d).cast(TOTAL).alias("closing"))
+
+
+def member_month_end_balances(ledger: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each roster member's balance at the end of every calendar month in which it had dated
+    postings: the sum of its postings dated before the next month began (undated rows never
+    count). Per member the series has one row per active month, so the running window over it is
+    bounded by the calendar span, whatever the member's share of the ledger."""
+    monthly = (roster_postings(ledger, roster).where(F.col("date").isNotNull())
+               .groupBy("scout_id", month_of(F.col("date")).alias("month"))
+               .agg(F.sum("delta").alias("net")))
+    upto = Window.partitionBy("scout_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return monthly.select("scout_id", "month", F.sum("net").over(upto).cast(TOTAL).alias("closing"))

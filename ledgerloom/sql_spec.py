@@ -614,3 +614,28 @@ EDIT_MEMBERS_SQL = _EDITS + f"""SELECT r.scout_id, {_edited('name')}, {_edited('
 FROM roster_one r """ + " ".join(
     f"LEFT JOIN (SELECT * FROM outcomes WHERE outcome = 'applied' AND field = '{f}') a_{f} "
     f"ON a_{f}.scout_id = r.scout_id" for f in ("name", "age", "parent_names", "patrol", "email"))
+
+STALE_STORED_BALANCES_SQL = BOOKS + """SELECT * FROM (
+  SELECT r.scout_id, CAST(coalesce({money}, 0) AS DECIMAL(28,2)) AS stored_balance, b.balance,
+    CAST(b.balance - coalesce({money}, 0) AS DECIMAL(28,2)) AS difference
+  FROM roster_one r JOIN balances b USING (scout_id)) WHERE stored_balance <> balance""".format(
+    money=money_sql('r.balance'))
+
+ROSTER_QUALITY_REPORT_SQL = BOOKS + f"""
+, per_id AS (SELECT scout_id, count(*) AS n, first(name) AS name, first(patrol) AS patrol,
+                    first(age) AS age FROM roster GROUP BY scout_id),
+stale AS (SELECT count(*) AS n FROM roster_one r JOIN balances b USING (scout_id)
+          WHERE CAST(coalesce({money_sql('r.balance')}, 0) AS DECIMAL(28,2)) <> b.balance)
+SELECT sum(n) AS rows, count(*) FILTER (WHERE n > 1) AS repeated_ids,
+  count(*) FILTER (WHERE {trim_sql('name')} IS NULL OR {trim_sql('name')} = '') AS blank_names,
+  count(*) FILTER (WHERE patrol IS NULL OR patrol NOT IN {PATROLS}) AS unknown_patrols,
+  count(*) FILTER (WHERE age IS NULL OR age < 0 OR age > 25) AS bad_ages,
+  (SELECT n FROM stale) AS stale_balances
+FROM per_id"""
+
+MEMBER_MONTH_END_BALANCES_SQL = BOOKS + """
+, monthly AS (SELECT scout_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(delta) AS net
+              FROM postings WHERE date IS NOT NULL AND scout_id IN (SELECT scout_id FROM members)
+              GROUP BY 1, 2)
+SELECT scout_id, month, CAST(sum(net) OVER (PARTITION BY scout_id ORDER BY month) AS DECIMAL(28,2))
+  AS closing FROM monthly"""
