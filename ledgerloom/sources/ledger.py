@@ -25,27 +25,33 @@ def scan_ledger(raw: DataFrame) -> DataFrame:
     Dates become zone-less timestamps (``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS``, else null); money
     is rounded half-up to cents; the type is trimmed with its case kept; member ids and lists are
     parsed; description and transaction id are unchanged; legacy columns pass through as text.
-    Columns missing from ``raw`` come out null. The result is a narrow projection, so Spark prunes
-    every stored column a later step does not use.
+    Columns missing from ``raw`` come out null, and columns already stored typed (as written by
+    ``open_books``) pass through, so reports can run on typed books without parsing again. The
+    result is a narrow projection, so Spark prunes every stored column a later step does not use.
     """
-    have = set(raw.columns)
+    types = dict(raw.dtypes)
 
     def src(name: str, cast: str = "string"):
-        return F.col(name) if name in have else F.lit(None).cast(cast)
+        return F.col(name) if name in types else F.lit(None).cast(cast)
 
-    seq = F.col("seq").cast("bigint") if "seq" in have else F.monotonically_increasing_id()
+    def typed_or(name: str, target: str, parse):
+        if types.get(name) == target:
+            return F.col(name)
+        return parse(src(name))
+
+    seq = F.col("seq").cast("bigint") if "seq" in types else F.monotonically_increasing_id()
     cols = [
         seq.alias("seq"),
         src("transaction_id").cast("string").alias("transaction_id"),
-        parse_ledger_date(src("date")).alias("date"),
+        typed_or("date", "timestamp_ntz", parse_ledger_date).alias("date"),
         src("description").cast("string").alias("description"),
         trim_ws(src("transaction_type")).alias("transaction_type"),
         cents(src("amount")).alias("amount"),
         cents(src("bank_delta")).alias("bank_delta"),
         cents(src("scout_delta")).alias("scout_delta"),
-        parse_member_list(src("scout_ids")).alias("scout_ids"),
-        parse_member_id(src("from_scout_id")).alias("from_scout_id"),
-        parse_member_id(src("to_scout_id")).alias("to_scout_id"),
+        typed_or("scout_ids", "array<bigint>", parse_member_list).alias("scout_ids"),
+        typed_or("from_scout_id", "bigint", parse_member_id).alias("from_scout_id"),
+        typed_or("to_scout_id", "bigint", parse_member_id).alias("to_scout_id"),
     ]
     cols += [src(c).cast("string").alias(c) for c in LEGACY_COLUMNS]
     return raw.select(*cols)

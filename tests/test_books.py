@@ -186,3 +186,16 @@ def test_empty_books_give_zeros(spark):
     r = balances.financial_position(empty_ledger(spark), empty_roster(spark)).first()
     assert (r.bank, r.fund, r.gross_assets, r.positive_total, r.negative_total, r.members) == (
         Decimal("0.00"), 0, 0, 0, 0, 0)
+
+
+def test_typed_books_scan_to_the_same_ledger(spark, data_dir):
+    """Typing is idempotent: the typed ledger stored by ``open_books`` scans to itself, so reports
+    can run on typed books without parsing again."""
+    from helpers import rows_of
+    from ledgerloom import jobs, plans
+    from ledgerloom.sources import scan_ledger
+    base = f"{data_dir}/odd"
+    out = f"{spark.sparkContext.getCheckpointDir()}/typed-books-test"
+    plans.open_books(spark, base, out=out)
+    stored = spark.read.parquet(f"{out}/ledger")
+    assert rows_of(scan_ledger(stored)) == rows_of(jobs.ledger(spark, base))
