@@ -23,6 +23,7 @@ from ledgerloom.schema import LEDGER_SCHEMA, ROSTER_COLUMNS
 from ledgerloom.session import run_dir
 from ledgerloom.sources import (
     ledger_as_text,
+    path_exists,
     read_ledger_csv,
     read_text_csv,
     write_csv,
@@ -43,9 +44,19 @@ def _store(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
 
 
 def _append(df: DataFrame, path: str) -> DataFrame:
-    """Add ``df``'s rows to the Parquet table at ``path`` as new files; returns them read back."""
+    """Add ``df``'s rows to the Parquet table at ``path`` as new files; returns the table.
+
+    When the table exists, the rows are aligned to its columns by name first (missing columns
+    null, extra ones dropped), so every file of the table keeps one schema.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        target = spark.read.parquet(path).schema
+        have = set(df.columns)
+        df = df.select(*[F.col(f.name).cast(f.dataType) if f.name in have
+                         else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields])
     df.write.mode("append").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Books ------------------------------------------------------------------------------------------
@@ -106,23 +117,32 @@ def update_balances(spark: SparkSession, base: str, cutoff: int | None = None,
 
 # Submissions ------------------------------------------------------------------------------------
 
-def append_transactions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def append_transactions(spark: SparkSession, base: str, out: str | None = None,
+                        ledger_dir: str | None = None) -> DataFrame:
     """Append every submission row (copies included), prepared by the posting rules, to the
-    ledger with new ids and positions, without validation. Returns the appended rows."""
+    ledger with new ids and positions, without validation. Returns the appended rows.
+
+    ``ledger_dir`` is the Parquet folder of the live ledger to add files to; by default the rows
+    go to a new ``ledger`` folder under ``out``, leaving the stored tables untouched.
+    """
     out = _out(spark, out, "append")
-    ledger_dir = f"{out}/ledger"
+    ledger_dir = ledger_dir or f"{out}/ledger"
     prepared = intake.apply_posting_rules(
         intake.prepared_fields(jobs.txn_requests(spark, base)), jobs.rules(spark, base))
     rows = intake.append_transactions(jobs.ledger(spark, base), prepared)
-    return _append(rows, ledger_dir)
+    appended = _store(rows, run_dir(spark, "appended"))
+    _append(appended, ledger_dir)
+    return appended
 
 
-def register_transactions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def register_transactions(spark: SparkSession, base: str, out: str | None = None,
+                          ledger_dir: str | None = None) -> DataFrame:
     """Validate submissions, derive deltas, number accepted ones after the ledger, append them,
     quarantine the rest with their reason, and bring stored balances up to date.
 
     Returns one row per distinct request: ``request_seq, transaction_id, reject_reason,
-    bank_delta, scout_delta``.
+    bank_delta, scout_delta``. Accepted rows are added to ``ledger_dir`` (the live ledger's
+    Parquet folder) when given, else to a new ``ledger`` folder under ``out``.
     """
     out = _out(spark, out, "register")
     led = jobs.ledger(spark, base)
@@ -132,7 +152,8 @@ def register_transactions(spark: SparkSession, base: str, out: str | None = None
     accepted = outcome.where(F.col("reject_reason").isNull())
     _append(accepted.select("seq", "transaction_id", "request_seq", "date", "description",
                             "transaction_type", "amount", "bank_delta", "scout_delta",
-                            "scout_ids", "from_scout_id", "to_scout_id"), f"{out}/ledger")
+                            "scout_ids", "from_scout_id", "to_scout_id"),
+            ledger_dir or f"{out}/ledger")
     outcome.where(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
     before = _store(balances.balances_with_bank(led, ros), f"{out}/balances-before")
     _store(balances.apply_new_rows(before, accepted, ros), f"{out}/balances")
@@ -140,22 +161,31 @@ def register_transactions(spark: SparkSession, base: str, out: str | None = None
                           "scout_delta")
 
 
-def register_members(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def register_members(spark: SparkSession, base: str, out: str | None = None,
+                     roster_dir: str | None = None) -> DataFrame:
     """Validate add-member submissions, number accepted ones after the highest roster id, append
-    them to the roster with balance 0 and quarantine rejects. Returns every request."""
+    them to the roster with balance 0 and quarantine rejects. Returns every request.
+
+    Accepted members are added to ``roster_dir`` (the live roster's Parquet folder) when given,
+    else to a new ``roster`` folder under ``out``.
+    """
     out = _out(spark, out, "members")
     reg = _store(intake.register_members(jobs.member_requests(spark, base),
                                          jobs.roster(spark, base)), f"{out}/outcome")
-    _append(intake.new_roster_rows(reg), f"{out}/roster")
+    _append(intake.new_roster_rows(reg), roster_dir or f"{out}/roster")
     reg.where(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
     return reg
 
 
-def add_members(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Roster rows (balance 0) of accepted add-member submissions, appended to the roster."""
+def add_members(spark: SparkSession, base: str, out: str | None = None,
+                roster_dir: str | None = None) -> DataFrame:
+    """Roster rows (balance 0) of accepted add-member submissions, appended to the roster
+    (``roster_dir`` when given, else a new ``roster`` folder under ``out``). Returns the rows."""
     out = _out(spark, out, "add-members")
     reg = intake.register_members(jobs.member_requests(spark, base), jobs.roster(spark, base))
-    return _append(intake.new_roster_rows(reg), f"{out}/roster")
+    new_rows = _store(intake.new_roster_rows(reg), f"{out}/new-members")
+    _append(new_rows, roster_dir or f"{out}/roster")
+    return new_rows
 
 
 def edit_members(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

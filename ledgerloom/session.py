@@ -39,7 +39,8 @@ def build_session(master: str | None = None, app: str = "ledgerloom",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints, as named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh private folder is created and set.
+    When the session names none, a local run gets a fresh private folder; on a cluster that would
+    be a folder on one machine only, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="ledgerloom-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

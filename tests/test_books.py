@@ -199,3 +199,21 @@ def test_typed_books_scan_to_the_same_ledger(spark, data_dir):
     plans.open_books(spark, base, out=out)
     stored = spark.read.parquet(f"{out}/ledger")
     assert rows_of(scan_ledger(stored)) == rows_of(jobs.ledger(spark, base))
+
+
+def test_appending_keeps_earlier_rows_and_adds_new_ones(spark, data_dir, scratch):
+    """Appending to a live ledger folder adds files and leaves the earlier rows as they were."""
+    from helpers import rows_of
+    from ledgerloom import jobs, plans
+    base = f"{data_dir}/sf0.001"
+    live = f"{scratch}/ledger"
+    jobs.ledger(spark, base).write.parquet(live)
+    before = rows_of(spark.read.parquet(live))
+    added = plans.append_transactions(spark, base, out=f"{scratch}/out", ledger_dir=live)
+    after = spark.read.parquet(live)
+    assert after.count() == sum(before.values()) + added.count()
+    last = jobs.ledger(spark, base).agg(F.max("seq")).first()[0]
+    assert after.columns == spark.read.parquet(live).columns
+    assert rows_of(after.where(F.col("seq") <= last)) == before
+    assert added.agg(F.min("seq")).first()[0] == last + 1
+    assert after.where(F.col("seq") > last).count() == added.count()
