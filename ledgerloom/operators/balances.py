@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import as_day, midnight
 from ledgerloom.functions.money import TOTAL, total
 from ledgerloom.operators.ordering import asc, sequence
-from ledgerloom.operators.postings import expand_postings
+from ledgerloom.operators.postings import effect_legs, expand_postings
 from ledgerloom.sources.roster import distinct_members
 
 
@@ -52,13 +52,24 @@ def member_totals(ledger: DataFrame, roster: DataFrame) -> DataFrame:
         total(F.when(F.col("balance") < 0, F.col("balance"))).alias("negative_total"))
 
 
+def effect_sums(ledger: DataFrame) -> DataFrame:
+    """One pass over the ledger: the sum of postings per posted id, and the bank total under a
+    null id. Partial aggregation keeps the shuffle to about one row per id and task."""
+    return (ledger.select(F.inline(effect_legs()))
+            .groupBy("scout_id").agg(F.sum("delta").alias("posted")))
+
+
 def _bank_and_members(ledger: DataFrame, roster: DataFrame) -> DataFrame:
-    """Bank deltas and member balances stacked in one frame, so a single aggregate over it yields
-    bank and member figures together without joining one-row results."""
-    bank = ledger.select(F.col("bank_delta").cast(TOTAL).alias("bank_part"),
-                         F.lit(None).cast(TOTAL).alias("balance"))
-    members = member_balances(ledger, roster).select(
-        F.lit(None).cast(TOTAL).alias("bank_part"), "balance")
+    """Bank total and member balances stacked in one frame, both read from one aggregate over the
+    ledger, so a single final aggregate yields bank and member figures without joining one-row
+    results."""
+    sums = effect_sums(ledger)
+    bank = sums.where(F.col("scout_id").isNull()).select(
+        F.col("posted").cast(TOTAL).alias("bank_part"), F.lit(None).cast(TOTAL).alias("balance"))
+    members = (member_ids(roster)
+               .join(sums.where(F.col("scout_id").isNotNull()), "scout_id", "left")
+               .select(F.lit(None).cast(TOTAL).alias("bank_part"),
+                       F.coalesce(F.col("posted"), F.lit(0)).cast(TOTAL).alias("balance")))
     return bank.unionByName(members)
 
 
@@ -94,10 +105,17 @@ def financial_position(ledger: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def balances_with_bank(ledger: DataFrame, roster: DataFrame) -> DataFrame:
-    """Member balances plus one bank row whose ``scout_id`` is null."""
-    bank = bank_balance(ledger).select(F.lit(None).cast("bigint").alias("scout_id"),
-                                       F.col("bank").alias("balance"))
-    return member_balances(ledger, roster).unionByName(bank)
+    """Member balances plus one bank row whose ``scout_id`` is null, from one pass over the
+    ledger."""
+    sums = effect_sums(ledger)
+    members = (member_ids(roster)
+               .join(sums.where(F.col("scout_id").isNotNull()), "scout_id", "left")
+               .select("scout_id", F.coalesce(F.col("posted"), F.lit(0)).cast(TOTAL)
+                       .alias("balance")))
+    bank = (sums.where(F.col("scout_id").isNull())
+            .agg(total(F.col("posted")).alias("balance"))
+            .select(F.lit(None).cast("bigint").alias("scout_id"), "balance"))
+    return members.unionByName(bank)
 
 
 def balances_as_of(ledger: DataFrame, roster: DataFrame, day: str | dt.date) -> DataFrame:

@@ -37,6 +37,15 @@ def posting_legs() -> Column:
             .otherwise(F.array().cast(_LEG)))
 
 
+def effect_legs() -> Column:
+    """Per-row array of every effect of the row: its bank delta under a null id (null as 0), then
+    its member postings. One expansion feeds both bank and member totals."""
+    bank = F.array(F.struct(F.lit(None).cast("bigint").alias("scout_id"),
+                            F.coalesce(F.col("bank_delta"), F.lit(0).cast(MONEY)).alias("delta")))
+    members = F.filter(posting_legs(), lambda leg: leg["scout_id"].isNotNull())
+    return F.concat(bank.cast(_LEG), members)
+
+
 def expand_postings(ledger: DataFrame, keep: tuple[str, ...] = ("seq", "date")) -> DataFrame:
     """One row per posting: ``keep`` columns of the ledger row plus ``scout_id`` and ``delta``.
 

@@ -37,16 +37,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+# Stored size below which a table is read by one task as it is: spreading it would cost more
+# than it saves.
+SPREAD_MIN_BYTES = 2 << 20
+
+
+def _stored_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores over all cores.
 
-    A small table stored as one file with one row group is read by a single task, and so would
-    every step up to the first shuffle be. A round-robin repartition fixes that at the cost of one
-    cheap shuffle; filters and column pruning still reach the scan through it. Large tables, read
-    as many splits, are returned unchanged.
+    A table stored as one file with one row group is read by a single task, and so would every
+    step up to the first shuffle be. A round-robin repartition fixes that at the cost of one
+    shuffle; filters and column pruning still reach the scan through it. Large tables, read as
+    many splits, and tiny ones are returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores and _stored_bytes(df) >= SPREAD_MIN_BYTES:
         return df.repartition(cores)
     return df
 
