@@ -1,9 +1,10 @@
 """Ledger audits: repeated ids and rows, postings that vanish, rule mismatches, data quality.
 
-Repeated-row detection groups on the full row content. A group of copies can be very large (a
-double import repeats every row), so groups are found with partial aggregates (``min``/``count``
-per content key, combined map-side) and joined back, which adaptive execution splits when one
-content key is hot; no window ever gathers a whole group in one task.
+Repeated rows and repeated ids are rare, so both audits work in two phases: first only a
+narrow key (a 64-bit hash of the row, or the id) is shuffled to find candidates, then only the
+candidate rows are compared in full. Groups are found with partial aggregates (combined
+map-side) rather than windows, so a very large group of copies (a double import repeats every
+row) never gathers in one task; joins back are split by adaptive execution when a key is hot.
 """
 
 from __future__ import annotations
@@ -27,13 +28,16 @@ def _content(df: DataFrame, exclude: tuple[str, ...] = ("seq",)) -> F.Column:
 def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:
     """Ids (compared exactly as stored, nulls ignored) held by two or more rows, with their count,
     first and last ``seq``, and whether those rows are equal in every column but ``seq``."""
+    ids = raw.where(F.col("transaction_id").isNotNull())
+    repeated = (ids.groupBy("transaction_id")
+                .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                     F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+                .where(F.col("rows") >= 2))
     content = _content(raw)
-    g = (raw.where(F.col("transaction_id").isNotNull())
-         .groupBy("transaction_id")
-         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-              F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
-              F.min(content).alias("lo"), F.max(content).alias("hi")))
-    return (g.where(F.col("rows") >= 2)
+    alike = (ids.join(repeated.select("transaction_id"), "transaction_id", "left_semi")
+             .groupBy("transaction_id")
+             .agg(F.min(content).alias("lo"), F.max(content).alias("hi")))
+    return (repeated.join(alike, "transaction_id")
             .select("transaction_id", "rows", "first_seq", "last_seq",
                     F.col("lo").eqNullSafe(F.col("hi")).alias("same_content")))
 
@@ -41,8 +45,11 @@ def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:
 def repeated_entries(raw: DataFrame) -> DataFrame:
     """Every later copy of a row that repeats an earlier one in all stored columns but ``seq``
     (nulls equal, text exact); the original is the copy with the smallest ``seq``."""
-    keyed = raw.select("seq", "transaction_id", F.xxhash64(_content(raw)).alias("_h"),
-                       _content(raw).alias("_row"))
+    hashed = raw.withColumn("_h", F.xxhash64(_content(raw)))
+    candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
+                  .where(F.col("_c") > 1).select("_h"))
+    keyed = (hashed.join(candidates, "_h", "left_semi")
+             .select("seq", "transaction_id", "_h", _content(raw).alias("_row")))
     originals = (keyed.groupBy("_h", "_row")
                  .agg(F.min("seq").alias("original_seq"), F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") > 1)
