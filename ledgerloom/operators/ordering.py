@@ -3,27 +3,22 @@
 A window ordered over the whole ledger (or over one busy member's rows) runs in one task. Here
 the rows are cut into key ranges ("slices") instead:
 
-1. A bounded sample of the sort keys (``SAMPLE_PER_SLICE`` keys per slice, chosen by hash in one
-   pass) is taken, and evenly spaced sample keys become slice boundaries.
-2. Each row's slice is a pure function of its key: a binary search over the boundaries written as
-   a nested ``CASE`` expression. Being deterministic, it gives the same answer however often a
-   task is retried or a branch of the plan is recomputed.
-3. Each slice is counted and summed (a partial aggregate), the per-slice totals are prefix-summed
-   into offsets (a table of at most one row per slice and partition key), and a window confined
-   to one slice adds its local position and running sum to the offset.
+1. Spark's range partitioner splits the rows into balanced key ranges (it samples the keys and
+   binary-searches the bounds in the JVM), and each row is written once, as Parquet under the
+   session's shared checkpoint folder, together with the number of its range. From then on the
+   range of every row is plain data: retries and later reads cannot assign it differently, and
+   the written table cuts the lineage of the work upstream.
+2. Each range is counted and summed (a partial aggregate), the per-range totals are prefix-summed
+   into offsets (a table of at most one row per range and partition key), and a window confined
+   to one range adds its local position and running sum to the offset.
 
 The ordering must end in a unique tie-breaker (``seq``), so a hot key such as one busy member or
-one busy day is split across many slices and no task holds much more than one slice of rows.
-
-The input is read three times (sample, slice totals, rows), so it is first written once as a
-Parquet table under the session's shared checkpoint folder and read back: the upstream work runs
-once, the three reads are columnar and pruned, and the written table cuts the lineage.
+one busy day is split across many ranges and no task holds much more than one range of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cmp_to_key
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,8 +28,6 @@ from ledgerloom.functions.money import TOTAL
 from ledgerloom.session import run_dir
 
 _SLICE = "_slice"
-# Sample keys drawn per slice when choosing slice boundaries.
-SAMPLE_PER_SLICE = 20
 
 
 class Order(NamedTuple):
@@ -67,80 +60,6 @@ def slice_count(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def _compare(order: Sequence[Order]):
-    def cmp(a, b) -> int:
-        for o, x, y in zip(order, a, b):
-            if x is None and y is None:
-                continue
-            if x is None or y is None:
-                first_null = not o.nulls_last
-                return (-1 if x is None else 1) if first_null else (1 if x is None else -1)
-            if x != y:
-                r = -1 if x < y else 1
-                return -r if o.descending else r
-        return 0
-    return cmp
-
-
-def _boundaries(df: DataFrame, order: Sequence[Order], n: int) -> list[tuple]:
-    """Up to ``n - 1`` slice boundaries: evenly spaced keys of a bounded sample.
-
-    The sample is the ``SAMPLE_PER_SLICE * n`` keys with the smallest hash, a uniform pseudo-random
-    choice made in one pass as a per-task top-k merged once, so no count is needed first and at
-    most that many keys reach the driver.
-    """
-    if n <= 1:
-        return []
-    names = [o.name for o in order]
-    keys = df.select(*names)
-    sample = [tuple(r)[:len(names)] for r in
-              keys.orderBy(F.xxhash64(*names)).limit(SAMPLE_PER_SLICE * n).collect()]
-    sample.sort(key=cmp_to_key(_compare(order)))
-    if not sample:
-        return []
-    picked = [sample[(i * len(sample)) // n] for i in range(1, n)]
-    out: list[tuple] = []
-    for b in picked:
-        if not out or _compare(order)(out[-1], b) != 0:
-            out.append(b)
-    return out
-
-
-def _before(order: Sequence[Order], types: dict[str, str], bound: tuple) -> Column:
-    """True when the row's key sorts strictly before ``bound``."""
-    result = F.lit(False)
-    for o, w in reversed(list(zip(order, bound))):
-        v = F.col(o.name)
-        if w is None:
-            strictly = v.isNotNull() if o.nulls_last else F.lit(False)
-            equal = v.isNull()
-        else:
-            if types[o.name] == "timestamp_ntz":
-                # Through text, so no time zone takes part in the conversion.
-                lit = F.lit(w.isoformat(sep=" ")).cast("timestamp_ntz")
-            else:
-                lit = F.lit(w).cast(types[o.name])
-            cmp = (v > lit) if o.descending else (v < lit)
-            strictly = F.when(v.isNull(), F.lit(not o.nulls_last)).otherwise(cmp)
-            equal = F.coalesce(v == lit, F.lit(False))
-        result = strictly | (equal & result)
-    return result
-
-
-def slice_of(df: DataFrame, order: Sequence[Order], bounds: list[tuple]) -> Column:
-    """The slice of each row: a binary search over ``bounds`` as nested ``CASE`` expressions."""
-    types = dict(df.dtypes)
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_before(order, types, bounds[mid]), tree(lo, mid)).otherwise(
-            tree(mid + 1, hi))
-
-    return tree(0, len(bounds))
-
-
 def _one_slice(base: DataFrame, order: Sequence[Order], pcols: list[str], position: str | None,
                running: dict[str, Column], values: dict[str, Column]) -> DataFrame:
     w = Window.partitionBy(*pcols).orderBy(*sort_columns(order))
@@ -168,28 +87,24 @@ def sequence(
     position: str | None = "position",
     running: dict[str, Column] | None = None,
     slices: int | None = None,
-    materialize: bool = True,
 ) -> DataFrame:
     """Add a 1-based ``position`` and running sums in ``order`` within ``partition_by``.
 
     ``order`` must end in a unique tie-breaker so the order is total. ``running`` maps output
     names to decimal value expressions; each output is the sum of its value over this row and
-    every earlier row of the same partition, as ``decimal(28,2)``. ``materialize=False`` skips
-    writing the input first, for inputs that are cheap to recompute.
+    every earlier row of the same partition, as ``decimal(28,2)``.
     """
     running = running or {}
     pcols = list(partition_by)
     full = [Order(p, False, False) for p in pcols] + list(order)
     values = {f"_v{i}": expr for i, expr in enumerate(running.values())}
     base = df.withColumns(values) if values else df
-    if materialize:
-        base = written(base, "ordered")
-
-    bounds = _boundaries(base, full, slices or slice_count(df))
-    if not bounds:
-        # At most one row, or a single slice asked for: one window does it.
+    n = slices or slice_count(df)
+    if n <= 1:
         return _one_slice(base, order, pcols, position, running, values)
-    sliced = base.withColumn(_SLICE, slice_of(base, full, bounds))
+    ranged = (base.repartitionByRange(n, *sort_columns(full))
+              .withColumn(_SLICE, F.spark_partition_id()))
+    sliced = written(ranged, "ordered")
 
     stats = sliced.groupBy(_SLICE, *pcols).agg(
         F.count(F.lit(1)).alias("_cnt"), *[F.sum(v).alias(f"_s{v}") for v in values])
@@ -201,7 +116,7 @@ def sequence(
         *[F.coalesce(F.sum(f"_s{v}").over(earlier), F.lit(0)).alias(f"_o{v}") for v in values],
     )
     if not pcols:
-        # One row per slice: bounded by the slice count, so broadcasting it is always safe.
+        # One row per range: bounded by the range count, so broadcasting it is always safe.
         offsets = F.broadcast(offsets)
     cond = [F.col(_SLICE) == F.col("_o_slice")] + [
         F.col(p).eqNullSafe(F.col(f"_o_{p}")) for p in pcols]
