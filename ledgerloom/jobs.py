@@ -48,48 +48,59 @@ from ledgerloom.defaults import (
 
 
 def ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The stored ledger under ``base``, typed once (dates, money, types, member ids)."""
     return scan_ledger(read_table(spark, base, "ledger"))
 
 
 def raw_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The stored ledger as stored, for audits of the stored text."""
     return read_table(spark, base, "ledger")
 
 
 def roster(spark: SparkSession, base: str) -> DataFrame:
+    """The stored member file bound by column name into the canonical member columns."""
     return scan_roster(read_table(spark, base, "roster"))
 
 
 def rules(spark: SparkSession, base: str) -> DataFrame:
+    """The posting rules: each type's label, bank and member multipliers."""
     return read_table(spark, base, "posting_rules")
 
 
 def legacy(spark: SparkSession, base: str) -> DataFrame:
+    """Transaction lines in the old layout (category, signed amount, one member id, flags)."""
     return read_table(spark, base, "legacy_ledger")
 
 
 def txn_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Transaction form submissions to validate and post."""
     return read_table(spark, base, "txn_requests")
 
 
 def member_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Add-member form submissions to validate."""
     return read_table(spark, base, "member_requests")
 
 
 def member_patches(spark: SparkSession, base: str) -> DataFrame:
+    """Member field edits, one row per changed field."""
     return read_table(spark, base, "member_patches")
 
 
 # Reading and typing -----------------------------------------------------------------------------
 
 def scan_ledger_job(spark, base):
+    """The typed ledger: every stored row with its values parsed once."""
     return ledger(spark, base)
 
 
 def scan_roster_job(spark, base):
+    """The member file in canonical column order, text kept as stored."""
     return roster(spark, base)
 
 
 def normalize_participants(spark, base):
+    """Each row's member list and transfer endpoints as typed ids."""
     return ledger(spark, base).select("seq", "scout_ids", "from_scout_id", "to_scout_id")
 
 
@@ -102,195 +113,239 @@ def backfill_roster(spark, base):
 # Migration --------------------------------------------------------------------------------------
 
 def classify_legacy(spark, base):
+    """Each legacy line's transaction type, mapped exactly from its category."""
     return migration.classify_legacy(legacy(spark, base))
 
 
 def derive_bank_delta(spark, base):
+    """Each legacy line's effect on the bank, from its account flags."""
     return migration.derive_bank_delta(legacy(spark, base))
 
 
 def derive_member_delta(spark, base):
+    """Each legacy line's effect on its member's account."""
     return migration.derive_member_delta(legacy(spark, base))
 
 
 def backfill_participants(spark, base):
+    """Each legacy line's member id as a one-item list, with empty transfer endpoints."""
     return migration.backfill_participants(legacy(spark, base))
 
 
 def backfill_txn_ids(spark, base):
+    """Ids TXN-001, TXN-002, ... for legacy lines in file order, without gaps."""
     return migration.backfill_txn_ids(legacy(spark, base))
 
 
 # Balances ---------------------------------------------------------------------------------------
 
 def expand_postings(spark, base):
+    """Every ledger row's effects on individual member accounts, one row per posting."""
     from ledgerloom.operators.postings import expand_postings as expand
     return expand(ledger(spark, base))
 
 
 def member_balances(spark, base):
+    """Every member's true balance, replayed from the whole ledger."""
     return balances.member_balances(ledger(spark, base), roster(spark, base))
 
 
 def bank_balance(spark, base):
+    """The bank balance: all bank deltas of the ledger."""
     return balances.bank_balance(ledger(spark, base))
 
 
 def member_totals(spark, base):
+    """What the organisation owes members in credit, and what members in debt owe it."""
     return balances.member_totals(ledger(spark, base), roster(spark, base))
 
 
 def fund_balance(spark, base):
+    """The organisation's own money: the bank minus everything held for members."""
     return balances.fund_balance(ledger(spark, base), roster(spark, base))
 
 
 def financial_position(spark, base):
+    """The dashboard headline: bank, fund, gross assets, member totals, member count."""
     return balances.financial_position(ledger(spark, base), roster(spark, base))
 
 
 def balances_as_of(spark, base, day=BALANCES_DAY):
+    """Every member's balance and the bank balance at the end of ``day``."""
     return balances.balances_as_of(ledger(spark, base), roster(spark, base), day)
 
 
 def patrol_balances(spark, base):
+    """Members, money held and debt per patrol."""
     return balances.patrol_balances(ledger(spark, base), roster(spark, base))
 
 
 def members_in_debt(spark, base):
+    """Members with a negative balance, most indebted first, with contact details."""
     return balances.members_in_debt(ledger(spark, base), roster(spark, base))
 
 
 def top_member_balances(spark, base, k: int = TOP_K):
+    """The ``k`` members holding the most money."""
     return balances.top_member_balances(ledger(spark, base), roster(spark, base), k)
 
 
 # Statements -------------------------------------------------------------------------------------
 
 def member_statements(spark, base):
+    """Every member's statement lines at once, newest first."""
     out = statements.member_statements(ledger(spark, base), roster(spark, base))
     return out.select("scout_id", "seq", "position", "transaction_id", "date")
 
 
 def member_running_balances(spark, base):
+    """Each member's balance after every row that touches the account."""
     return statements.member_running_balances(ledger(spark, base), roster(spark, base))
 
 
 def first_overdrawn_date(spark, base):
+    """For each member ever overdrawn, the row after which it first went below zero."""
     return statements.first_overdrawn_date(ledger(spark, base), roster(spark, base))
 
 
 def member_activity_summary(spark, base):
+    """Per member: statement lines, money in and out, balance, last activity."""
     return statements.member_activity_summary(ledger(spark, base), roster(spark, base))
 
 
 def dormant_members(spark, base, as_of=DORMANT_AS_OF, days: int = DORMANT_DAYS):
+    """Members without statement activity in the ``days`` up to ``as_of``."""
     return statements.dormant_members(ledger(spark, base), roster(spark, base), as_of, days)
 
 
 def report_reconciliation(spark, base):
+    """Per member, how far statement totals differ from the true balance."""
     return statements.report_reconciliation(ledger(spark, base), roster(spark, base))
 
 
 def member_period_change(spark, base, start=REPORT_START, end=REPORT_END):
+    """Per member: opening balance, money in, money out, closing balance for a range."""
     return statements.member_period_change(ledger(spark, base), roster(spark, base), start, end)
 
 
 # Reports ----------------------------------------------------------------------------------------
 
 def filter_types(spark, base, types: Sequence[str] = FILTER_TYPES):
+    """Ledger rows whose type is in ``types``."""
     return reports.filter_types(ledger(spark, base), types).select("seq", "transaction_type")
 
 
 def filter_members(spark, base, ids: Sequence[int] = FILTER_MEMBERS):
+    """Ledger rows involving any of ``ids``, listed or as a transfer endpoint."""
     return reports.filter_members(ledger(spark, base), ids).select("seq")
 
 
 def filter_dates(spark, base, start=None, end=None, as_of=AS_OF):
+    """Ledger rows dated within a day range (the 90 days up to ``as_of`` by default)."""
     return reports.filter_dates(ledger(spark, base), start, end, as_of).select("seq", "date")
 
 
 def report_summary(spark, base, start=REPORT_START, end=REPORT_END,
                    types: Sequence[str] = REPORT_TYPES, ids: Sequence[int] = REPORT_MEMBERS):
+    """Count, bank and member effect of the rows a report filter keeps."""
     rows = reports.filter_report(ledger(spark, base), start, end, None, types, ids)
     return reports.report_summary(rows)
 
 
 def sort_ledger(spark, base, by: str = "date", descending: bool = True):
+    """The ledger numbered in the chosen order, ties by ``seq``."""
     return reports.sort_ledger(ledger(spark, base), by, descending).select("seq", "position")
 
 
 def transaction_report(spark, base, start=REPORT_START, end=REPORT_END,
                        types: Sequence[str] = REPORT_TYPES, ids: Sequence[int] = REPORT_MEMBERS):
+    """Rows kept by the report filters, numbered newest first."""
     out = reports.transaction_report(ledger(spark, base), start, end, None, types, ids)
     return out.select("position", "seq", "transaction_id", "date", "transaction_type", "amount",
                       "bank_delta", "scout_delta")
 
 
 def member_count(spark, base, pattern: str = SEARCH_PATTERN):
+    """How many members match a name-or-patrol search."""
     return members.member_count(roster(spark, base), pattern)
 
 
 def search_members(spark, base, pattern: str = SEARCH_PATTERN):
+    """Members whose name or patrol matches a case-blind regular expression."""
     return members.search_members(roster(spark, base), pattern)
 
 
 def lookup_members(spark, base, ids: Sequence[int] = LOOKUP_IDS):
+    """Member records for a set of ids."""
     return members.lookup_members(roster(spark, base), ids)
 
 
 # Time series and breakdowns ---------------------------------------------------------------------
 
 def running_bank_balance(spark, base):
+    """The bank balance after every row in date order: the timeline's data."""
     return timeline.running_bank_balance(ledger(spark, base))
 
 
 def daily_bank_balance(spark, base):
+    """Each day's net bank movement and closing balance."""
     return timeline.daily_bank_balance(ledger(spark, base))
 
 
 def monthly_type_totals(spark, base):
+    """Row count, amounts and effects per month and type."""
     return timeline.monthly_type_totals(ledger(spark, base))
 
 
 def type_breakdown(spark, base):
+    """Absolute amounts per type and their shares: the type chart's data."""
     return timeline.type_breakdown(ledger(spark, base))
 
 
 def transfer_flows(spark, base):
+    """Money moved between each ordered pair of members by transfers."""
     return timeline.transfer_flows(ledger(spark, base))
 
 
 def patrol_monthly_fees(spark, base):
+    """Fees charged to members per patrol and month."""
     return timeline.patrol_monthly_fees(ledger(spark, base), roster(spark, base))
 
 
 def approx_active_members_by_month(spark, base):
+    """Estimated distinct members posted to per month (HyperLogLog++)."""
     return timeline.approx_active_members_by_month(ledger(spark, base), roster(spark, base))
 
 
 def approx_amount_quantiles(spark, base):
+    """Sketched median and 90th percentile of amounts per type."""
     return timeline.approx_amount_quantiles(ledger(spark, base))
 
 
 # Audits -----------------------------------------------------------------------------------------
 
 def dropped_postings(spark, base):
+    """Postings to ids not on the roster, which vanish from balances."""
     return audits.dropped_postings(ledger(spark, base), roster(spark, base))
 
 
 def duplicate_transaction_ids(spark, base):
+    """Transaction ids held by more than one row."""
     return audits.duplicate_transaction_ids(raw_ledger(spark, base))
 
 
 def repeated_entries(spark, base):
+    """Rows repeating an earlier row in every stored column but ``seq``."""
     return audits.repeated_entries(raw_ledger(spark, base))
 
 
 def rule_mismatches(spark, base):
+    """Rows whose stored effects differ from what the posting rules give."""
     return audits.rule_mismatches(ledger(spark, base), rules(spark, base))
 
 
 def ledger_quality_report(spark, base):
+    """Counts of the ledger's data problems that change or hide results."""
     return audits.ledger_quality_report(raw_ledger(spark, base), ledger(spark, base),
                                         roster(spark, base))
 
@@ -298,11 +353,13 @@ def ledger_quality_report(spark, base):
 # Submissions ------------------------------------------------------------------------------------
 
 def validate_transactions(spark, base):
+    """Each distinct submission's first reject reason, or null when accepted."""
     out = intake.validate_transactions(txn_requests(spark, base), roster(spark, base))
     return out.select("request_seq", "reject_reason")
 
 
 def apply_posting_rules(spark, base):
+    """Ledger-ready values of each distinct submission, without validation."""
     prepared = intake.prepared_fields(intake.distinct_requests(txn_requests(spark, base)))
     out = intake.apply_posting_rules(prepared, rules(spark, base))
     return out.select("request_seq", "transaction_type", "description", "amount", "bank_delta",
@@ -310,31 +367,37 @@ def apply_posting_rules(spark, base):
 
 
 def assign_txn_ids(spark, base):
+    """The next free transaction number and id."""
     return intake.next_transaction_number(ledger(spark, base))
 
 
 def append_transactions(spark, base):
+    """Every submission row numbered after the ledger, without validation."""
     prepared = intake.apply_posting_rules(intake.prepared_fields(txn_requests(spark, base)),
                                           rules(spark, base))
     return intake.append_transactions(ledger(spark, base), prepared)
 
 
 def request_reject_summary(spark, base):
+    """Submissions and amounts per outcome."""
     v = intake.validate_transactions(txn_requests(spark, base), roster(spark, base))
     return intake.request_reject_summary(v)
 
 
 def validate_members(spark, base):
+    """Each add-member submission cleaned, with its first reject reason."""
     return intake.validate_members(member_requests(spark, base)).select(
         "request_seq", "name", "age", "parent_names", "patrol", "email", "reject_reason")
 
 
 def add_members(spark, base):
+    """Roster rows of accepted add-member submissions, numbered after the roster."""
     reg = intake.register_members(member_requests(spark, base), roster(spark, base))
     return intake.new_roster_rows(reg)
 
 
 def update_members(spark, base):
+    """For every field edit, whether it applies and why not otherwise."""
     out = intake.patch_outcomes(member_patches(spark, base), roster(spark, base))
     return out.select("request_seq", "scout_id", "field", "outcome")
 
@@ -342,40 +405,49 @@ def update_members(spark, base):
 # Views ------------------------------------------------------------------------------------------
 
 def ledger_view(spark, base):
+    """Report-ready ledger text for every row."""
     return views.ledger_view(ledger(spark, base), rules(spark, base))
 
 
 def roster_view(spark, base):
+    """Report-ready member card text."""
     return views.roster_view(roster(spark, base), ledger(spark, base))
 
 
 def participant_names(spark, base):
+    """Names of the members each row involves, for reports."""
     return views.participant_names(ledger(spark, base), roster(spark, base))
 
 
 def stale_stored_balances(spark, base):
+    """Members whose stored balance differs from the replayed one."""
     return balances.stale_stored_balances(ledger(spark, base), roster(spark, base))
 
 
 def roster_quality_report(spark, base):
+    """Counts of member-file problems."""
     return audits.roster_quality_report(roster(spark, base), ledger(spark, base))
 
 
 def member_month_end_balances(spark, base):
+    """Each member's balance at the end of every month with postings."""
     return statements.member_month_end_balances(ledger(spark, base), roster(spark, base))
 
 
 # Learned and statistical views ------------------------------------------------------------------
 
 def suggest_transaction_type(spark, base):
+    """A learned type suggestion for rows whose type is unknown or missing."""
     return insight.suggest_transaction_type(ledger(spark, base))
 
 
 def flag_unusual_transactions(spark, base):
+    """Rows a treasurer should review, with the reasons."""
     return insight.flag_unusual_transactions(ledger(spark, base), roster(spark, base))
 
 
 def forecast_bank_balance(spark, base, weeks: int = FORECAST_WEEKS):
+    """The bank's closing balance forecast for the next ``weeks`` weeks."""
     return insight.forecast_bank_balance(ledger(spark, base), weeks)
 
 
