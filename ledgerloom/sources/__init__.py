@@ -7,6 +7,7 @@ from ledgerloom.sources.csv_io import (
     read_text_csv,
     spread,
     write_csv,
+    write_once,
 )
 from ledgerloom.sources.ledger import empty_ledger, read_ledger_csv, scan_ledger
 from ledgerloom.sources.roster import (
@@ -20,5 +21,5 @@ from ledgerloom.sources.roster import (
 __all__ = [
     "backfill_roster", "distinct_members", "empty_ledger", "empty_roster", "ledger_as_text",
     "path_exists", "read_ledger_csv", "read_roster_csv", "read_table", "read_text_csv",
-    "scan_ledger", "scan_roster", "spread", "write_csv",
+    "scan_ledger", "scan_roster", "spread", "write_csv", "write_once",
 ]

@@ -67,6 +67,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` unless a completed write is already there, and read it.
+
+    A micro-batch replayed after a failure recomputes the same rows, so finding the earlier
+    attempt committed (its ``_SUCCESS`` marker) means the batch is done; an attempt that never
+    committed left only a ``_temporary`` folder, which readers ignore, and is written again.
+    Nothing is deleted.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under folder ``base``, spread over all cores."""
     return spread(spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet"))
@@ -93,7 +107,9 @@ def ledger_as_text(ledger: DataFrame) -> DataFrame:
     return ledger.select(*out)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV with a header. ``single_file`` makes one file, for small reports."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False,
+              mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV with a header. ``single_file`` makes one file, for small reports.
+    An existing ``path`` is an error rather than being replaced."""
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
