@@ -217,3 +217,38 @@ def test_appending_keeps_earlier_rows_and_adds_new_ones(spark, data_dir, scratch
     assert rows_of(after.where(F.col("seq") <= last)) == before
     assert added.agg(F.min("seq")).first()[0] == last + 1
     assert after.where(F.col("seq") > last).count() == added.count()
+
+
+def test_statement_files_are_ordered_with_header(spark, data_dir, scratch):
+    """One CSV per chosen member with the statement header, lines newest first."""
+    import glob
+    from ledgerloom import jobs, plans
+    base = f"{data_dir}/sf0.001"
+    out = f"{scratch}/exports"
+    report = {r.scout_id: r for r in plans.export_statements(spark, base, ids=[1, 2, 999999],
+                                                             out=out).collect()}
+    assert set(report) <= {1, 2} and report
+    for sid, r in report.items():
+        files = glob.glob(f"{out}/files/scout_id={sid}/*.csv")
+        assert len(files) == 1
+        with open(files[0]) as f:
+            header = f.readline().strip()
+        assert header == "transaction_id,date,description,transaction_type,amount,scout_delta"
+        lines = spark.read.options(header="true", multiLine="true", escape='"').csv(files[0])
+        assert lines.count() == r.lines
+        expected = (jobs.member_statements(spark, base).where(F.col("scout_id") == sid)
+                    .orderBy("position").select("transaction_id").collect())
+        assert [x.transaction_id for x in lines.collect()] == [x.transaction_id for x in expected]
+
+
+def test_empty_tables_give_typed_empty_books(spark, scratch):
+    from ledgerloom import plans
+    from ledgerloom.schema import RAW_LEDGER_SCHEMA, ROSTER_SCHEMA
+    base = f"{scratch}/empty"
+    spark.createDataFrame([], RAW_LEDGER_SCHEMA).write.parquet(f"{base}/ledger.parquet")
+    spark.createDataFrame([], ROSTER_SCHEMA).write.parquet(f"{base}/roster.parquet")
+    books = plans.open_books(spark, base, out=f"{scratch}/books")
+    assert books.count() == 0
+    assert books.columns == ["scout_id", "name", "age", "parent_names", "patrol", "email",
+                             "balance"]
+    assert spark.read.parquet(f"{scratch}/books/ledger").count() == 0
