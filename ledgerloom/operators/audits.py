@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.functions import parse_ledger_date, parse_member_list, transaction_number, trim_ws
 from ledgerloom.functions.money import MONEY
 from ledgerloom.functions.text import is_blank
@@ -150,3 +151,55 @@ def roster_quality_report(roster: DataFrame, ledger: DataFrame) -> DataFrame:
         F.lit(1).alias("stale_balances"))
     both = flags.unionByName(stale)
     return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in flags.columns])
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+DROPPED_POSTINGS_SQL = spec.BOOKS + """SELECT seq, transaction_id, scout_id, delta FROM postings
+WHERE scout_id NOT IN (SELECT scout_id FROM members)"""
+
+DUPLICATE_TRANSACTION_IDS_SQL = f"""SELECT transaction_id, count(*) AS rows, min(seq) AS first_seq,
+  max(seq) AS last_seq, count(DISTINCT ({spec.RAW_CONTENT})) = 1 AS same_content
+FROM ledger WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) >= 2"""
+
+REPEATED_ENTRIES_SQL = f"""SELECT seq, original_seq, transaction_id FROM (
+  SELECT seq, transaction_id, min(seq) OVER (PARTITION BY {spec.RAW_CONTENT}) AS original_seq FROM ledger)
+WHERE seq <> original_seq"""
+
+RULE_MISMATCHES_SQL = spec.BOOKS + """SELECT * EXCLUDE (b, m) FROM (
+  SELECT t.seq, t.transaction_type, t.bank_delta,
+    CAST(coalesce(t.amount, 0) * r.bank_multiplier AS DECIMAL(18,2)) AS expected_bank, t.scout_delta,
+    CAST(coalesce(t.amount, 0) * r.member_multiplier AS DECIMAL(18,2)) AS expected_member,
+    t.category IS NOT NULL AS legacy,
+    coalesce(t.bank_delta, 0) <> CAST(coalesce(t.amount, 0) * r.bank_multiplier AS DECIMAL(18,2)) AS b,
+    coalesce(t.scout_delta, 0) <> CAST(coalesce(t.amount, 0) * r.member_multiplier AS DECIMAL(18,2)) AS m
+  FROM typed_ledger t JOIN posting_rules r ON r.transaction_type = t.transaction_type) WHERE b OR m"""
+
+LEDGER_QUALITY_REPORT_SQL = spec.BOOKS + f"""
+, unknown_rows AS (SELECT DISTINCT seq FROM (
+    SELECT seq, unnest(list_concat(coalesce(scout_ids, CAST([] AS BIGINT[])),
+                       list_filter([from_scout_id, to_scout_id], lambda x: x IS NOT NULL))) AS id
+    FROM typed_ledger) WHERE id NOT IN (SELECT scout_id FROM members))
+SELECT count(*) AS rows,
+  count(*) FILTER (WHERE l.date IS NULL) AS null_dates,
+  count(*) FILTER (WHERE l.date IS NOT NULL AND t.date IS NULL) AS bad_dates,
+  count(*) FILTER (WHERE t.transaction_type IS NULL OR t.transaction_type NOT IN {spec.TYPES}) AS unknown_types,
+  count(*) FILTER (WHERE t.amount IS NULL OR t.bank_delta IS NULL OR t.scout_delta IS NULL) AS null_money,
+  count(*) FILTER (WHERE {spec.trim_sql('l.scout_ids')} IS NOT NULL AND {spec.trim_sql('l.scout_ids')} NOT IN ('', 'nan')
+                   AND len(t.scout_ids) = 0) AS bad_lists,
+  count(*) FILTER (WHERE l.seq IN (SELECT seq FROM unknown_rows)) AS unknown_members,
+  count(*) FILTER (WHERE {spec.txn_number_sql('l.transaction_id')} IS NULL) AS bad_ids
+FROM ledger l JOIN typed_ledger t USING (seq)"""
+
+ROSTER_QUALITY_REPORT_SQL = spec.BOOKS + f"""
+, per_id AS (SELECT scout_id, count(*) AS n, first(name) AS name, first(patrol) AS patrol,
+                    first(age) AS age FROM roster GROUP BY scout_id),
+stale AS (SELECT count(*) AS n FROM roster_one r JOIN balances b USING (scout_id)
+          WHERE CAST(coalesce({spec.money_sql('r.balance')}, 0) AS DECIMAL(28,2)) <> b.balance)
+SELECT sum(n) AS rows, count(*) FILTER (WHERE n > 1) AS repeated_ids,
+  count(*) FILTER (WHERE {spec.trim_sql('name')} IS NULL OR {spec.trim_sql('name')} = '') AS blank_names,
+  count(*) FILTER (WHERE patrol IS NULL OR patrol NOT IN {spec.PATROLS}) AS unknown_patrols,
+  count(*) FILTER (WHERE age IS NULL OR age < 0 OR age > 25) AS bad_ages,
+  (SELECT n FROM stale) AS stale_balances
+FROM per_id"""

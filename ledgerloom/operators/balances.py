@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.functions.dates import as_day, midnight
 from ledgerloom.functions.money import TOTAL, total
 from ledgerloom.operators.ordering import asc, sequence
@@ -195,3 +196,57 @@ def stale_stored_balances(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     return (j.where(F.col("stored_balance") != F.col("balance"))
             .select("scout_id", "stored_balance", "balance",
                     (F.col("balance") - F.col("stored_balance")).cast(TOTAL).alias("difference")))
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+MEMBER_BALANCES_SQL = spec.BOOKS + "SELECT scout_id, balance FROM balances"
+
+BANK_BALANCE_SQL = spec.BOOKS + "SELECT bank FROM bank"
+
+MEMBER_TOTALS_SQL = spec.BOOKS + f"""SELECT {spec.total_sql('balance) FILTER (WHERE balance > 0')} AS positive_total,
+  {spec.total_sql('balance) FILTER (WHERE balance < 0')} AS negative_total FROM balances"""
+
+FUND_BALANCE_SQL = spec.BOOKS + """SELECT CAST((SELECT bank FROM bank) - (SELECT coalesce(sum(balance), 0)
+  FROM balances) AS DECIMAL(28,2)) AS fund"""
+
+FINANCIAL_POSITION_SQL = spec.BOOKS + f"""
+, figures AS (
+  SELECT (SELECT bank FROM bank) AS bank,
+         (SELECT coalesce(sum(balance), 0) FROM balances) AS held,
+         (SELECT {spec.total_sql('balance) FILTER (WHERE balance > 0')} FROM balances) AS positive_total,
+         (SELECT {spec.total_sql('balance) FILTER (WHERE balance < 0')} FROM balances) AS negative_total,
+         (SELECT count(*) FROM balances) AS members)
+SELECT bank, CAST(bank - held AS DECIMAL(28,2)) AS fund,
+       CAST(bank + (bank - held) + negative_total AS DECIMAL(28,2)) AS gross_assets,
+       positive_total, negative_total, members FROM figures"""
+
+BALANCES_AS_OF_SQL = spec.BOOKS + f"""
+SELECT m.scout_id, CAST(coalesce(sum(p.delta), 0) AS DECIMAL(28,2)) AS balance
+FROM members m LEFT JOIN (SELECT * FROM postings WHERE date < {spec.AS_OF_END}) p USING (scout_id)
+GROUP BY m.scout_id
+UNION ALL
+SELECT NULL, {spec.total_sql('bank_delta')} FROM typed_ledger WHERE date < {spec.AS_OF_END}"""
+
+PATROL_BALANCES_SQL = spec.BOOKS + f"""SELECT r.patrol, count(*) AS members, {spec.total_sql('b.balance')} AS total_balance,
+  count(*) FILTER (WHERE b.balance < 0) AS in_debt,
+  {spec.total_sql('b.balance) FILTER (WHERE b.balance < 0')} AS debt_total
+FROM balances b JOIN roster_one r USING (scout_id) GROUP BY r.patrol"""
+
+MEMBERS_IN_DEBT_SQL = spec.BOOKS + """SELECT row_number() OVER (ORDER BY b.balance, b.scout_id) AS position,
+  b.scout_id, r.name, r.email, r.parent_names, b.balance
+FROM balances b JOIN roster_one r USING (scout_id) WHERE b.balance < 0"""
+
+TOP_MEMBER_BALANCES_SQL = spec.BOOKS + f"""SELECT row_number() OVER (ORDER BY b.balance DESC, b.scout_id) AS position,
+  b.scout_id, r.name, b.balance
+FROM balances b JOIN roster_one r USING (scout_id)
+ORDER BY b.balance DESC, b.scout_id LIMIT {spec.defaults.TOP_K}"""
+
+BALANCES_WITH_BANK_SQL = spec.BOOKS + f"SELECT scout_id, balance FROM balances UNION ALL {spec.BANK_ROW}"
+
+STALE_STORED_BALANCES_SQL = spec.BOOKS + """SELECT * FROM (
+  SELECT r.scout_id, CAST(coalesce({money}, 0) AS DECIMAL(28,2)) AS stored_balance, b.balance,
+    CAST(b.balance - coalesce({money}, 0) AS DECIMAL(28,2)) AS difference
+  FROM roster_one r JOIN balances b USING (scout_id)) WHERE stored_balance <> balance""".format(
+    money=spec.money_sql('r.balance'))

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.sources.roster import distinct_members
 
 STORED_FIELDS = ("scout_id", "name", "age", "parent_names", "patrol", "email")
@@ -48,3 +49,16 @@ def member_count(roster: DataFrame, pattern: str) -> DataFrame:
     """One row: distinct members matching the search."""
     return (roster.where(search_condition(pattern))
             .agg(F.count_distinct("scout_id").cast("bigint").alias("members")))
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+LOOKUP_MEMBERS_SQL = f"""SELECT scout_id, name, age, parent_names, patrol, email FROM (
+  SELECT *, row_number() OVER (PARTITION BY scout_id) AS rn FROM roster) WHERE rn = 1
+  AND scout_id IN {spec.in_ints_sql(spec.defaults.LOOKUP_IDS)}"""
+
+SEARCH_MEMBERS_SQL = f"""SELECT scout_id, name, patrol FROM (
+  SELECT *, row_number() OVER (PARTITION BY scout_id) AS rn FROM roster) WHERE rn = 1 AND {spec.SEARCH}"""
+
+MEMBER_COUNT_SQL = f"SELECT count(DISTINCT scout_id) AS members FROM roster WHERE {spec.SEARCH}"

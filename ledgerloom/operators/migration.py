@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.functions import format_transaction_id, list_member_id, parse_ledger_date
 from ledgerloom.functions.money import MONEY, cents
 from ledgerloom.operators.ordering import asc, sequence
@@ -128,3 +129,25 @@ def migrate_ledger(legacy: DataFrame, order_col: str = "line_no") -> DataFrame:
     missing = {c: F.lit(None).cast("string") for c in MIGRATED_COLUMNS if c not in df.columns}
     df = df.withColumns(missing) if missing else df
     return df.select(*MIGRATED_COLUMNS)
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+BACKFILL_TXN_IDS_SQL = """SELECT line_no, printf('TXN-%03d', row_number() OVER (ORDER BY line_no))
+  AS transaction_id FROM legacy_ledger"""
+
+CLASSIFY_LEGACY_SQL = f"SELECT line_no, {spec.CATEGORY_TYPE} AS transaction_type FROM legacy_ledger"
+
+DERIVE_BANK_DELTA_SQL = f"SELECT line_no, {spec.LEGACY_BANK} AS bank_delta FROM legacy_ledger"
+
+DERIVE_MEMBER_DELTA_SQL = f"SELECT line_no, {spec.LEGACY_MEMBER} AS scout_delta FROM legacy_ledger"
+
+BACKFILL_PARTICIPANTS_SQL = f"""SELECT line_no, {spec.LEGACY_IDS} AS scout_ids,
+  CAST(NULL AS BIGINT) AS from_scout_id, CAST(NULL AS BIGINT) AS to_scout_id FROM legacy_ledger"""
+
+MIGRATE_LEGACY_LEDGER_SQL = f"""SELECT printf('TXN-%03d', row_number() OVER (ORDER BY line_no)) AS transaction_id,
+  {spec.date_sql('date')} AS date, description, category, {spec.money_sql('amount')} AS amount, scout_id, type,
+  account_type, affects_troop, {spec.CATEGORY_TYPE} AS transaction_type, {spec.LEGACY_BANK} AS bank_delta,
+  {spec.LEGACY_MEMBER} AS scout_delta, {spec.LEGACY_IDS} AS scout_ids, CAST(NULL AS BIGINT) AS from_scout_id,
+  CAST(NULL AS BIGINT) AS to_scout_id FROM legacy_ledger"""

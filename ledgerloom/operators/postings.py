@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.functions.money import MONEY
 
 _LEG = "array<struct<scout_id:bigint,delta:decimal(18,2)>>"
@@ -54,3 +55,9 @@ def expand_postings(ledger: DataFrame, keep: tuple[str, ...] = ("seq", "date"))
     """
     return (ledger.select(*keep, F.inline(posting_legs()))
             .where(F.col("scout_id").isNotNull()))
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+EXPAND_POSTINGS_SQL = spec.BOOKS + "SELECT seq, date, scout_id, delta FROM postings"

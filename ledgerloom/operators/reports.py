@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.functions.dates import as_day, midnight
 from ledgerloom.functions.money import total
 from ledgerloom.operators.ordering import Order, asc, sequence
@@ -107,3 +108,23 @@ def transaction_report(ledger: DataFrame, start=None, end=None, as_of=None,
     """Qualifying rows numbered newest first (ties by seq), with their own money columns."""
     rows = filter_report(ledger, start, end, as_of, types, members)
     return sequence(rows, sort_order("date", True))
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+FILTER_TYPES_SQL = spec.BOOKS + f"""SELECT seq, transaction_type FROM typed_ledger
+WHERE transaction_type IN {spec.strs_sql(spec.defaults.FILTER_TYPES)}"""
+
+FILTER_MEMBERS_SQL = spec.BOOKS + f"""SELECT seq FROM typed_ledger
+WHERE coalesce(list_has_any(scout_ids, {spec.ints_sql(spec.defaults.FILTER_MEMBERS)}), false)
+   OR from_scout_id IN {spec.in_ints_sql(spec.defaults.FILTER_MEMBERS)} OR to_scout_id IN {spec.in_ints_sql(spec.defaults.FILTER_MEMBERS)}"""
+
+FILTER_DATES_SQL = spec.BOOKS + f"""SELECT seq, date FROM typed_ledger
+WHERE date BETWEEN {spec.ts_sql(spec.defaults.AS_OF - dt.timedelta(days=90))} AND {spec.ts_sql(spec.defaults.AS_OF)}"""
+
+REPORT_SUMMARY_SQL = spec.BOOKS + f"""SELECT count(*) AS transactions, {spec.total_sql('bank_delta')} AS bank_net,
+  {spec.total_sql('scout_delta')} AS member_net FROM typed_ledger WHERE {spec.REPORT_FILTER}"""
+
+SORT_LEDGER_SQL = spec.BOOKS + """SELECT seq, row_number() OVER (ORDER BY date DESC NULLS LAST, seq) AS position
+FROM typed_ledger"""

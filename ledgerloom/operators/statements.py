@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.functions.dates import as_day, midnight, month_of
 from ledgerloom.functions.money import TOTAL, total
 from ledgerloom.operators.balances import member_balances, member_ids
@@ -157,3 +158,59 @@ def member_month_end_balances(ledger: DataFrame, roster: DataFrame) -> DataFrame
     upto = Window.partitionBy("scout_id").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return monthly.select("scout_id", "month", F.sum("net").over(upto).cast(TOTAL).alias("closing"))
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+MEMBER_STATEMENTS_SQL = spec.BOOKS + """SELECT scout_id, seq,
+  row_number() OVER (PARTITION BY scout_id ORDER BY date DESC NULLS LAST, seq) AS position,
+  transaction_id, date FROM stmt"""
+
+MEMBER_RUNNING_BALANCES_SQL = spec.BOOKS + "SELECT scout_id, seq, date, delta, running FROM running"
+
+FIRST_OVERDRAWN_DATE_SQL = spec.BOOKS + """SELECT scout_id, seq, date, running FROM (
+  SELECT *, row_number() OVER (PARTITION BY scout_id ORDER BY date ASC NULLS LAST, seq) AS rn
+  FROM running WHERE running < 0) WHERE rn = 1"""
+
+MEMBER_ACTIVITY_SUMMARY_SQL = spec.BOOKS + f"""
+, lines AS (SELECT scout_id, count(*) AS lines, max(date) AS last_date FROM stmt GROUP BY scout_id),
+money AS (SELECT scout_id, {spec.total_sql('delta) FILTER (WHERE delta > 0')} AS credits,
+                 {spec.total_sql('delta) FILTER (WHERE delta < 0')} AS debits
+          FROM postings WHERE scout_id IN (SELECT scout_id FROM members) GROUP BY scout_id)
+SELECT m.scout_id, coalesce(l.lines, 0) AS lines,
+  coalesce(y.credits, CAST(0 AS DECIMAL(28,2))) AS credits,
+  coalesce(y.debits, CAST(0 AS DECIMAL(28,2))) AS debits,
+  CAST(coalesce(y.credits, 0) + coalesce(y.debits, 0) AS DECIMAL(28,2)) AS balance, l.last_date
+FROM members m LEFT JOIN lines l USING (scout_id) LEFT JOIN money y USING (scout_id)"""
+
+DORMANT_MEMBERS_SQL = spec.BOOKS + f"""
+, seen AS (SELECT scout_id, max(date) AS last_date, count(*) FILTER (WHERE date >= {spec.DORMANT_START}) AS recent
+           FROM stmt WHERE date < {spec.DORMANT_END} GROUP BY scout_id)
+SELECT b.scout_id, s.last_date, b.balance FROM balances b LEFT JOIN seen s USING (scout_id)
+WHERE coalesce(s.recent, 0) = 0"""
+
+REPORT_RECONCILIATION_SQL = spec.BOOKS + f"""
+, st AS (SELECT scout_id, {spec.total_sql('scout_delta')} AS statement_total FROM stmt GROUP BY scout_id)
+SELECT b.scout_id, coalesce(st.statement_total, CAST(0 AS DECIMAL(28,2))) AS statement_total, b.balance,
+  CAST(b.balance - coalesce(st.statement_total, 0) AS DECIMAL(28,2)) AS difference
+FROM balances b LEFT JOIN st USING (scout_id)"""
+
+MEMBER_PERIOD_CHANGE_SQL = spec.BOOKS + f"""
+, sums AS (SELECT scout_id,
+    {spec.total_sql(f'delta) FILTER (WHERE date < {spec.PERIOD_LO}')} AS opening,
+    {spec.total_sql(f'delta) FILTER (WHERE date >= {spec.PERIOD_LO} AND date < {spec.PERIOD_HI} AND delta > 0')} AS credits,
+    {spec.total_sql(f'delta) FILTER (WHERE date >= {spec.PERIOD_LO} AND date < {spec.PERIOD_HI} AND delta < 0')} AS debits
+  FROM postings WHERE date IS NOT NULL AND scout_id IN (SELECT scout_id FROM members) GROUP BY scout_id)
+SELECT m.scout_id, coalesce(s.opening, CAST(0 AS DECIMAL(28,2))) AS opening,
+  coalesce(s.credits, CAST(0 AS DECIMAL(28,2))) AS credits,
+  coalesce(s.debits, CAST(0 AS DECIMAL(28,2))) AS debits,
+  CAST(coalesce(s.opening, 0) + coalesce(s.credits, 0) + coalesce(s.debits, 0) AS DECIMAL(28,2)) AS closing
+FROM members m LEFT JOIN sums s USING (scout_id)"""
+
+MEMBER_MONTH_END_BALANCES_SQL = spec.BOOKS + """
+, monthly AS (SELECT scout_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(delta) AS net
+              FROM postings WHERE date IS NOT NULL AND scout_id IN (SELECT scout_id FROM members)
+              GROUP BY 1, 2)
+SELECT scout_id, month, CAST(sum(net) OVER (PARTITION BY scout_id ORDER BY month) AS DECIMAL(28,2))
+  AS closing FROM monthly"""

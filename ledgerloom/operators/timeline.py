@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.functions.dates import day_of, month_of
 from ledgerloom.functions.money import TOTAL, total
 from ledgerloom.operators.ordering import sequence
@@ -111,3 +112,38 @@ def approx_amount_quantiles(ledger: DataFrame) -> DataFrame:
                                                q.alias("q"))
     return agg.select("transaction_type", "rows", F.col("q")[0].alias("p50"),
                       F.col("q")[1].alias("p90"))
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+RUNNING_BANK_BALANCE_SQL = spec.BOOKS + """SELECT seq,
+  row_number() OVER (ORDER BY date ASC NULLS LAST, seq) AS position, date,
+  CAST(sum(coalesce(bank_delta, 0)) OVER (ORDER BY date ASC NULLS LAST, seq
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS running
+FROM typed_ledger"""
+
+DAILY_BANK_BALANCE_SQL = spec.BOOKS + spec.DAILY
+
+MONTHLY_TYPE_TOTALS_SQL = spec.BOOKS + f"""SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+  transaction_type, count(*) AS transactions, {spec.total_sql('amount')} AS amount_total,
+  {spec.total_sql('bank_delta')} AS bank_total, {spec.total_sql('scout_delta')} AS member_total
+FROM typed_ledger WHERE date IS NOT NULL AND transaction_type IS NOT NULL GROUP BY 1, 2"""
+
+TYPE_TOTALS_SQL = spec.BOOKS + f"""SELECT transaction_type, count(*) AS transactions,
+  {spec.total_sql('abs(amount)')} AS total FROM typed_ledger WHERE transaction_type IS NOT NULL GROUP BY 1"""
+
+TYPE_BREAKDOWN_SQL = spec.BOOKS + f"""SELECT transaction_type, total,
+  CASE WHEN sum(total) OVER () <> 0 THEN CAST(total AS DOUBLE) / CAST(sum(total) OVER () AS DOUBLE) END
+    AS share
+FROM (SELECT transaction_type, {spec.total_sql('abs(amount)')} AS total FROM typed_ledger
+      WHERE transaction_type IS NOT NULL GROUP BY 1)"""
+
+TRANSFER_FLOWS_SQL = spec.BOOKS + f"""SELECT from_scout_id, to_scout_id, count(*) AS transfers,
+  {spec.total_sql('amount')} AS amount_total FROM typed_ledger
+WHERE transaction_type = 'Transfer' AND from_scout_id IS NOT NULL AND to_scout_id IS NOT NULL GROUP BY 1, 2"""
+
+PATROL_MONTHLY_FEES_SQL = spec.BOOKS + f"""SELECT r.patrol, CAST(date_trunc('month', p.date) AS DATE) AS month,
+  count(*) AS postings, {spec.total_sql('p.delta')} AS fee_total
+FROM postings p JOIN typed_ledger t USING (seq) JOIN roster_one r ON r.scout_id = p.scout_id
+WHERE t.transaction_type = 'Fee' AND p.date IS NOT NULL GROUP BY 1, 2"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.functions import money_text, text_or, trim_ws
 from ledgerloom.operators.balances import member_balances
 from ledgerloom.operators.postings import is_transfer
@@ -88,3 +89,43 @@ def participant_names(ledger: DataFrame, roster: DataFrame) -> DataFrame:
         F.array_join(texts, ", "))
     return grouped.select("seq", F.when(F.size("_parts") == 0, F.lit(DASH)).otherwise(joined)
                           .alias("participants"))
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+PARTICIPANT_NAMES_SQL = spec.BOOKS + f"""
+, ids AS (SELECT seq, {spec.IS_TRANSFER} AS tr,
+                 CASE WHEN {spec.IS_TRANSFER} THEN [from_scout_id, to_scout_id]
+                      ELSE coalesce(scout_ids, CAST([] AS BIGINT[])) END AS ids FROM typed_ledger),
+ex AS (SELECT seq, tr, unnest(ids) AS id, unnest(generate_series(1, len(ids))) AS pos FROM ids),
+named AS (SELECT ex.seq, ex.tr, ex.pos,
+            CASE WHEN NOT ex.tr THEN coalesce(r.name, '') WHEN ex.pos = 1 THEN '↓ ' || coalesce(r.name, '')
+                 ELSE '↑ ' || coalesce(r.name, '') END AS label
+          FROM ex JOIN roster_one r ON r.scout_id = ex.id),
+joined AS (SELECT seq, CASE WHEN bool_or(tr) THEN string_agg(label, ' / ' ORDER BY pos)
+                            ELSE string_agg(label, ', ' ORDER BY pos) END AS participants
+           FROM named GROUP BY seq)
+SELECT t.seq, coalesce(j.participants, '—') AS participants FROM typed_ledger t LEFT JOIN joined j USING (seq)"""
+
+LEDGER_VIEW_SQL = spec.BOOKS + f"""SELECT t.seq, strftime(t.date, '%b %d, %Y') AS date_text,
+  CASE WHEN {spec.trim_sql('t.description')} IS NULL OR {spec.trim_sql('t.description')} = '' THEN 'N/A'
+       ELSE {spec.trim_sql('t.description')} END AS description_text,
+  coalesce(r.label, t.transaction_type) AS type_label,
+  {spec.money_text_sql('t.amount')} AS amount_text,
+  coalesce(nullif(concat_ws(' ',
+      CASE WHEN t.bank_delta <> 0 THEN 'B:' || {spec.money_text_sql('t.bank_delta')} END,
+      CASE WHEN t.scout_delta <> 0 THEN 'S:' || {spec.money_text_sql('t.scout_delta')} END), ''), '—')
+    AS deltas_text
+FROM typed_ledger t LEFT JOIN posting_rules r ON r.transaction_type = t.transaction_type"""
+
+ROSTER_VIEW_SQL = spec.BOOKS + f"""SELECT r.scout_id,
+  coalesce(upper(array_to_string(list_transform(list_slice({spec.WORDS}, 1, 2), lambda w: w[1]), '')), '')
+    AS initials,
+  {spec.money_text_sql('b.balance')} AS balance_text, b.balance < 0 AS negative,
+  CASE WHEN r.age IS NULL OR r.age = 0 THEN '—' ELSE CAST(r.age AS VARCHAR) END AS age_text,
+  CASE WHEN {spec.trim_sql('r.parent_names')} IS NULL OR {spec.trim_sql('r.parent_names')} = '' THEN '—'
+       ELSE {spec.trim_sql('r.parent_names')} END AS parents_text,
+  CASE WHEN {spec.trim_sql('r.email')} IS NULL OR {spec.trim_sql('r.email')} = '' THEN 'N/A'
+       ELSE {spec.trim_sql('r.email')} END AS email_text
+FROM roster_one r JOIN balances b USING (scout_id)"""

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom import defaults, jobs
 from ledgerloom.functions import parse_ledger_date
 from ledgerloom.operators import balances, intake, migration, reports, statements
@@ -291,3 +292,30 @@ __all__ = ["add_members", "append_transactions", "edit_members", "export_member_
            "export_report", "export_statements", "migrate_legacy_ledger",
            "open_books", "register_members", "register_transactions", "transaction_report",
            "update_balances", "write_tables"]
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+# Empty text reads back from CSV as null, which the round trip allows.
+WRITE_TABLES_SQL = spec.BOOKS + """SELECT seq, nullif(transaction_id, '') AS transaction_id, date,
+  nullif(description, '') AS description, nullif(transaction_type, '') AS transaction_type, amount,
+  bank_delta, scout_delta, scout_ids, from_scout_id, to_scout_id FROM typed_ledger"""
+
+TRANSACTION_REPORT_SQL = spec.BOOKS + f"""SELECT row_number() OVER (ORDER BY date DESC, seq) AS position, seq,
+  transaction_id, date, transaction_type, amount, bank_delta, scout_delta FROM typed_ledger
+WHERE date BETWEEN {spec.ts_sql(spec.defaults.AS_OF - dt.timedelta(days=90))} AND {spec.ts_sql(spec.defaults.AS_OF)}"""
+
+EXPORT_REPORT_SQL = spec.BOOKS + f"""SELECT row_number() OVER (ORDER BY date DESC, seq) AS position, seq,
+  transaction_id, date FROM typed_ledger WHERE {spec.REPORT_FILTER}"""
+
+OPEN_BOOKS_SQL = spec.BOOKS + """SELECT r.scout_id, r.name, r.age, r.parent_names, r.patrol, r.email, b.balance
+FROM roster_one r JOIN balances b USING (scout_id)"""
+
+EXPORT_MEMBER_STATEMENTS_SQL = spec.BOOKS + spec.STATEMENT_FILES + """
+SELECT scout_id, position, transaction_id, date, description, transaction_type, amount, scout_delta,
+  file_name FROM files"""
+
+EXPORT_STATEMENTS_SQL = spec.BOOKS + spec.STATEMENT_FILES + f"""
+SELECT scout_id, file_name, count(*) AS lines FROM files
+WHERE scout_id IN {spec.in_ints_sql(spec.defaults.STATEMENT_IDS)} GROUP BY scout_id, file_name"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.functions import (
     cents,
     parse_ledger_date,
@@ -67,3 +68,11 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return empty_ledger(spark)
     return scan_ledger(read_text_csv(spark, path))
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+SCAN_LEDGER_SQL = spec.BOOKS + "SELECT * FROM typed_ledger"
+
+NORMALIZE_PARTICIPANTS_SQL = spec.BOOKS + "SELECT seq, scout_ids, from_scout_id, to_scout_id FROM typed_ledger"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import sql_spec as spec
 from ledgerloom.functions import cents
 from ledgerloom.schema import ROSTER_SCHEMA
 
@@ -60,3 +61,13 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return empty_roster(spark)
     return scan_roster(read_text_csv(spark, path))
+
+
+# What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+SCAN_ROSTER_SQL = ("SELECT scout_id, name, age, parent_names, patrol, email, "
+                   f"CAST({spec.money_sql('balance')} AS DECIMAL(28,2)) AS balance FROM roster")
+
+BACKFILL_ROSTER_SQL = """SELECT scout_id, name, patrol, 0 AS age, '' AS parent_names, '' AS email,
+  CAST(0 AS DECIMAL(28,2)) AS balance FROM roster"""

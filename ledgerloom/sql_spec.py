@@ -1,16 +1,17 @@
-"""SQL statements (DuckDB dialect) of what the jobs compute, used by the tests.
+"""Building blocks of the SQL statements (DuckDB dialect) that state what the jobs compute.
 
-Each ``*_SQL`` constant is a complete query over the stored tables registered as views under their
-own names (``ledger``, ``roster``, ``posting_rules``, ...). They are independent restatements of
-the rules, written for clarity rather than speed, so a test can compare a Spark job with them.
-The fragments below are shared building blocks; ``WITH`` clauses are composed from them.
+Each job module ends with ``*_SQL`` constants: complete queries over the stored tables registered
+as views under their own names (``ledger``, ``roster``, ``posting_rules``, ...), written for
+clarity rather than speed, which the tests compare with the Spark jobs. The shared pieces they are
+composed from live here: the typed ledger, postings, balances, statement rows, submissions, and
+helpers that render parameters and value rules in SQL.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from ledgerloom import defaults as _d
+from ledgerloom import defaults
 
 # White space removed by trimming: space, tab, line feed, vertical tab, form feed, carriage return.
 WS = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
@@ -267,375 +268,68 @@ outcomes AS (
 # Per-query statements ---------------------------------------------------------------------------
 # Parameters are the table-level jobs' defaults.
 
-_REPORT_FILTER = (
-    f"date BETWEEN {ts_sql(_d.REPORT_START)} AND {ts_sql(_d.REPORT_END)} "
-    f"AND transaction_type IN {strs_sql(_d.REPORT_TYPES)} "
-    f"AND (coalesce(list_has_any(scout_ids, {ints_sql(_d.REPORT_MEMBERS)}), false) "
-    f"OR from_scout_id IN {in_ints_sql(_d.REPORT_MEMBERS)} OR to_scout_id IN {in_ints_sql(_d.REPORT_MEMBERS)})")
+REPORT_FILTER = (
+    f"date BETWEEN {ts_sql(defaults.REPORT_START)} AND {ts_sql(defaults.REPORT_END)} "
+    f"AND transaction_type IN {strs_sql(defaults.REPORT_TYPES)} "
+    f"AND (coalesce(list_has_any(scout_ids, {ints_sql(defaults.REPORT_MEMBERS)}), false) "
+    f"OR from_scout_id IN {in_ints_sql(defaults.REPORT_MEMBERS)} OR to_scout_id IN {in_ints_sql(defaults.REPORT_MEMBERS)})")
 
-_BANK_ROW = "SELECT CAST(NULL AS BIGINT) AS scout_id, bank AS balance FROM bank"
+BANK_ROW = "SELECT CAST(NULL AS BIGINT) AS scout_id, bank AS balance FROM bank"
 
-SCAN_LEDGER_SQL = BOOKS + "SELECT * FROM typed_ledger"
 
-SCAN_ROSTER_SQL = ("SELECT scout_id, name, age, parent_names, patrol, email, "
-                   f"CAST({money_sql('balance')} AS DECIMAL(28,2)) AS balance FROM roster")
-
-NORMALIZE_PARTICIPANTS_SQL = BOOKS + "SELECT seq, scout_ids, from_scout_id, to_scout_id FROM typed_ledger"
-
-# Empty text reads back from CSV as null, which the round trip allows.
-WRITE_TABLES_SQL = BOOKS + """SELECT seq, nullif(transaction_id, '') AS transaction_id, date,
-  nullif(description, '') AS description, nullif(transaction_type, '') AS transaction_type, amount,
-  bank_delta, scout_delta, scout_ids, from_scout_id, to_scout_id FROM typed_ledger"""
-
-BACKFILL_ROSTER_SQL = """SELECT scout_id, name, patrol, 0 AS age, '' AS parent_names, '' AS email,
-  CAST(0 AS DECIMAL(28,2)) AS balance FROM roster"""
-
-BACKFILL_TXN_IDS_SQL = """SELECT line_no, printf('TXN-%03d', row_number() OVER (ORDER BY line_no))
-  AS transaction_id FROM legacy_ledger"""
-
-_CATEGORY_TYPE = """CASE category WHEN 'Scout Account Deposit' THEN 'Deposit' WHEN 'Dues' THEN 'Fee'
+CATEGORY_TYPE = """CASE category WHEN 'Scout Account Deposit' THEN 'Deposit' WHEN 'Dues' THEN 'Fee'
   WHEN 'Camping' THEN 'CampoutExpense' WHEN 'Equipment' THEN 'EventExpense'
   WHEN 'Activities' THEN 'EventExpense' WHEN 'Fundraising' THEN 'EventIncome'
   WHEN 'Donations' THEN 'EventIncome' WHEN 'Other' THEN 'EventIncome' ELSE 'EventExpense' END"""
-_LEGACY_AMOUNT = f"coalesce({money_sql('amount')}, CAST(0 AS DECIMAL(18,2)))"
-_LEGACY_BANK = (f"CASE WHEN coalesce(account_type = 'troop', false) OR coalesce(lower(affects_troop) "
-                f"IN ('true', '1'), false) THEN {_LEGACY_AMOUNT} ELSE CAST(0 AS DECIMAL(18,2)) END")
-_LEGACY_MEMBER = (f"CASE WHEN coalesce(account_type = 'scout', false) THEN {_LEGACY_AMOUNT} "
+LEGACY_AMOUNT = f"coalesce({money_sql('amount')}, CAST(0 AS DECIMAL(18,2)))"
+LEGACY_BANK = (f"CASE WHEN coalesce(account_type = 'troop', false) OR coalesce(lower(affects_troop) "
+                f"IN ('true', '1'), false) THEN {LEGACY_AMOUNT} ELSE CAST(0 AS DECIMAL(18,2)) END")
+LEGACY_MEMBER = (f"CASE WHEN coalesce(account_type = 'scout', false) THEN {LEGACY_AMOUNT} "
                   f"ELSE CAST(0 AS DECIMAL(18,2)) END")
-_LEGACY_IDS = (f"CASE WHEN {member_id_sql('scout_id')} IS NULL THEN CAST([] AS BIGINT[]) "
+LEGACY_IDS = (f"CASE WHEN {member_id_sql('scout_id')} IS NULL THEN CAST([] AS BIGINT[]) "
                f"ELSE [{member_id_sql('scout_id')}] END")
 
-CLASSIFY_LEGACY_SQL = f"SELECT line_no, {_CATEGORY_TYPE} AS transaction_type FROM legacy_ledger"
-DERIVE_BANK_DELTA_SQL = f"SELECT line_no, {_LEGACY_BANK} AS bank_delta FROM legacy_ledger"
-DERIVE_MEMBER_DELTA_SQL = f"SELECT line_no, {_LEGACY_MEMBER} AS scout_delta FROM legacy_ledger"
-BACKFILL_PARTICIPANTS_SQL = f"""SELECT line_no, {_LEGACY_IDS} AS scout_ids,
-  CAST(NULL AS BIGINT) AS from_scout_id, CAST(NULL AS BIGINT) AS to_scout_id FROM legacy_ledger"""
-MIGRATE_LEGACY_LEDGER_SQL = f"""SELECT printf('TXN-%03d', row_number() OVER (ORDER BY line_no)) AS transaction_id,
-  {date_sql('date')} AS date, description, category, {money_sql('amount')} AS amount, scout_id, type,
-  account_type, affects_troop, {_CATEGORY_TYPE} AS transaction_type, {_LEGACY_BANK} AS bank_delta,
-  {_LEGACY_MEMBER} AS scout_delta, {_LEGACY_IDS} AS scout_ids, CAST(NULL AS BIGINT) AS from_scout_id,
-  CAST(NULL AS BIGINT) AS to_scout_id FROM legacy_ledger"""
-
-EXPAND_POSTINGS_SQL = BOOKS + "SELECT seq, date, scout_id, delta FROM postings"
-MEMBER_BALANCES_SQL = BOOKS + "SELECT scout_id, balance FROM balances"
-BANK_BALANCE_SQL = BOOKS + "SELECT bank FROM bank"
-MEMBER_TOTALS_SQL = BOOKS + f"""SELECT {total_sql('balance) FILTER (WHERE balance > 0')} AS positive_total,
-  {total_sql('balance) FILTER (WHERE balance < 0')} AS negative_total FROM balances"""
-FUND_BALANCE_SQL = BOOKS + """SELECT CAST((SELECT bank FROM bank) - (SELECT coalesce(sum(balance), 0)
-  FROM balances) AS DECIMAL(28,2)) AS fund"""
-FINANCIAL_POSITION_SQL = BOOKS + f"""
-, figures AS (
-  SELECT (SELECT bank FROM bank) AS bank,
-         (SELECT coalesce(sum(balance), 0) FROM balances) AS held,
-         (SELECT {total_sql('balance) FILTER (WHERE balance > 0')} FROM balances) AS positive_total,
-         (SELECT {total_sql('balance) FILTER (WHERE balance < 0')} FROM balances) AS negative_total,
-         (SELECT count(*) FROM balances) AS members)
-SELECT bank, CAST(bank - held AS DECIMAL(28,2)) AS fund,
-       CAST(bank + (bank - held) + negative_total AS DECIMAL(28,2)) AS gross_assets,
-       positive_total, negative_total, members FROM figures"""
-
-_AS_OF_END = ts_sql(_d.BALANCES_DAY + dt.timedelta(days=1))
-BALANCES_AS_OF_SQL = BOOKS + f"""
-SELECT m.scout_id, CAST(coalesce(sum(p.delta), 0) AS DECIMAL(28,2)) AS balance
-FROM members m LEFT JOIN (SELECT * FROM postings WHERE date < {_AS_OF_END}) p USING (scout_id)
-GROUP BY m.scout_id
-UNION ALL
-SELECT NULL, {total_sql('bank_delta')} FROM typed_ledger WHERE date < {_AS_OF_END}"""
-
-PATROL_BALANCES_SQL = BOOKS + f"""SELECT r.patrol, count(*) AS members, {total_sql('b.balance')} AS total_balance,
-  count(*) FILTER (WHERE b.balance < 0) AS in_debt,
-  {total_sql('b.balance) FILTER (WHERE b.balance < 0')} AS debt_total
-FROM balances b JOIN roster_one r USING (scout_id) GROUP BY r.patrol"""
-
-MEMBERS_IN_DEBT_SQL = BOOKS + """SELECT row_number() OVER (ORDER BY b.balance, b.scout_id) AS position,
-  b.scout_id, r.name, r.email, r.parent_names, b.balance
-FROM balances b JOIN roster_one r USING (scout_id) WHERE b.balance < 0"""
-
-TOP_MEMBER_BALANCES_SQL = BOOKS + f"""SELECT row_number() OVER (ORDER BY b.balance DESC, b.scout_id) AS position,
-  b.scout_id, r.name, b.balance
-FROM balances b JOIN roster_one r USING (scout_id)
-ORDER BY b.balance DESC, b.scout_id LIMIT {_d.TOP_K}"""
-
-MEMBER_STATEMENTS_SQL = BOOKS + """SELECT scout_id, seq,
-  row_number() OVER (PARTITION BY scout_id ORDER BY date DESC NULLS LAST, seq) AS position,
-  transaction_id, date FROM stmt"""
-
-MEMBER_RUNNING_BALANCES_SQL = BOOKS + "SELECT scout_id, seq, date, delta, running FROM running"
-
-FIRST_OVERDRAWN_DATE_SQL = BOOKS + """SELECT scout_id, seq, date, running FROM (
-  SELECT *, row_number() OVER (PARTITION BY scout_id ORDER BY date ASC NULLS LAST, seq) AS rn
-  FROM running WHERE running < 0) WHERE rn = 1"""
-
-MEMBER_ACTIVITY_SUMMARY_SQL = BOOKS + f"""
-, lines AS (SELECT scout_id, count(*) AS lines, max(date) AS last_date FROM stmt GROUP BY scout_id),
-money AS (SELECT scout_id, {total_sql('delta) FILTER (WHERE delta > 0')} AS credits,
-                 {total_sql('delta) FILTER (WHERE delta < 0')} AS debits
-          FROM postings WHERE scout_id IN (SELECT scout_id FROM members) GROUP BY scout_id)
-SELECT m.scout_id, coalesce(l.lines, 0) AS lines,
-  coalesce(y.credits, CAST(0 AS DECIMAL(28,2))) AS credits,
-  coalesce(y.debits, CAST(0 AS DECIMAL(28,2))) AS debits,
-  CAST(coalesce(y.credits, 0) + coalesce(y.debits, 0) AS DECIMAL(28,2)) AS balance, l.last_date
-FROM members m LEFT JOIN lines l USING (scout_id) LEFT JOIN money y USING (scout_id)"""
-
-_DORMANT_END = ts_sql(_d.DORMANT_AS_OF + dt.timedelta(days=1))
-_DORMANT_START = ts_sql(_d.DORMANT_AS_OF - dt.timedelta(days=_d.DORMANT_DAYS))
-DORMANT_MEMBERS_SQL = BOOKS + f"""
-, seen AS (SELECT scout_id, max(date) AS last_date, count(*) FILTER (WHERE date >= {_DORMANT_START}) AS recent
-           FROM stmt WHERE date < {_DORMANT_END} GROUP BY scout_id)
-SELECT b.scout_id, s.last_date, b.balance FROM balances b LEFT JOIN seen s USING (scout_id)
-WHERE coalesce(s.recent, 0) = 0"""
-
-REPORT_RECONCILIATION_SQL = BOOKS + f"""
-, st AS (SELECT scout_id, {total_sql('scout_delta')} AS statement_total FROM stmt GROUP BY scout_id)
-SELECT b.scout_id, coalesce(st.statement_total, CAST(0 AS DECIMAL(28,2))) AS statement_total, b.balance,
-  CAST(b.balance - coalesce(st.statement_total, 0) AS DECIMAL(28,2)) AS difference
-FROM balances b LEFT JOIN st USING (scout_id)"""
-
-_PERIOD_LO = ts_sql(_d.REPORT_START)
-_PERIOD_HI = ts_sql(_d.REPORT_END + dt.timedelta(days=1))
-MEMBER_PERIOD_CHANGE_SQL = BOOKS + f"""
-, sums AS (SELECT scout_id,
-    {total_sql(f'delta) FILTER (WHERE date < {_PERIOD_LO}')} AS opening,
-    {total_sql(f'delta) FILTER (WHERE date >= {_PERIOD_LO} AND date < {_PERIOD_HI} AND delta > 0')} AS credits,
-    {total_sql(f'delta) FILTER (WHERE date >= {_PERIOD_LO} AND date < {_PERIOD_HI} AND delta < 0')} AS debits
-  FROM postings WHERE date IS NOT NULL AND scout_id IN (SELECT scout_id FROM members) GROUP BY scout_id)
-SELECT m.scout_id, coalesce(s.opening, CAST(0 AS DECIMAL(28,2))) AS opening,
-  coalesce(s.credits, CAST(0 AS DECIMAL(28,2))) AS credits,
-  coalesce(s.debits, CAST(0 AS DECIMAL(28,2))) AS debits,
-  CAST(coalesce(s.opening, 0) + coalesce(s.credits, 0) + coalesce(s.debits, 0) AS DECIMAL(28,2)) AS closing
-FROM members m LEFT JOIN sums s USING (scout_id)"""
-
-DROPPED_POSTINGS_SQL = BOOKS + """SELECT seq, transaction_id, scout_id, delta FROM postings
-WHERE scout_id NOT IN (SELECT scout_id FROM members)"""
-
-_RAW_CONTENT = ("transaction_id, date, description, category, amount, scout_id, type, account_type, "
+
+AS_OF_END = ts_sql(defaults.BALANCES_DAY + dt.timedelta(days=1))
+
+
+DORMANT_END = ts_sql(defaults.DORMANT_AS_OF + dt.timedelta(days=1))
+DORMANT_START = ts_sql(defaults.DORMANT_AS_OF - dt.timedelta(days=defaults.DORMANT_DAYS))
+
+
+PERIOD_LO = ts_sql(defaults.REPORT_START)
+PERIOD_HI = ts_sql(defaults.REPORT_END + dt.timedelta(days=1))
+
+
+RAW_CONTENT = ("transaction_id, date, description, category, amount, scout_id, type, account_type, "
                 "affects_troop, transaction_type, bank_delta, scout_delta, scout_ids, from_scout_id, "
                 "to_scout_id")
-DUPLICATE_TRANSACTION_IDS_SQL = f"""SELECT transaction_id, count(*) AS rows, min(seq) AS first_seq,
-  max(seq) AS last_seq, count(DISTINCT ({_RAW_CONTENT})) = 1 AS same_content
-FROM ledger WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) >= 2"""
-
-REPEATED_ENTRIES_SQL = f"""SELECT seq, original_seq, transaction_id FROM (
-  SELECT seq, transaction_id, min(seq) OVER (PARTITION BY {_RAW_CONTENT}) AS original_seq FROM ledger)
-WHERE seq <> original_seq"""
-
-RULE_MISMATCHES_SQL = BOOKS + """SELECT * EXCLUDE (b, m) FROM (
-  SELECT t.seq, t.transaction_type, t.bank_delta,
-    CAST(coalesce(t.amount, 0) * r.bank_multiplier AS DECIMAL(18,2)) AS expected_bank, t.scout_delta,
-    CAST(coalesce(t.amount, 0) * r.member_multiplier AS DECIMAL(18,2)) AS expected_member,
-    t.category IS NOT NULL AS legacy,
-    coalesce(t.bank_delta, 0) <> CAST(coalesce(t.amount, 0) * r.bank_multiplier AS DECIMAL(18,2)) AS b,
-    coalesce(t.scout_delta, 0) <> CAST(coalesce(t.amount, 0) * r.member_multiplier AS DECIMAL(18,2)) AS m
-  FROM typed_ledger t JOIN posting_rules r ON r.transaction_type = t.transaction_type) WHERE b OR m"""
-
-LEDGER_QUALITY_REPORT_SQL = BOOKS + f"""
-, unknown_rows AS (SELECT DISTINCT seq FROM (
-    SELECT seq, unnest(list_concat(coalesce(scout_ids, CAST([] AS BIGINT[])),
-                       list_filter([from_scout_id, to_scout_id], lambda x: x IS NOT NULL))) AS id
-    FROM typed_ledger) WHERE id NOT IN (SELECT scout_id FROM members))
-SELECT count(*) AS rows,
-  count(*) FILTER (WHERE l.date IS NULL) AS null_dates,
-  count(*) FILTER (WHERE l.date IS NOT NULL AND t.date IS NULL) AS bad_dates,
-  count(*) FILTER (WHERE t.transaction_type IS NULL OR t.transaction_type NOT IN {TYPES}) AS unknown_types,
-  count(*) FILTER (WHERE t.amount IS NULL OR t.bank_delta IS NULL OR t.scout_delta IS NULL) AS null_money,
-  count(*) FILTER (WHERE {trim_sql('l.scout_ids')} IS NOT NULL AND {trim_sql('l.scout_ids')} NOT IN ('', 'nan')
-                   AND len(t.scout_ids) = 0) AS bad_lists,
-  count(*) FILTER (WHERE l.seq IN (SELECT seq FROM unknown_rows)) AS unknown_members,
-  count(*) FILTER (WHERE {txn_number_sql('l.transaction_id')} IS NULL) AS bad_ids
-FROM ledger l JOIN typed_ledger t USING (seq)"""
-
-FILTER_TYPES_SQL = BOOKS + f"""SELECT seq, transaction_type FROM typed_ledger
-WHERE transaction_type IN {strs_sql(_d.FILTER_TYPES)}"""
-
-FILTER_MEMBERS_SQL = BOOKS + f"""SELECT seq FROM typed_ledger
-WHERE coalesce(list_has_any(scout_ids, {ints_sql(_d.FILTER_MEMBERS)}), false)
-   OR from_scout_id IN {in_ints_sql(_d.FILTER_MEMBERS)} OR to_scout_id IN {in_ints_sql(_d.FILTER_MEMBERS)}"""
-
-FILTER_DATES_SQL = BOOKS + f"""SELECT seq, date FROM typed_ledger
-WHERE date BETWEEN {ts_sql(_d.AS_OF - dt.timedelta(days=90))} AND {ts_sql(_d.AS_OF)}"""
-
-REPORT_SUMMARY_SQL = BOOKS + f"""SELECT count(*) AS transactions, {total_sql('bank_delta')} AS bank_net,
-  {total_sql('scout_delta')} AS member_net FROM typed_ledger WHERE {_REPORT_FILTER}"""
-
-TRANSACTION_REPORT_SQL = BOOKS + f"""SELECT row_number() OVER (ORDER BY date DESC, seq) AS position, seq,
-  transaction_id, date, transaction_type, amount, bank_delta, scout_delta FROM typed_ledger
-WHERE date BETWEEN {ts_sql(_d.AS_OF - dt.timedelta(days=90))} AND {ts_sql(_d.AS_OF)}"""
-
-EXPORT_REPORT_SQL = BOOKS + f"""SELECT row_number() OVER (ORDER BY date DESC, seq) AS position, seq,
-  transaction_id, date FROM typed_ledger WHERE {_REPORT_FILTER}"""
-
-SORT_LEDGER_SQL = BOOKS + """SELECT seq, row_number() OVER (ORDER BY date DESC NULLS LAST, seq) AS position
-FROM typed_ledger"""
-
-RUNNING_BANK_BALANCE_SQL = BOOKS + """SELECT seq,
-  row_number() OVER (ORDER BY date ASC NULLS LAST, seq) AS position, date,
-  CAST(sum(coalesce(bank_delta, 0)) OVER (ORDER BY date ASC NULLS LAST, seq
-       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS running
-FROM typed_ledger"""
-
-_DAILY = f"""
+
+
+DAILY = f"""
 , days AS (SELECT CAST(date AS DATE) AS day, {total_sql('bank_delta')} AS net FROM typed_ledger
            WHERE date IS NOT NULL GROUP BY 1)
 SELECT day, net, CAST(sum(net) OVER (ORDER BY day) AS DECIMAL(28,2)) AS closing FROM days"""
-DAILY_BANK_BALANCE_SQL = BOOKS + _DAILY
-
-MONTHLY_TYPE_TOTALS_SQL = BOOKS + f"""SELECT CAST(date_trunc('month', date) AS DATE) AS month,
-  transaction_type, count(*) AS transactions, {total_sql('amount')} AS amount_total,
-  {total_sql('bank_delta')} AS bank_total, {total_sql('scout_delta')} AS member_total
-FROM typed_ledger WHERE date IS NOT NULL AND transaction_type IS NOT NULL GROUP BY 1, 2"""
-
-STREAM_TYPE_TOTALS_SQL = BOOKS + f"""SELECT transaction_type, count(*) AS transactions,
-  {total_sql('abs(amount)')} AS total FROM typed_ledger WHERE transaction_type IS NOT NULL GROUP BY 1"""
-
-TYPE_BREAKDOWN_SQL = BOOKS + f"""SELECT transaction_type, total,
-  CASE WHEN sum(total) OVER () <> 0 THEN CAST(total AS DOUBLE) / CAST(sum(total) OVER () AS DOUBLE) END
-    AS share
-FROM (SELECT transaction_type, {total_sql('abs(amount)')} AS total FROM typed_ledger
-      WHERE transaction_type IS NOT NULL GROUP BY 1)"""
-
-TRANSFER_FLOWS_SQL = BOOKS + f"""SELECT from_scout_id, to_scout_id, count(*) AS transfers,
-  {total_sql('amount')} AS amount_total FROM typed_ledger
-WHERE transaction_type = 'Transfer' AND from_scout_id IS NOT NULL AND to_scout_id IS NOT NULL GROUP BY 1, 2"""
-
-PATROL_MONTHLY_FEES_SQL = BOOKS + f"""SELECT r.patrol, CAST(date_trunc('month', p.date) AS DATE) AS month,
-  count(*) AS postings, {total_sql('p.delta')} AS fee_total
-FROM postings p JOIN typed_ledger t USING (seq) JOIN roster_one r ON r.scout_id = p.scout_id
-WHERE t.transaction_type = 'Fee' AND p.date IS NOT NULL GROUP BY 1, 2"""
-
-PARTICIPANT_NAMES_SQL = BOOKS + f"""
-, ids AS (SELECT seq, {IS_TRANSFER} AS tr,
-                 CASE WHEN {IS_TRANSFER} THEN [from_scout_id, to_scout_id]
-                      ELSE coalesce(scout_ids, CAST([] AS BIGINT[])) END AS ids FROM typed_ledger),
-ex AS (SELECT seq, tr, unnest(ids) AS id, unnest(generate_series(1, len(ids))) AS pos FROM ids),
-named AS (SELECT ex.seq, ex.tr, ex.pos,
-            CASE WHEN NOT ex.tr THEN coalesce(r.name, '') WHEN ex.pos = 1 THEN '↓ ' || coalesce(r.name, '')
-                 ELSE '↑ ' || coalesce(r.name, '') END AS label
-          FROM ex JOIN roster_one r ON r.scout_id = ex.id),
-joined AS (SELECT seq, CASE WHEN bool_or(tr) THEN string_agg(label, ' / ' ORDER BY pos)
-                            ELSE string_agg(label, ', ' ORDER BY pos) END AS participants
-           FROM named GROUP BY seq)
-SELECT t.seq, coalesce(j.participants, '—') AS participants FROM typed_ledger t LEFT JOIN joined j USING (seq)"""
-
-LEDGER_VIEW_SQL = BOOKS + f"""SELECT t.seq, strftime(t.date, '%b %d, %Y') AS date_text,
-  CASE WHEN {trim_sql('t.description')} IS NULL OR {trim_sql('t.description')} = '' THEN 'N/A'
-       ELSE {trim_sql('t.description')} END AS description_text,
-  coalesce(r.label, t.transaction_type) AS type_label,
-  {money_text_sql('t.amount')} AS amount_text,
-  coalesce(nullif(concat_ws(' ',
-      CASE WHEN t.bank_delta <> 0 THEN 'B:' || {money_text_sql('t.bank_delta')} END,
-      CASE WHEN t.scout_delta <> 0 THEN 'S:' || {money_text_sql('t.scout_delta')} END), ''), '—')
-    AS deltas_text
-FROM typed_ledger t LEFT JOIN posting_rules r ON r.transaction_type = t.transaction_type"""
-
-_WORDS = f"list_filter(regexp_split_to_array({trim_sql('r.name')}, '\\s+'), lambda w: w <> '')"
-ROSTER_VIEW_SQL = BOOKS + f"""SELECT r.scout_id,
-  coalesce(upper(array_to_string(list_transform(list_slice({_WORDS}, 1, 2), lambda w: w[1]), '')), '')
-    AS initials,
-  {money_text_sql('b.balance')} AS balance_text, b.balance < 0 AS negative,
-  CASE WHEN r.age IS NULL OR r.age = 0 THEN '—' ELSE CAST(r.age AS VARCHAR) END AS age_text,
-  CASE WHEN {trim_sql('r.parent_names')} IS NULL OR {trim_sql('r.parent_names')} = '' THEN '—'
-       ELSE {trim_sql('r.parent_names')} END AS parents_text,
-  CASE WHEN {trim_sql('r.email')} IS NULL OR {trim_sql('r.email')} = '' THEN 'N/A'
-       ELSE {trim_sql('r.email')} END AS email_text
-FROM roster_one r JOIN balances b USING (scout_id)"""
-
-LOOKUP_MEMBERS_SQL = f"""SELECT scout_id, name, age, parent_names, patrol, email FROM (
-  SELECT *, row_number() OVER (PARTITION BY scout_id) AS rn FROM roster) WHERE rn = 1
-  AND scout_id IN {in_ints_sql(_d.LOOKUP_IDS)}"""
-
-_SEARCH = (f"(coalesce(regexp_matches(name, '{_d.SEARCH_PATTERN}', 'i'), false) "
-           f"OR coalesce(regexp_matches(patrol, '{_d.SEARCH_PATTERN}', 'i'), false))")
-SEARCH_MEMBERS_SQL = f"""SELECT scout_id, name, patrol FROM (
-  SELECT *, row_number() OVER (PARTITION BY scout_id) AS rn FROM roster) WHERE rn = 1 AND {_SEARCH}"""
-MEMBER_COUNT_SQL = f"SELECT count(DISTINCT scout_id) AS members FROM roster WHERE {_SEARCH}"
-
-BALANCES_WITH_BANK_SQL = BOOKS + f"SELECT scout_id, balance FROM balances UNION ALL {_BANK_ROW}"
-
-OPEN_BOOKS_SQL = BOOKS + """SELECT r.scout_id, r.name, r.age, r.parent_names, r.patrol, r.email, b.balance
-FROM roster_one r JOIN balances b USING (scout_id)"""
-
-_STATEMENT_FILES = """
+
+
+WORDS = f"list_filter(regexp_split_to_array({trim_sql('r.name')}, '\\s+'), lambda w: w <> '')"
+
+
+SEARCH = (f"(coalesce(regexp_matches(name, '{defaults.SEARCH_PATTERN}', 'i'), false) "
+           f"OR coalesce(regexp_matches(patrol, '{defaults.SEARCH_PATTERN}', 'i'), false))")
+
+
+STATEMENT_FILES = """
 , files AS (SELECT s.*, row_number() OVER (PARTITION BY s.scout_id ORDER BY s.date DESC NULLS LAST, s.seq)
               AS position, 'ledger_' || replace(coalesce(r.name, ''), ' ', '_') || '.csv' AS file_name
             FROM stmt s JOIN roster_one r USING (scout_id))"""
-EXPORT_MEMBER_STATEMENTS_SQL = BOOKS + _STATEMENT_FILES + """
-SELECT scout_id, position, transaction_id, date, description, transaction_type, amount, scout_delta,
-  file_name FROM files"""
-EXPORT_STATEMENTS_SQL = BOOKS + _STATEMENT_FILES + f"""
-SELECT scout_id, file_name, count(*) AS lines FROM files
-WHERE scout_id IN {in_ints_sql(_d.STATEMENT_IDS)} GROUP BY scout_id, file_name"""
-
-VALIDATE_TRANSACTIONS_SQL = INTAKE + "SELECT request_seq, reject_reason FROM validated"
-
-APPLY_POSTING_RULES_SQL = INTAKE + """SELECT request_seq, transaction_type, description, amount,
-  bank_delta, scout_delta, scout_ids, from_scout_id, to_scout_id FROM prepared"""
-
-ASSIGN_TXN_IDS_SQL = f"""SELECT n AS next_number, printf('TXN-%03d', n) AS next_id FROM (
-  SELECT coalesce(max({txn_number_sql('transaction_id')}), 0) + 1 AS n FROM ledger)"""
-
-REQUEST_REJECT_SUMMARY_SQL = INTAKE + f"""SELECT coalesce(reject_reason, 'accepted') AS outcome,
-  count(*) AS requests, {total_sql('amount')} AS amount_total FROM validated GROUP BY 1"""
-
-REGISTER_TRANSACTIONS_SQL = INTAKE + """SELECT request_seq,
-  CASE WHEN reject_reason IS NULL THEN printf('TXN-%03d', (SELECT n FROM next_number) - 1
-       + row_number() OVER (PARTITION BY reject_reason IS NULL ORDER BY request_seq)) END AS transaction_id,
-  reject_reason,
-  CASE WHEN reject_reason IS NULL THEN bank_delta END AS bank_delta,
-  CASE WHEN reject_reason IS NULL THEN scout_delta END AS scout_delta
-FROM prepared"""
-
-APPEND_TRANSACTIONS_SQL = with_(TYPED_LEDGER, MEMBERS, ROSTER_ONE, REQUESTS.replace(
-    "FROM (SELECT *, row_number() OVER (PARTITION BY request_seq) AS rn FROM txn_requests) WHERE rn = 1",
-    "FROM txn_requests")) + """SELECT (SELECT last_seq FROM next_number) + row_number() OVER (ORDER BY request_seq) AS seq,
-  printf('TXN-%03d', (SELECT n FROM next_number) - 1 + row_number() OVER (ORDER BY request_seq)) AS transaction_id,
-  request_seq, date, transaction_type, amount, bank_delta, scout_delta, scout_ids, from_scout_id, to_scout_id
-FROM prepared"""
-
-_MEMBER_INTAKE = with_(MEMBERS, MEMBER_REQUESTS)
-VALIDATE_MEMBERS_SQL = _MEMBER_INTAKE + """SELECT request_seq, name, age, parent_names, patrol, email,
-  reject_reason FROM mvalidated"""
-REGISTER_MEMBERS_SQL = _MEMBER_INTAKE + """SELECT request_seq, scout_id, reject_reason, name, age, patrol,
-  parent_names, email FROM registered"""
-STREAM_MEMBER_INTAKE_SQL = _MEMBER_INTAKE + "SELECT request_seq, scout_id, reject_reason FROM registered"
-ADD_MEMBERS_SQL = _MEMBER_INTAKE + """SELECT scout_id, name, age, parent_names, patrol, email,
-  CAST(0 AS DECIMAL(28,2)) AS balance FROM registered WHERE reject_reason IS NULL"""
-
-_EDITS = with_(MEMBERS, ROSTER_ONE, PATCHES)
-UPDATE_MEMBERS_SQL = _EDITS + "SELECT request_seq, scout_id, field, outcome FROM outcomes"
-
-
-def _edited(field: str, cast: str | None = None) -> str:
-    value = f"a_{field}.value" if cast is None else f"TRY_CAST({trim_sql(f'a_{field}.value')} AS {cast})"
-    return f"CASE WHEN a_{field}.scout_id IS NOT NULL THEN {value} ELSE r.{field} END AS {field}"
 
 
-EDIT_MEMBERS_SQL = _EDITS + f"""SELECT r.scout_id, {_edited('name')}, {_edited('age', 'INTEGER')},
-  {_edited('parent_names')}, {_edited('patrol')}, {_edited('email')}
-FROM roster_one r """ + " ".join(
-    f"LEFT JOIN (SELECT * FROM outcomes WHERE outcome = 'applied' AND field = '{f}') a_{f} "
-    f"ON a_{f}.scout_id = r.scout_id" for f in ("name", "age", "parent_names", "patrol", "email"))
-
-STALE_STORED_BALANCES_SQL = BOOKS + """SELECT * FROM (
-  SELECT r.scout_id, CAST(coalesce({money}, 0) AS DECIMAL(28,2)) AS stored_balance, b.balance,
-    CAST(b.balance - coalesce({money}, 0) AS DECIMAL(28,2)) AS difference
-  FROM roster_one r JOIN balances b USING (scout_id)) WHERE stored_balance <> balance""".format(
-    money=money_sql('r.balance'))
-
-ROSTER_QUALITY_REPORT_SQL = BOOKS + f"""
-, per_id AS (SELECT scout_id, count(*) AS n, first(name) AS name, first(patrol) AS patrol,
-                    first(age) AS age FROM roster GROUP BY scout_id),
-stale AS (SELECT count(*) AS n FROM roster_one r JOIN balances b USING (scout_id)
-          WHERE CAST(coalesce({money_sql('r.balance')}, 0) AS DECIMAL(28,2)) <> b.balance)
-SELECT sum(n) AS rows, count(*) FILTER (WHERE n > 1) AS repeated_ids,
-  count(*) FILTER (WHERE {trim_sql('name')} IS NULL OR {trim_sql('name')} = '') AS blank_names,
-  count(*) FILTER (WHERE patrol IS NULL OR patrol NOT IN {PATROLS}) AS unknown_patrols,
-  count(*) FILTER (WHERE age IS NULL OR age < 0 OR age > 25) AS bad_ages,
-  (SELECT n FROM stale) AS stale_balances
-FROM per_id"""
-
-MEMBER_MONTH_END_BALANCES_SQL = BOOKS + """
-, monthly AS (SELECT scout_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(delta) AS net
-              FROM postings WHERE date IS NOT NULL AND scout_id IN (SELECT scout_id FROM members)
-              GROUP BY 1, 2)
-SELECT scout_id, month, CAST(sum(net) OVER (PARTITION BY scout_id ORDER BY month) AS DECIMAL(28,2))
-  AS closing FROM monthly"""
+MEMBER_INTAKE = with_(MEMBERS, MEMBER_REQUESTS)
+
+EDITS = with_(MEMBERS, ROSTER_ONE, PATCHES)
+
+
+def edited(field: str, cast: str | None = None) -> str:
+    value = f"a_{field}.value" if cast is None else f"TRY_CAST({trim_sql(f'a_{field}.value')} AS {cast})"
+    return f"CASE WHEN a_{field}.scout_id IS NOT NULL THEN {value} ELSE r.{field} END AS {field}"
