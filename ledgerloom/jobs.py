@@ -42,7 +42,6 @@ from ledgerloom.defaults import (
     REPORT_START,
     REPORT_TYPES,
     SEARCH_PATTERN,
-    STATEMENT_IDS,
     TOP_K,
 )
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import balances, intake, migration, reports, statements, timeline
-from ledgerloom.sources import read_ledger_csv, read_roster_csv
+from ledgerloom.sources import read_roster_csv
 
 ROSTER_CSV = """scout_id,name,patrol,balance,email,age,parent_names
 1,Member One,Eagle,75.0,,0,
