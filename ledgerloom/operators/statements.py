@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from ledgerloom import sql_spec as spec
 from ledgerloom.functions.dates import as_day, midnight, month_of
 from ledgerloom.functions.money import TOTAL, total
-from ledgerloom.operators.balances import member_balances, member_ids
+from ledgerloom.operators.balances import member_ids
 from ledgerloom.operators.ordering import Order, asc, sequence
-from ledgerloom.operators.postings import expand_postings, is_transfer
+from ledgerloom.operators.postings import expand_postings, is_transfer, posting_legs
 
 def newest_first() -> list[Order]:
     """Date descending with undated rows last, ties by ``seq`` ascending."""
@@ -84,15 +84,45 @@ def first_overdrawn_date(ledger: DataFrame, roster: DataFrame) -> DataFrame:
                         F.col("f.running").alias("running"))
 
 
+def member_entries(ledger: DataFrame) -> DataFrame:
+    """Each row's effects on members as one stream of entries, from a single expansion: one entry
+    per posting (``posting`` set) and one per member whose statement lists the row
+    (``on_statement`` true), with the row's ``date`` and stored ``scout_delta``. Per-member
+    summaries aggregate these once instead of joining separate statement and posting passes."""
+    legs = F.transform(
+        F.filter(posting_legs(), lambda leg: leg["scout_id"].isNotNull()),
+        lambda leg: F.struct(leg["scout_id"].alias("scout_id"), leg["delta"].alias("posting"),
+                             F.lit(False).alias("on_statement")))
+    listed = F.transform(
+        statement_members(),
+        lambda i: F.struct(i.alias("scout_id"), F.lit(None).cast("decimal(18,2)").alias("posting"),
+                           F.lit(True).alias("on_statement")))
+    return ledger.select("date", "scout_delta", F.inline(F.concat(legs, listed)))
+
+
+def _per_member(ledger: DataFrame, roster: DataFrame, *aggs) -> DataFrame:
+    """Aggregate member entries per member and keep every roster member (missing ones get nulls)."""
+    sums = member_entries(ledger).groupBy("scout_id").agg(*aggs)
+    return member_ids(roster).join(sums, "scout_id", "left")
+
+
+def _on_statement():
+    return F.col("on_statement")
+
+
+def _posting():
+    return F.col("posting")
+
+
 def member_activity_summary(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     """Per member: statement lines, money in, money out, balance and last dated activity."""
-    lines = (statement_rows(ledger, roster).groupBy("scout_id")
-             .agg(F.count(F.lit(1)).alias("lines"), F.max("date").alias("last_date")))
-    money = (roster_postings(ledger, roster, keep=()).groupBy("scout_id")
-             .agg(total(F.when(F.col("delta") > 0, F.col("delta"))).alias("credits"),
-                  total(F.when(F.col("delta") < 0, F.col("delta"))).alias("debits")))
+    out = _per_member(
+        ledger, roster,
+        F.count(F.when(_on_statement(), True)).alias("lines"),
+        F.max(F.when(_on_statement(), F.col("date"))).alias("last_date"),
+        total(F.when(_posting() > 0, _posting())).alias("credits"),
+        total(F.when(_posting() < 0, _posting())).alias("debits"))
     zero = F.lit(0).cast(TOTAL)
-    out = member_ids(roster).join(lines, "scout_id", "left").join(money, "scout_id", "left")
     credits = F.coalesce(F.col("credits"), zero)
     debits = F.coalesce(F.col("debits"), zero)
     return out.select("scout_id",
@@ -108,25 +138,29 @@ def dormant_members(ledger: DataFrame, roster: DataFrame, as_of: str | dt.date,
     end of ``as_of``; ``last_date`` is their latest dated row up to the end of ``as_of``."""
     end = midnight(as_day(as_of) + dt.timedelta(days=1))
     start = midnight(as_day(as_of) - dt.timedelta(days=days))
-    seen = (statement_rows(ledger, roster).where(F.col("date") < end)
-            .groupBy("scout_id")
-            .agg(F.max("date").alias("last_date"),
-                 F.count(F.when(F.col("date") >= start, True)).alias("recent")))
-    out = (member_balances(ledger, roster).join(seen, "scout_id", "left")
-           .where(F.coalesce(F.col("recent"), F.lit(0)) == 0))
-    return out.select("scout_id", "last_date", "balance")
+    seen = _on_statement() & (F.col("date") < end)
+    out = _per_member(
+        ledger, roster,
+        F.max(F.when(seen, F.col("date"))).alias("last_date"),
+        F.count(F.when(seen & (F.col("date") >= start), True)).alias("recent"),
+        total(_posting()).alias("balance"))
+    return (out.where(F.coalesce(F.col("recent"), F.lit(0)) == 0)
+            .select("scout_id", "last_date",
+                    F.coalesce(F.col("balance"), F.lit(0).cast(TOTAL)).alias("balance")))
 
 
 def report_reconciliation(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     """Per member: stored ``scout_delta`` summed once per statement row, the true balance, and
     the difference. Transfers add their stored value (usually 0), so the two rarely agree."""
-    stmt = (statement_rows(ledger, roster, ("scout_delta",)).groupBy("scout_id")
-            .agg(total(F.col("scout_delta")).alias("statement_total")))
+    out = _per_member(
+        ledger, roster,
+        total(F.when(_on_statement(), F.col("scout_delta"))).alias("statement_total"),
+        total(_posting()).alias("balance"))
     zero = F.lit(0).cast(TOTAL)
-    out = member_balances(ledger, roster).join(stmt, "scout_id", "left")
     st = F.coalesce(F.col("statement_total"), zero)
-    return out.select("scout_id", st.alias("statement_total"), "balance",
-                      (F.col("balance") - st).cast(TOTAL).alias("difference"))
+    bal = F.coalesce(F.col("balance"), zero)
+    return out.select("scout_id", st.alias("statement_total"), bal.alias("balance"),
+                      (bal - st).cast(TOTAL).alias("difference"))
 
 
 def member_period_change(ledger: DataFrame, roster: DataFrame, start: str | dt.date,

@@ -86,3 +86,41 @@ def test_top_k(spark, books, k):
       b.scout_id, r.name, b.balance FROM balances b JOIN roster_one r USING (scout_id)
       ORDER BY b.balance DESC, b.scout_id LIMIT {k}"""
     assert_same(jobs.top_member_balances(spark, folder, k=k), con, sql)
+
+
+@pytest.mark.parametrize("as_of,days", [(dt.date(2020, 1, 20), 5), (dt.date(2021, 3, 1), 30),
+                                        (dt.date(2019, 1, 1), 10)])
+def test_dormant_members(spark, books, as_of, days):
+    folder, con = books
+    end = sql_spec.ts_sql(as_of + dt.timedelta(days=1))
+    start = sql_spec.ts_sql(as_of - dt.timedelta(days=days))
+    sql = sql_spec.BOOKS + f"""
+    , seen AS (SELECT scout_id, max(date) AS last_date,
+                      count(*) FILTER (WHERE date >= {start}) AS recent
+               FROM stmt WHERE date < {end} GROUP BY scout_id)
+    SELECT b.scout_id, s.last_date, b.balance FROM balances b LEFT JOIN seen s USING (scout_id)
+    WHERE coalesce(s.recent, 0) = 0"""
+    got = jobs.dormant_members(spark, folder, as_of=as_of, days=days)
+    assert_same(got, con, sql)
+
+
+@pytest.mark.parametrize("start,end", [(dt.date(2020, 1, 1), dt.date(2020, 12, 31)),
+                                       (dt.date(2025, 6, 1), dt.date(2025, 6, 1))])
+def test_member_period_change(spark, books, start, end):
+    folder, con = books
+    lo = sql_spec.ts_sql(start)
+    hi = sql_spec.ts_sql(end + dt.timedelta(days=1))
+    sql = sql_spec.BOOKS + f"""
+    , sums AS (SELECT scout_id,
+        {sql_spec.total_sql(f'delta) FILTER (WHERE date < {lo}')} AS opening,
+        {sql_spec.total_sql(f'delta) FILTER (WHERE date >= {lo} AND date < {hi} AND delta > 0')} AS credits,
+        {sql_spec.total_sql(f'delta) FILTER (WHERE date >= {lo} AND date < {hi} AND delta < 0')} AS debits
+      FROM postings WHERE date IS NOT NULL AND scout_id IN (SELECT scout_id FROM members)
+      GROUP BY scout_id)
+    SELECT m.scout_id, coalesce(s.opening, CAST(0 AS DECIMAL(28,2))) AS opening,
+      coalesce(s.credits, CAST(0 AS DECIMAL(28,2))) AS credits,
+      coalesce(s.debits, CAST(0 AS DECIMAL(28,2))) AS debits,
+      CAST(coalesce(s.opening, 0) + coalesce(s.credits, 0) + coalesce(s.debits, 0) AS DECIMAL(28,2))
+        AS closing
+    FROM members m LEFT JOIN sums s USING (scout_id)"""
+    assert_same(jobs.member_period_change(spark, folder, start=start, end=end), con, sql)
