@@ -85,3 +85,27 @@ def test_forecast_runs_weekly_after_history(spark, data_dir):
     assert [r.week_ahead for r in out] == [1, 2, 3, 4, 5, 6]
     assert all((b.week_start - a.week_start).days == 7 for a, b in zip(out, out[1:]))
     assert all(r.low <= r.forecast <= r.high for r in out)
+
+
+def test_forecast_equals_least_squares_on_weekly_closings(spark, data_dir):
+    """Brute force: weekly closings and a least-squares line computed locally from daily closings."""
+    import datetime as dt
+
+    import numpy as np
+
+    base = f"{data_dir}/sf0.01"
+    days = sorted((r.day, float(r.closing)) for r in jobs.daily_bank_balance(spark, base).collect())
+    weekly = {}
+    for day, closing in days:
+        monday = day - dt.timedelta(days=day.weekday())
+        weekly[monday] = closing  # days are sorted, so the last one of the week wins
+    epoch = dt.date(1970, 1, 5)
+    xs = np.array([(w - epoch).days // 7 for w in sorted(weekly)], dtype=float)
+    ys = np.array([weekly[w] for w in sorted(weekly)])
+    slope, intercept = np.polyfit(xs, ys, 1)
+    out = jobs.forecast_bank_balance(spark, base, weeks=4).orderBy("week_ahead").collect()
+    last_week = max(weekly)
+    for r in out:
+        x = xs.max() + r.week_ahead
+        assert r.week_start == last_week + dt.timedelta(days=7 * r.week_ahead)
+        assert abs(float(r.forecast) - (slope * x + intercept)) < 0.05
