@@ -67,17 +67,22 @@ def test_suggestions_cover_exactly_the_untyped_rows(spark, data_dir):
     assert out.where(F.col("suggested_type").isNull()).count() == 0
 
 
-def test_flags_include_every_unknown_type_and_self_transfer(spark, data_dir):
+def test_deterministic_flags_match_brute_force(spark, data_dir):
+    """Unknown types, self-transfers and unknown members are flagged exactly where a row-by-row
+    check in Python finds them."""
     base = f"{data_dir}/odd"
     flagged = {r.seq: set(r.reasons) for r in jobs.flag_unusual_transactions(spark, base).collect()}
-    led = jobs.ledger(spark, base)
-    for r in led.collect():
-        if r.transaction_type not in ("EventIncome", "CampoutExpense", "EventExpense", "Fee",
-                                      "Deposit", "Transfer", "Other"):
-            assert "unknown_type" in flagged.get(r.seq, set())
-        if r.transaction_type == "Transfer" and r.from_scout_id is not None \
-                and r.from_scout_id == r.to_scout_id:
-            assert "self_transfer" in flagged.get(r.seq, set())
+    known_types = {"EventIncome", "CampoutExpense", "EventExpense", "Fee", "Deposit", "Transfer",
+                   "Other"}
+    members = {r.scout_id for r in jobs.roster(spark, base).select("scout_id").collect()}
+    for r in jobs.ledger(spark, base).collect():
+        reasons = flagged.get(r.seq, set())
+        ids = list(r.scout_ids or []) + [i for i in (r.from_scout_id, r.to_scout_id) if i is not None]
+        assert ("unknown_type" in reasons) == (r.transaction_type not in known_types), r.seq
+        self_transfer = (r.transaction_type == "Transfer" and r.from_scout_id is not None
+                         and r.from_scout_id == r.to_scout_id)
+        assert ("self_transfer" in reasons) == self_transfer, r.seq
+        assert ("unknown_member" in reasons) == any(i not in members for i in ids), r.seq
 
 
 def test_forecast_runs_weekly_after_history(spark, data_dir):
