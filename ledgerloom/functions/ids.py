@@ -34,16 +34,17 @@ def parse_member_id(c: Column | str) -> Column:
 
 # A whole member list: comma-separated items, each blank, ``nan`` or a finite number, with white
 # space around items allowed.
-_ITEM = r"[ \t\n\x0B\f\r]*(nan|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)?[ \t\n\x0B\f\r]*"
+_SPACE = r"[ \t\n\x0B\f\r]*"
+_ITEM = _SPACE + r"(nan|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)?" + _SPACE
 LIST_TEXT = rf"^{_ITEM}(,{_ITEM})*$"
 
 
 def parse_member_list(c: Column | str) -> Column:
     """A stored comma-joined member list to ``array<bigint>``.
 
-    Items are trimmed; blank and ``nan`` items are skipped; order and repeats are kept. One item that
-    is not a finite number empties the whole list. Null, blank or ``nan`` text gives an empty list.
-    The whole text is validated by one regular expression, so each item then needs only casts.
+    Items are trimmed; blank and ``nan`` items are skipped; order and repeats are kept. One item
+    that is not a finite number empties the whole list. Null, blank or ``nan`` text gives an empty
+    list. The whole text is validated by one regular expression, so each item needs only casts.
     """
     s = col_of(c).cast("string")
     items = F.filter(F.transform(F.split(s, ","), lambda x: trim_ws(x)),

@@ -209,8 +209,9 @@ def _number_file_lines(df: DataFrame) -> DataFrame:
                     [asc("_line")]).drop("_line")
 
 
-def export_report(spark: SparkSession, base: str, start=defaults.REPORT_START, end=defaults.REPORT_END,
-                  types: Sequence[str] = defaults.REPORT_TYPES, ids: Sequence[int] = defaults.REPORT_MEMBERS,
+def export_report(spark: SparkSession, base: str, start=defaults.REPORT_START,
+                  end=defaults.REPORT_END, types: Sequence[str] = defaults.REPORT_TYPES,
+                  ids: Sequence[int] = defaults.REPORT_MEMBERS,
                   out: str | None = None) -> DataFrame:
     """Write the filtered ledger as one CSV with a header and every column (legacy ones too),
     newest first, ties by seq; return the key columns of the file read back in file order."""

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Options that let text with commas, quotes, line breaks and surrounding spaces survive a round trip.
+# Options that let text with commas, quotes, line breaks and surrounding spaces survive a round
+# trip.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
