@@ -283,3 +283,12 @@ def test_report_file_holds_every_column(spark, data_dir, scratch):
     lists = [r.scout_ids for r in text.where(F.col("scout_ids").contains(",")).limit(5).collect()]
     assert lists and all(" " not in x for x in lists)
     assert text.count() == out.count()
+
+
+def test_absent_files_give_typed_empty_tables(spark, scratch):
+    from ledgerloom.schema import LEDGER_SCHEMA, ROSTER_SCHEMA
+    from ledgerloom.sources import read_ledger_csv
+    ledger = read_ledger_csv(spark, f"{scratch}/no-such-ledger.csv")
+    roster = read_roster_csv(spark, f"{scratch}/no-such-roster.csv")
+    assert ledger.count() == 0 and ledger.schema == LEDGER_SCHEMA
+    assert roster.count() == 0 and roster.schema == ROSTER_SCHEMA
