@@ -80,3 +80,22 @@ def test_transfers_between_members_keep_the_member_total(spark, rows, transfers)
     after = sum(r.balance for r in balances.member_balances(more, roster).collect())
     assert after == before
     assert isinstance(after, Decimal) or after == 0
+
+
+@SETTINGS
+@given(rows=st.lists(row, min_size=1, max_size=25), parts=st.integers(min_value=1, max_value=7))
+def test_partitioning_and_row_order_never_change_results(spark, rows, parts):
+    from ledgerloom.operators import statements
+
+    ledger, roster = _books(spark, rows)
+    shuffled = ledger.repartition(parts).orderBy(F.rand(seed=parts))
+
+    def same(f):
+        a = sorted(map(tuple, f(ledger).collect()), key=str)
+        b = sorted(map(tuple, f(shuffled).collect()), key=str)
+        assert a == b
+
+    same(lambda led: balances.balances_with_bank(led, roster))
+    same(lambda led: statements.member_statements(led, roster).select("scout_id", "seq",
+                                                                      "position"))
+    same(lambda led: timeline.running_bank_balance(led))
