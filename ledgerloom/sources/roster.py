@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import sql_spec as spec
-from ledgerloom.functions import cents
+from ledgerloom.functions import cents, parse_member_id
 from ledgerloom.schema import ROSTER_SCHEMA
 
 # Defaults for member columns that older member files lack: (value, type).
@@ -28,13 +28,16 @@ def scan_roster(raw: DataFrame) -> DataFrame:
     Text is kept exactly as stored; ``balance`` is the stored value rounded half-up to cents (it is
     not the true balance). Missing columns come out null.
     """
-    have = set(raw.columns)
+    types = dict(raw.dtypes)
     out = []
     for f in ROSTER_SCHEMA.fields:
-        if f.name not in have:
+        if f.name not in types:
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
         elif f.name == "balance":
             out.append(cents(F.col("balance")).cast("decimal(28,2)").alias("balance"))
+        elif f.name in ("scout_id", "age") and types[f.name] == "string":
+            # Text ids and ages may be stored in float form (``12.0``) by the writing tool.
+            out.append(parse_member_id(F.col(f.name)).try_cast(f.dataType).alias(f.name))
         else:
             out.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
     return raw.select(*out)

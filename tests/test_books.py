@@ -292,3 +292,14 @@ def test_absent_files_give_typed_empty_tables(spark, scratch):
     roster = read_roster_csv(spark, f"{scratch}/no-such-roster.csv")
     assert ledger.count() == 0 and ledger.schema == LEDGER_SCHEMA
     assert roster.count() == 0 and roster.schema == ROSTER_SCHEMA
+
+
+def test_member_file_with_float_form_ids_and_ages(spark, scratch):
+    # A made-up member file as a spreadsheet tool may save it, with integers in float form.
+    path = f"{scratch}/floats.csv"
+    with open(path, "w") as f:
+        f.write("scout_id,name,patrol,balance,email,age,parent_names\n"
+                "1.0,Member One,Eagle,75.0,,12.0,\n2,Member Two,Wolf,,,,\n")
+    rows = {r.scout_id: r for r in read_roster_csv(spark, path).collect()}
+    assert set(rows) == {1, 2}
+    assert rows[1].age == 12 and rows[2].age is None and rows[2].balance is None
