@@ -124,3 +124,24 @@ def test_member_period_change(spark, books, start, end):
         AS closing
     FROM members m LEFT JOIN sums s USING (scout_id)"""
     assert_same(jobs.member_period_change(spark, folder, start=start, end=end), con, sql)
+
+
+def test_lookup_with_a_table_of_ids(spark, books):
+    from ledgerloom.operators import members
+    folder, con = books
+    roster = jobs.roster(spark, folder)
+    wanted = spark.createDataFrame([(i,) for i in (1, 1, 2, 3, 999999)], "scout_id long")
+    sql = """SELECT scout_id, name, age, parent_names, patrol, email FROM (
+      SELECT *, row_number() OVER (PARTITION BY scout_id) AS rn FROM roster) WHERE rn = 1
+      AND scout_id IN (1, 2, 3, 999999)"""
+    assert_same(members.lookup_members(roster, wanted), con, sql)
+
+
+@pytest.mark.parametrize("cutoff", [0, 1, 500, 10 ** 12])
+def test_update_balances_equals_replay_at_any_cutoff(spark, books, cutoff, scratch):
+    from ledgerloom import plans
+    folder, con = books
+    sql = sql_spec.BOOKS + """SELECT scout_id, balance FROM balances
+      UNION ALL SELECT CAST(NULL AS BIGINT), bank FROM bank"""
+    got = plans.update_balances(spark, folder, cutoff=cutoff, out=f"{scratch}/balances")
+    assert_same(got, con, sql)
