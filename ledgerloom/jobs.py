@@ -2,9 +2,9 @@
 
 Every function takes ``(spark, base)`` where ``base`` holds ``<table>.parquet`` for the tables
 ``ledger``, ``roster``, ``posting_rules``, ``legacy_ledger``, ``txn_requests``,
-``member_requests`` and ``member_patches``, plus optional job parameters. Jobs return lazy
-DataFrames; jobs that must also write files (exports, stored books, streams) write them under a
-new folder of the session's shared checkpoint folder and return what was written.
+``member_requests`` and ``member_patches``, plus optional job parameters (defaults in
+:mod:`ledgerloom.defaults`). These jobs only read and return lazy DataFrames; the jobs that also
+store results live in :mod:`ledgerloom.plans` and :mod:`ledgerloom.streaming`.
 """
 
 from __future__ import annotations
