@@ -28,6 +28,44 @@ def _least_reachable(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[
         a, b = least_a, least_b
 
 
+def _dealt(homes: DataFrame, visits: DataFrame) -> DataFrame:
+    """Residents and visitors of each bucket, once for every pair of blocks ``h``, ``v`` they are in."""
+    blocks = lambda side: side.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n"))
+    sizes = (blocks(homes).withColumnRenamed("n", "n_home")
+             .join(blocks(visits).withColumnRenamed("n", "n_visit"), "bucket"))
+    own = lambda n: F.pmod(F.hash("id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    return (homes.join(sizes, "bucket").withColumn("h", own("n_home")).withColumn("v", every("n_visit"))
+             .withColumn("home", F.lit(True))
+             .unionByName(visits.join(sizes, "bucket").withColumn("v", own("n_visit")).withColumn("h", every("n_home"))
+                          .withColumn("home", F.lit(False))))
+
+
+def pairs_in_buckets(members: DataFrame, likeness: Callable[[pa.Table, pa.Table], np.ndarray],
+                     best_only: bool = False) -> DataFrame:
+    """The pairs ``a`` < ``b`` of members of one bucket that are alike, for buckets of any size.
+
+    ``members`` has ``bucket``, ``id`` and whatever columns ``likeness`` reads from two blocks to
+    rate all their pairs; pairs rated 0 aren't alike. Only alike pairs leave the task, with
+    ``best_only`` just the best one of each member and block.
+    """
+    def compare(group: pa.Table) -> pa.Table:
+        home = group.column("home").to_numpy()
+        one, other = (group.filter(pa.array(x)).combine_chunks() for x in (~home, home))
+        a, b = one.column("id").to_numpy(), other.column("id").to_numpy()
+        i = j = np.empty(0, int)
+        if len(a) and len(b):
+            rate = likeness(one, other) * (a[:, None] < b[None, :])
+            if best_only:
+                best = np.zeros(rate.shape, bool)
+                best[np.arange(len(a)), rate.argmax(axis=1)] = best[rate.argmax(axis=0), np.arange(len(b))] = True
+                rate *= best
+            i, j = np.nonzero(rate)
+        return pa.table({"a": a[i], "b": b[j]} if len(i) else {c: pa.array([], pa.int64()) for c in "ab"})
+
+    return _dealt(members, members).groupBy("bucket", "h", "v").applyInArrow(compare, "a long, b long")
+
+
 def links_in_buckets(homes: DataFrame, visits: DataFrame,
                      linked: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
     """Links between each bucket's visitors and its residents with a larger ``id``.
@@ -37,15 +75,6 @@ def links_in_buckets(homes: DataFrame, visits: DataFrame,
     has ``id``, ``to`` (the smallest id that it reaches within its two blocks) and ``links``, the
     sum of the copies of those linked to it there.
     """
-    blocks = lambda side: side.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n"))
-    sizes = (blocks(homes).withColumnRenamed("n", "n_home")
-             .join(blocks(visits).withColumnRenamed("n", "n_visit"), "bucket"))
-    own = lambda n: F.pmod(F.hash("id"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    dealt = (homes.join(sizes, "bucket").withColumn("h", own("n_home")).withColumn("v", every("n_visit"))
-             .withColumn("home", F.lit(True))
-             .unionByName(visits.join(sizes, "bucket").withColumn("v", own("n_visit")).withColumn("h", every("n_home"))
-                          .withColumn("home", F.lit(False))))
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ("id", "to", "links")])
 
     def compare(group: pa.Table) -> pa.Table:
@@ -62,4 +91,4 @@ def links_in_buckets(homes: DataFrame, visits: DataFrame,
         return pa.table({"id": np.concatenate([a, b]), "to": np.concatenate([to_a, to_b]),
                          "links": np.concatenate([there @ n_b[columns], n_a[rows] @ there]).astype(np.int64)})
 
-    return dealt.select("bucket", "h", "v", "home", "id", "copies", "value").groupBy("bucket", "h", "v").applyInArrow(compare, schema)
+    return _dealt(homes, visits).select("bucket", "h", "v", "home", "id", "copies", "value").groupBy("bucket", "h", "v").applyInArrow(compare, schema)

@@ -7,18 +7,20 @@ counts only if the shingle sets of both whole texts reach the similarity.
 
 No group is ever expanded into all its pairs: equal sets stand behind one document, each table
 bucket first links its members to its smallest id, and only members that are still in different
-components after that are compared with each other.
+components after that are compared with each other. Large buckets do so block by block, where only
+pairs with like signatures leave the task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.blocks import pairs_in_buckets
 from ledgerloom.llm.links import components
 from ledgerloom.llm.words import distinct, mixed, shingle_hashes, slices, word_hashes
 from ledgerloom.operators.ordering import written
@@ -27,16 +29,21 @@ SHINGLE_WORDS = 5
 SIMILARITY = (4, 5)
 HALVES = 8
 HALF_HASHES = 2
-#: Pairs whose signatures agree on fewer than this share of minhashes are not read in full. It lies
-#: over five standard deviations below the share expected at a similarity of 0.8.
-LEAST_AGREEMENT = 0.4
+#: Pairs are not read in full if their signatures or sketches agree on fewer places than so many
+#: standard deviations below what the similarity leads one to expect.
+DEVIATIONS = 5
+#: Places of a sketch: the smallest hash of each part of the range of hashes, cut to a byte.
+SKETCH = 256
+#: Buckets up to this size are joined with themselves, which makes at most so many pairs a member;
+#: larger ones are compared in blocks. Both find the same pairs.
+SMALL_BUCKET = 16
 
 _RNG = np.random.Generator(np.random.PCG64(7))
 _SEEDS = _RNG.integers(1, 2**63, 1024, dtype=np.uint64)
 
 
 def signatures(docs: DataFrame, shingle_words: int, hashes: int) -> DataFrame:
-    """Per row: set size, two sums that identify the shingle set, and its minhashes."""
+    """Per row: set size, two sums that identify the shingle set, its minhashes and its sketch."""
     seeds = _SEEDS[:hashes]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,12 +53,16 @@ def signatures(docs: DataFrame, shingle_words: int, hashes: int) -> DataFrame:
                 sizes = np.diff(at)
                 full = np.flatnonzero(sizes)
                 lows = np.zeros((len(sizes), hashes), np.int32)
+                sketch = np.zeros((len(sizes), SKETCH), np.uint8)
                 sums = np.zeros((2, len(sizes)), np.uint64)
                 if len(full):
                     starts = at[:-1][full]
                     for i, seed in enumerate(seeds):
                         least = np.minimum.reduceat((h ^ seed) * (seed | np.uint64(1)), starts)
                         lows[full, i] = (mixed(least) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    owner, place = np.repeat(np.arange(len(sizes)), sizes), (h >> np.uint64(56)).astype(int)
+                    first = np.flatnonzero(np.append(True, np.diff(owner * SKETCH + place) > 0))
+                    sketch[owner[first], place[first]] = 1 + (h[first] >> np.uint64(40)) % np.uint64(255)
                     sums[0, full] = np.add.reduceat(h, starts)
                     sums[1, full] = np.add.reduceat(mixed(h ^ _SEEDS[-1]), starts)
                 yield pa.RecordBatch.from_arrays([
@@ -59,10 +70,11 @@ def signatures(docs: DataFrame, shingle_words: int, hashes: int) -> DataFrame:
                     pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                     pa.ListArray.from_arrays(
                         np.arange(0, lows.size + 1, hashes, dtype=np.int32), lows.ravel()),
-                ], ["id", "n_shingles", "set_a", "set_b", "signature"])
+                    pa.array([row.tobytes() for row in sketch], pa.binary()),
+                ], ["id", "n_shingles", "set_a", "set_b", "signature", "sketch"])
 
     return docs.mapInArrow(
-        sign, "id long, n_shingles long, set_a long, set_b long, signature array<int>")
+        sign, "id long, n_shingles long, set_a long, set_b long, signature array<int>, sketch binary")
 
 
 def table_keys(signed: DataFrame, halves: int, half_hashes: int) -> DataFrame:
@@ -88,15 +100,61 @@ def table_keys(signed: DataFrame, halves: int, half_hashes: int) -> DataFrame:
     return signed.select("id", "signature").mapInArrow(keys, "key long, id long")
 
 
-def _promising(pairs: DataFrame, signed: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Pairs ``a``, ``b`` whose set sizes and signatures allow the similarity."""
+def _least(places: np.ndarray | int, similarity: tuple[int, int]) -> np.ndarray:
+    """The fewest equal places that documents of the similarity can be expected to have."""
+    share = similarity[0] / similarity[1]
+    return places * share - DEVIATIONS * np.sqrt(places * share * (1 - share))
+
+
+def _like_sketches(a: np.ndarray, b: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
+    """Which rows of two tables of sketches may belong to documents of the similarity."""
+    like = np.zeros(len(a), bool)
+    for i in range(0, len(a), 100_000):
+        x, y = a[i:i + 100_000], b[i:i + 100_000]
+        equal = ((x == y) & (x > 0)).sum(axis=1)
+        like[i:i + 100_000] = equal >= _least(((x > 0) | (y > 0)).sum(axis=1), similarity)
+    return like
+
+
+def _sketches(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH)
+
+
+def _promising(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs ``a``, ``b`` whose set sizes and sketches allow the similarity."""
     num, den = similarity
-    side = lambda x: signed.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                                   F.col("signature").alias(f"s_{x}"))
-    agree = F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x == y), lambda same: same))
+    side = lambda x: sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
+                                 F.col("sketch").alias(f"s_{x}"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            like = _like_sketches(*(_sketches(batch.column(c)) for c in ("s_a", "s_b")), similarity)
+            yield batch.select(["a", "b"]).filter(pa.array(like))
+
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(F.least("n_a", "n_b") * den >= F.greatest("n_a", "n_b") * num)
-            .where(agree >= F.size("s_a") * F.lit(LEAST_AGREEMENT)).select("a", "b"))
+            .select("a", "b", "s_a", "s_b").mapInArrow(choose, "a long, b long"))
+
+
+def _alike(similarity: tuple[int, int]) -> Callable[[pa.Table, pa.Table], np.ndarray]:
+    """Equal minhashes of two blocks of documents; 0 within a component and for pairs that are not
+    promising."""
+    num, den = similarity
+
+    def alike(one: pa.Table, other: pa.Table) -> np.ndarray:
+        (c, n, s), (d, m, t) = (
+            (x.column("component").to_numpy()[:, None], x.column("n_shingles").to_numpy()[:, None],
+             x.column("signature").combine_chunks().flatten().to_numpy().reshape(x.num_rows, -1)) for x in (one, other))
+        agree = np.zeros((len(s), len(t)), np.int16)
+        for k in range(s.shape[1]):
+            agree += s[:, k, None] == t[None, :, k]
+        agree *= ((c != d.T) & (np.minimum(n, m.T) * den >= np.maximum(n, m.T) * num)
+                  & (agree >= _least(s.shape[1], similarity)))
+        i, j = np.nonzero(agree)
+        agree[i, j] *= _like_sketches(_sketches(one.column("sketch"))[i], _sketches(other.column("sketch"))[j], similarity)
+        return agree
+
+    return alike
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int,
@@ -124,6 +182,23 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int,
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
+def _apart(members: DataFrame, group: DataFrame, sets: DataFrame, similarity: tuple[int, int],
+           best_only: bool) -> DataFrame:
+    """Pairs of members of one table bucket that links do not join yet."""
+    label = (members.join(group, "id", "left")
+             .select("key", "id", F.coalesce("component", "id").alias("component")))
+    parts = written(label.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")), "parts")
+    split = written(parts.groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("members"))
+                    .where("parts > 1").select("key", "members"), "split")
+    few = written(label.join(split.where(F.col("members") <= SMALL_BUCKET), "key"), "few")
+    other = few.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
+    pairs = (few.withColumnRenamed("id", "a").join(other, "key")
+             .where("a < b and component <> component_b").select("a", "b"))
+    many = (label.join(split.where(F.col("members") > SMALL_BUCKET), "key")
+            .join(sets.select("id", "n_shingles", "signature", "sketch"), "id").withColumnRenamed("key", "bucket"))
+    return pairs.union(pairs_in_buckets(many, _alike(similarity), best_only)).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS, similarity: tuple[int, int] = SIMILARITY,
                     halves: int = HALVES, half_hashes: int = HALF_HASHES) -> DataFrame:
@@ -139,8 +214,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     features = written(signatures(docs, shingle_words, 2 * halves * half_hashes), "signatures")
     sets = written(
         features.where("id is not null and n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-        .agg(F.min(F.struct("id", "signature")).alias("m"), F.count(F.lit(1)).alias("rows"))
-        .select("set_a", "set_b", "n_shingles", "m.id", "m.signature", "rows"), "sets")
+        .agg(F.min(F.struct("id", "signature", "sketch")).alias("m"), F.count(F.lit(1)).alias("rows"))
+        .select("set_a", "set_b", "n_shingles", "m.id", "m.signature", "m.sketch", "rows"), "sets")
     copies = (features.select("id", "set_a", "set_b", "n_shingles")
               .join(sets.where("rows > 1").select("set_a", "set_b", "n_shingles",
                                                   F.col("id").alias("first")),
@@ -155,22 +230,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     tried = written(_promising(stars.distinct(), sets, similarity), "pairs")
     links = written(confirmed(tried, docs, shingle_words, similarity), "near")
 
-    group = components(links)
-    label = lambda df: (df.join(group, "id", "left")
-                        .select("key", "id", F.coalesce("component", "id").alias("component")))
-    split = written(
-        label(members).groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")), "split")
-    mixed_keys = (split.groupBy("key").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1")
-                  .select("key"))
-    apart = written(label(members.join(mixed_keys, "key", "left_semi")), "apart")
-    other = apart.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    rest = (apart.withColumnRenamed("id", "a").join(other, "key")
-            .where("component < component_b").select(F.least("a", "b").alias("a"),
-                                                     F.greatest("a", "b").alias("b"))
-            .distinct().join(tried, ["a", "b"], "left_anti"))
-    more = written(_promising(rest, sets, similarity), "pairs")
-    if not more.isEmpty():
-        links = links.union(confirmed(more, docs, shingle_words, similarity))
+    # first the best partner of each member, which joins most of a crowd, then whatever is still apart
+    for best_only in (True, False):
+        more = written(_promising(_apart(members, components(links), sets, similarity, best_only)
+                                  .join(tried, ["a", "b"], "left_anti"), sets, similarity), "pairs")
+        links = written(links.union(confirmed(more, docs, shingle_words, similarity)), "near")
+        tried = tried.union(more)
 
     component = components(links.union(copies)).withColumnRenamed("component", "component_id")
     return (features.select("id", "n_shingles").join(component, "id", "left")
