@@ -100,19 +100,19 @@ def table_keys(signed: DataFrame, halves: int, half_hashes: int) -> DataFrame:
     return signed.select("id", "signature").mapInArrow(keys, "key long, id long")
 
 
-def _least(places: np.ndarray | int, similarity: tuple[int, int]) -> np.ndarray:
-    """The fewest equal places that documents of the similarity can be expected to have."""
-    share = similarity[0] / similarity[1]
-    return places * share - DEVIATIONS * np.sqrt(places * share * (1 - share))
-
+def _like_sketches(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
+    """Which rows of two tables of sketches may belong to documents of the similarity.
 
-def _like_sketches(a: np.ndarray, b: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
-    """Which rows of two tables of sketches may belong to documents of the similarity."""
+    ``sizes`` are the sums of both set sizes. A sketch is a sample of the union drawn without
+    replacement, so for small sets it leaves little doubt.
+    """
+    share = similarity[0] / similarity[1]
     like = np.zeros(len(a), bool)
     for i in range(0, len(a), 100_000):
         x, y = a[i:i + 100_000], b[i:i + 100_000]
-        equal = ((x == y) & (x > 0)).sum(axis=1)
-        like[i:i + 100_000] = equal >= _least(((x > 0) | (y > 0)).sum(axis=1), similarity)
+        equal, places = ((x == y) & (x > 0)).sum(axis=1), ((x > 0) | (y > 0)).sum(axis=1)
+        unseen = np.clip(1 - places * (1 + share) / sizes[i:i + 100_000], 0, 1)
+        like[i:i + 100_000] = equal + 2 >= places * share - DEVIATIONS * np.sqrt(places * share * (1 - share) * unseen)
     return like
 
 
@@ -128,18 +128,20 @@ def _promising(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            like = _like_sketches(*(_sketches(batch.column(c)) for c in ("s_a", "s_b")), similarity)
+            like = _like_sketches(*(_sketches(batch.column(c)) for c in ("s_a", "s_b")),
+                                  batch.column("n").to_numpy(), similarity)
             yield batch.select(["a", "b"]).filter(pa.array(like))
 
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(F.least("n_a", "n_b") * den >= F.greatest("n_a", "n_b") * num)
-            .select("a", "b", "s_a", "s_b").mapInArrow(choose, "a long, b long"))
+            .select("a", "b", "s_a", "s_b", (F.col("n_a") + F.col("n_b")).alias("n")).mapInArrow(choose, "a long, b long"))
 
 
 def _alike(similarity: tuple[int, int]) -> Callable[[pa.Table, pa.Table], np.ndarray]:
     """Equal minhashes of two blocks of documents; 0 within a component and for pairs that are not
     promising."""
     num, den = similarity
+    share = num / den
 
     def alike(one: pa.Table, other: pa.Table) -> np.ndarray:
         (c, n, s), (d, m, t) = (
@@ -149,9 +151,10 @@ def _alike(similarity: tuple[int, int]) -> Callable[[pa.Table, pa.Table], np.nda
         for k in range(s.shape[1]):
             agree += s[:, k, None] == t[None, :, k]
         agree *= ((c != d.T) & (np.minimum(n, m.T) * den >= np.maximum(n, m.T) * num)
-                  & (agree >= _least(s.shape[1], similarity)))
+                  & (agree >= s.shape[1] * share - DEVIATIONS * np.sqrt(s.shape[1] * share * (1 - share))))
         i, j = np.nonzero(agree)
-        agree[i, j] *= _like_sketches(_sketches(one.column("sketch"))[i], _sketches(other.column("sketch"))[j], similarity)
+        agree[i, j] *= _like_sketches(_sketches(one.column("sketch"))[i], _sketches(other.column("sketch"))[j],
+                                       n[i, 0] + m[j, 0], similarity)
         return agree
 
     return alike
