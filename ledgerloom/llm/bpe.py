@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from ledgerloom.llm.words import slices
 
 #: Encoded chunks that a worker keeps, and the longest chunk worth keeping. They bound memory only.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 600_000
 KEPT_CHARS = 48
 
 
@@ -42,9 +43,9 @@ class ChunkEncoder(dict):
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.library = Tokenizer.from_str(definition)
-        self.joined = {token[i:i + 2] for name in vocabulary
+        self.joined = {pair for name in vocabulary
                        for token in [name.removesuffix(suffix) if suffix else name]
-                       for i in range(len(token) - 1)}
+                       for pair in zip(token, token[1:])}
         self.inner = models.BPE(vocab=vocabulary, merges=merges)
         self.last = (models.BPE(vocab=vocabulary, merges=merges, end_of_word_suffix=suffix)
                      if suffix else self.inner)
@@ -53,6 +54,8 @@ class ChunkEncoder(dict):
         self.plain_decoder = spec.get("decoder") is None
         self.find_special = re.compile("|".join(
             f"({re.escape(s)})" for s in sorted(self.special, key=len, reverse=True)) or r"(?!)")
+        letters = "".join(map(chr, range(128))).translate({i: None for i in range(128) if not chr(i).isalpha()})
+        self.lower_letters = self._words(letters) == [letters.lower()]
         for probe in ("a b", "a\nb"):
             ids = self.library.encode(probe, add_special_tokens=False).ids
             if ids != self.ids(probe).tolist():
@@ -60,24 +63,31 @@ class ChunkEncoder(dict):
 
     def fragments(self, word: str) -> list[str]:
         """The parts of a word between forced boundaries."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
+        cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
+        if not cuts:
+            return [word]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
     def _word(self, word: str) -> list[int]:
         *inner, last = self.fragments(word)
+        if not inner:
+            return [t.id for t in self.last.tokenize(last)]
         return [t.id for f in inner for t in self.inner.tokenize(f)] + [
             t.id for t in self.last.tokenize(last)]
 
+    def _words(self, text: str) -> list[str]:
+        normal = self.library.normalizer.normalize_str(text) if self.library.normalizer else text
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+
     def __missing__(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for part in filter(None, self.find_special.split(chunk)):
-            if part in self.special:
-                ids.append(self.special[part])
-                continue
-            normal = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
-            for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal):
-                ids += self._word(word)
-        packed = np.array(ids, np.int32).tobytes()
+        if self.lower_letters and chunk.isascii() and chunk.isalpha():
+            ids = self._word(chunk.lower())  # most chunks; the tokenizer's own rules say the same
+        else:
+            ids = []
+            for part in filter(None, self.find_special.split(chunk)):
+                ids += [self.special[part]] if part in self.special else [
+                    i for word in self._words(part) for i in self._word(word)]
+        packed = array("i", ids).tobytes()
         if len(chunk) <= KEPT_CHARS:
             if len(self) >= KEPT_CHUNKS:
                 self.clear()
