@@ -44,7 +44,8 @@ def as_day(d: str | dt.date) -> dt.date:
 
 def midnight(d: str | dt.date) -> Column:
     """Midnight at the start of day ``d`` as a zone-less timestamp literal."""
-    return F.lit(dt.datetime.combine(as_day(d), dt.time())).cast("timestamp_ntz")
+    # As text: a Python datetime would be shifted from the client's time zone to the session's.
+    return F.lit(f"{as_day(d):%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
 
 
 def day_of(ts: Column) -> Column:

@@ -32,26 +32,20 @@ def parse_member_id(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_TEXT), number_text_to_id(t))
 
 
-# A whole member list: comma-separated items, each blank, ``nan`` or a finite number, with white
-# space around items allowed.
-_SPACE = r"[ \t\n\x0B\f\r]*"
-_ITEM = _SPACE + r"(nan|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)?" + _SPACE
-LIST_TEXT = rf"^{_ITEM}(,{_ITEM})*$"
-
-
 def parse_member_list(c: Column | str) -> Column:
     """A stored comma-joined member list to ``array<bigint>``.
 
     Items are trimmed; blank and ``nan`` items are skipped; order and repeats are kept. One item
     that is not a finite number empties the whole list. Null, blank or ``nan`` text gives an empty
-    list. The whole text is validated by one regular expression, so each item needs only casts.
+    list. Items are checked one by one, so a list may have any length.
     """
     s = col_of(c).cast("string")
     items = F.filter(F.transform(F.split(s, ","), lambda x: trim_ws(x)),
                      lambda x: ~x.isin(*SKIPPED_LIST_ITEMS))
-    ids = F.transform(items, number_text_to_id)
+    ids = F.transform(items, lambda x: F.when(x.rlike(NUMBER_TEXT), number_text_to_id(x)))
+    readable = F.filter(ids, lambda x: x.isNotNull())
     empty = F.array().cast("array<bigint>")
-    return F.when(F.coalesce(s.rlike(LIST_TEXT), F.lit(False)), ids).otherwise(empty)
+    return F.when(F.size(readable) == F.size(items), readable).otherwise(empty)
 
 
 def list_member_id(c: Column | str) -> Column:

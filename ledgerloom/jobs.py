@@ -25,7 +25,16 @@ from ledgerloom.operators import (
     timeline,
     views,
 )
-from ledgerloom.sources import read_table, scan_ledger, scan_roster
+from pyspark.sql import functions as F
+
+from ledgerloom.sources import (
+    empty_ledger,
+    empty_roster,
+    read_books_table,
+    read_table,
+    scan_ledger,
+    scan_roster,
+)
 from ledgerloom.sources.roster import backfill_roster as _backfill_roster
 
 from ledgerloom.defaults import (
@@ -47,8 +56,22 @@ from ledgerloom.defaults import (
 
 
 def ledger(spark: SparkSession, base: str) -> DataFrame:
-    """The stored ledger under ``base``, typed once (dates, money, types, member ids)."""
-    return scan_ledger(read_table(spark, base, "ledger"))
+    """The stored ledger under ``base``, typed once (dates, money, types, member ids).
+
+    A ledger that lacks columns of the current layout is migrated first; an absent one is empty.
+    """
+    stored = read_books_table(spark, base, "ledger")
+    return empty_ledger(spark) if stored is None else current_ledger(stored)
+
+
+def current_ledger(stored: DataFrame) -> DataFrame:
+    """A stored ledger of either layout, typed."""
+    if {"transaction_id", "transaction_type", "bank_delta", "scout_delta", "scout_ids"} <= set(stored.columns):
+        return scan_ledger(stored)
+    if "seq" not in stored.columns:
+        line = F.col("line_no") if "line_no" in stored.columns else F.monotonically_increasing_id() + 1
+        stored = stored.withColumn("seq", line)
+    return scan_ledger(migration.migrate_ledger(stored, "seq", keep=("seq",)))
 
 
 def raw_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -57,8 +80,10 @@ def raw_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 
 def roster(spark: SparkSession, base: str) -> DataFrame:
-    """The stored member file bound by column name into the canonical member columns."""
-    return scan_roster(read_table(spark, base, "roster"))
+    """The stored member file bound by column name into the canonical member columns; columns that
+    an older file lacks get their defaults, and an absent file is empty."""
+    stored = read_books_table(spark, base, "roster")
+    return empty_roster(spark) if stored is None else scan_roster(_backfill_roster(stored))
 
 
 def rules(spark: SparkSession, base: str) -> DataFrame:
@@ -253,7 +278,8 @@ def report_summary(spark, base, start=REPORT_START, end=REPORT_END,
 
 def sort_ledger(spark, base, by: str = "date", descending: bool = True):
     """The ledger numbered in the chosen order, ties by ``seq``."""
-    return reports.sort_ledger(ledger(spark, base), by, descending).select("seq", "position")
+    keys = ledger(spark, base).select(*dict.fromkeys(("seq", by)))
+    return reports.sort_ledger(keys, by, descending).select("seq", "position")
 
 
 def transaction_report(spark, base, start=REPORT_START, end=REPORT_END,
@@ -374,7 +400,7 @@ def append_transactions(spark, base):
     """Every submission row numbered after the ledger, without validation."""
     prepared = intake.apply_posting_rules(intake.prepared_fields(txn_requests(spark, base)),
                                           rules(spark, base))
-    return intake.append_transactions(ledger(spark, base), prepared)
+    return intake.append_transactions(ledger(spark, base), prepared).drop("description")
 
 
 def request_reject_summary(spark, base):

@@ -16,7 +16,7 @@ from ledgerloom import sql_spec as spec
 from ledgerloom.functions import parse_ledger_date, parse_member_list, transaction_number, trim_ws
 from ledgerloom.functions.money import MONEY
 from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.balances import member_ids, stale_stored_balances
+from ledgerloom.operators.balances import stale_stored_balances
 from ledgerloom.operators.postings import expand_postings
 from ledgerloom.operators.rules import with_rules
 from ledgerloom.schema import MAX_AGE, MIN_AGE, PATROLS, TRANSACTION_TYPES
@@ -65,7 +65,7 @@ def dropped_postings(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     """Postings to ids that are not on the roster: they vanish from member balances while the
     row's bank effect still counts. A repeated unknown id gives two equal rows."""
     p = expand_postings(ledger, keep=("seq", "transaction_id"))
-    return (p.join(member_ids(roster), "scout_id", "left_anti")
+    return (p.join(roster.select("scout_id"), "scout_id", "left_anti")
             .select("seq", "transaction_id", "scout_id", "delta"))
 
 
@@ -115,7 +115,7 @@ def ledger_quality_report(raw: DataFrame, ledger: DataFrame, roster: DataFrame)
                    F.filter(F.array(F.col("from_scout_id"), F.col("to_scout_id")),
                             lambda x: x.isNotNull()))
     unknown_rows = (ledger.select("seq", F.explode(ids).alias("scout_id"))
-                    .join(member_ids(roster), "scout_id", "left_anti")
+                    .join(roster.select("scout_id"), "scout_id", "left_anti")
                     .select("seq").distinct())
     unknown = unknown_rows.select(
         F.lit(0).alias("row"), F.lit(0).alias("null_date"), F.lit(0).alias("bad_date"),

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import TOTAL
-from ledgerloom.operators.balances import member_ids
 from ledgerloom.operators.postings import is_transfer
 from ledgerloom.operators.timeline import daily_bank_balance
 from ledgerloom.schema import TRANSACTION_TYPES
@@ -117,7 +116,7 @@ def flag_unusual_transactions(ledger: DataFrame, roster: DataFrame) -> DataFrame
                    F.filter(F.array(F.col("from_scout_id"), F.col("to_scout_id")),
                             lambda x: x.isNotNull()))
     unknown_member_rows = (ledger.select("seq", F.explode(ids).alias("scout_id"))
-                           .join(member_ids(roster), "scout_id", "left_anti")
+                           .join(roster.select("scout_id"), "scout_id", "left_anti")
                            .select("seq").distinct().withColumn("_unknown_member", F.lit(True)))
     j = (deviations.join(spread, "transaction_type", "left")
          .withColumn("_block", block)

@@ -95,11 +95,11 @@ MIGRATED_COLUMNS = (
 )
 
 
-def migrate_ledger(legacy: DataFrame, order_col: str = "line_no") -> DataFrame:
+def migrate_ledger(legacy: DataFrame, order_col: str = "line_no", keep: tuple[str, ...] = ()) -> DataFrame:
     """Fill every current ledger column a file lacks, keeping the legacy columns.
 
     Present columns are kept as they are, so a second migration is a no-op. Dates are parsed and
-    amounts rounded half-up to cents with their sign.
+    amounts rounded half-up to cents with their sign. ``keep`` names further columns to return.
     """
     df = legacy
     have = set(df.columns)
@@ -128,7 +128,7 @@ def migrate_ledger(legacy: DataFrame, order_col: str = "line_no") -> DataFrame:
     df = df.withColumns({k: v for k, v in typed.items() if k in df.columns})
     missing = {c: F.lit(None).cast("string") for c in MIGRATED_COLUMNS if c not in df.columns}
     df = df.withColumns(missing) if missing else df
-    return df.select(*MIGRATED_COLUMNS)
+    return df.select(*keep, *MIGRATED_COLUMNS)
 
 
 # What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as

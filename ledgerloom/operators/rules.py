@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.schema import DEFAULT_POSTING_RULES
 
-# Largest rules table that is broadcast to every task. A rules table has one row per transaction
-# type; anything larger is joined by shuffle instead.
-MAX_BROADCAST_RULES = 10_000
-
 RULES_DDL = ("transaction_type string, label string, bank_multiplier int, member_multiplier int, "
              "needs_members boolean")
 
@@ -20,10 +15,8 @@ def default_rules(spark: SparkSession) -> DataFrame:
 
 
 def small_rules(rules: DataFrame) -> DataFrame:
-    """The rules table, marked for broadcast once its size is checked."""
-    r = rules.select("transaction_type", "label", "bank_multiplier", "member_multiplier",
-                     "needs_members")
-    return F.broadcast(r) if r.count() <= MAX_BROADCAST_RULES else r
+    """The columns of the rules table; Spark broadcasts it by its own check of its size."""
+    return rules.select("transaction_type", "label", "bank_multiplier", "member_multiplier", "needs_members")
 
 
 def with_rules(df: DataFrame, rules: DataFrame, how: str = "left") -> DataFrame:

@@ -43,7 +43,7 @@ def statement_rows(ledger: DataFrame, roster: DataFrame, cols: tuple[str, ...] =
     """One row per roster member and ledger row on that member's statement."""
     keep = ["seq", "date", *[c for c in cols if c not in ("seq", "date")]]
     pairs = ledger.select(*keep, F.explode(statement_members()).alias("scout_id"))
-    return pairs.join(member_ids(roster), "scout_id", "left_semi")
+    return pairs.join(roster.select("scout_id"), "scout_id", "left_semi")
 
 
 def member_statements(ledger: DataFrame, roster: DataFrame,
@@ -56,7 +56,7 @@ def member_statements(ledger: DataFrame, roster: DataFrame,
 def roster_postings(ledger: DataFrame, roster: DataFrame,
                     keep: tuple[str, ...] = ("seq", "date")) -> DataFrame:
     """Postings that reach a roster member."""
-    return expand_postings(ledger, keep).join(member_ids(roster), "scout_id", "left_semi")
+    return expand_postings(ledger, keep).join(roster.select("scout_id"), "scout_id", "left_semi")
 
 
 def member_running_balances(ledger: DataFrame, roster: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerloom.sources.roster import distinct_members
 
 def running_bank_balance(ledger: DataFrame) -> DataFrame:
     """The bank balance after every row in date order (null dates last, ties by seq)."""
-    ranked = sequence(ledger, oldest_first(),
+    ranked = sequence(ledger.select("seq", "date", "bank_delta"), oldest_first(),
                       running={"running": F.coalesce(F.col("bank_delta"), F.lit(0))})
     return ranked.select("seq", "position", "date", "running")
 

@@ -22,6 +22,7 @@ from ledgerloom.operators import balances, intake, migration, reports, statement
 from ledgerloom.operators.ordering import asc, sequence, sort_columns
 from ledgerloom.schema import LEDGER_SCHEMA, ROSTER_COLUMNS
 from ledgerloom.session import run_dir
+from ledgerloom.sources.csv_io import CSV_WRITE_OPTIONS
 from ledgerloom.sources import (
     ledger_as_text,
     path_exists,
@@ -54,7 +55,12 @@ def _append(df: DataFrame, path: str) -> DataFrame:
     if path_exists(spark, path):
         target = spark.read.parquet(path).schema
         have = set(df.columns)
-        df = df.select(*[F.col(f.name).cast(f.dataType) if f.name in have
+        lists = {c for c, kind in df.dtypes if kind.startswith("array")}
+        # a ledger stored as text keeps its member lists comma-joined
+        value = lambda f: (F.array_join(F.col(f.name).cast("array<string>"), ",")
+                           if f.name in lists and f.dataType.typeName() == "string"
+                           else F.col(f.name).cast(f.dataType).alias(f.name))
+        df = df.select(*[value(f).alias(f.name) if f.name in have
                          else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields])
     df.write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -98,26 +104,39 @@ def migrate_legacy_ledger(spark: SparkSession, base: str, out: str | None = None
 # Balances kept up to date -----------------------------------------------------------------------
 
 def update_balances(spark: SparkSession, base: str, cutoff: int | None = None,
-                    out: str | None = None) -> DataFrame:
+                    out: str | None = None, snapshot_dir: str | None = None) -> DataFrame:
     """Store a balance snapshot over rows with ``seq <= cutoff``, then bring it up to date by
     reading that snapshot and applying only the rows after it. Returns the new snapshot.
 
-    Without a cutoff, three quarters of the highest ``seq`` is used.
+    Without a cutoff, three quarters of the highest ``seq`` is used. ``snapshot_dir`` names a snapshot
+    stored earlier over the rows up to ``cutoff``; only the rows after it are then read.
     """
     out = _out(spark, out, "balances")
     led = jobs.ledger(spark, base)
     ros = jobs.roster(spark, base)
+    if snapshot_dir and cutoff is None:
+        raise ValueError("a stored snapshot needs the cutoff that it was made with")
     if cutoff is None:
         top = led.agg(F.max("seq")).first()[0] or 0
         cutoff = (3 * top) // 4
-    old = balances.balances_with_bank(led.where(F.col("seq") <= cutoff), ros)
-    snapshot = _store(old, f"{out}/snapshot-{cutoff}")
+    if snapshot_dir:
+        snapshot = spark.read.parquet(snapshot_dir)
+    else:
+        old = balances.balances_with_bank(led.where(F.col("seq") <= cutoff), ros)
+        snapshot = _store(old, f"{out}/snapshot-{cutoff}")
     new_rows = led.where(F.col("seq") > cutoff)
     return _store(balances.apply_new_rows(snapshot, new_rows, ros), f"{out}/snapshot-latest")
 
 
 # Submissions ------------------------------------------------------------------------------------
 
+def _live_ledger(spark: SparkSession, base: str, ledger_dir: str | None) -> DataFrame:
+    """The ledger that rows are added to: the one at ``ledger_dir`` if it exists, else the base's."""
+    if ledger_dir and path_exists(spark, ledger_dir):
+        return jobs.current_ledger(spark.read.parquet(ledger_dir))
+    return jobs.ledger(spark, base)
+
+
 def append_transactions(spark: SparkSession, base: str, out: str | None = None,
                         ledger_dir: str | None = None) -> DataFrame:
     """Append every submission row (copies included), prepared by the posting rules, to the
@@ -130,33 +149,36 @@ def append_transactions(spark: SparkSession, base: str, out: str | None = None,
     ledger_dir = ledger_dir or f"{out}/ledger"
     prepared = intake.apply_posting_rules(
         intake.prepared_fields(jobs.txn_requests(spark, base)), jobs.rules(spark, base))
-    rows = intake.append_transactions(jobs.ledger(spark, base), prepared)
+    rows = intake.append_transactions(_live_ledger(spark, base, ledger_dir), prepared)
     appended = _store(rows, run_dir(spark, "appended"))
     _append(appended, ledger_dir)
-    return appended
+    return appended.drop("description")
 
 
 def register_transactions(spark: SparkSession, base: str, out: str | None = None,
-                          ledger_dir: str | None = None) -> DataFrame:
+                          ledger_dir: str | None = None,
+                          balances_dir: str | None = None) -> DataFrame:
     """Validate submissions, derive deltas, number accepted ones after the ledger, append them,
     quarantine the rest with their reason, and bring stored balances up to date.
 
     Returns one row per distinct request: ``request_seq, transaction_id, reject_reason,
     bank_delta, scout_delta``. Accepted rows are added to ``ledger_dir`` (the live ledger's
-    Parquet folder) when given, else to a new ``ledger`` folder under ``out``.
+    Parquet folder) when given, else to a new ``ledger`` folder under ``out``. ``balances_dir`` names
+    the stored balances to start from; without it they are replayed from the ledger.
     """
     out = _out(spark, out, "register")
-    led = jobs.ledger(spark, base)
+    led = _live_ledger(spark, base, ledger_dir)
     ros = jobs.roster(spark, base)
     outcome = _store(intake.register_transactions(jobs.txn_requests(spark, base), ros, led,
                                                   jobs.rules(spark, base)), f"{out}/outcome")
     accepted = outcome.where(F.col("reject_reason").isNull())
+    before = (spark.read.parquet(balances_dir) if balances_dir
+              else _store(balances.balances_with_bank(led, ros), f"{out}/balances-before"))
     _append(accepted.select("seq", "transaction_id", "request_seq", "date", "description",
                             "transaction_type", "amount", "bank_delta", "scout_delta",
                             "scout_ids", "from_scout_id", "to_scout_id"),
             ledger_dir or f"{out}/ledger")
     outcome.where(F.col("reject_reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    before = _store(balances.balances_with_bank(led, ros), f"{out}/balances-before")
     _store(balances.apply_new_rows(before, accepted, ros), f"{out}/balances")
     return outcome.select("request_seq", "transaction_id", "reject_reason", "bank_delta",
                           "scout_delta")
@@ -234,8 +256,8 @@ def transaction_report(spark: SparkSession, base: str, start=None, end=None,
     rows = reports.filter_report(led, start, end, as_of, types, ids)
     _store(reports.report_summary(rows), f"{out}/summary")
     numbered = _store(sequence(rows, reports.sort_order("date", True)), f"{out}/rows")
-    write_csv(ledger_as_text(numbered.orderBy("position").drop("position")), f"{out}/report.csv",
-              single_file=True)
+    # parts in order: a report may be too long for one task
+    write_csv(ledger_as_text(numbered.orderBy("position").drop("position")), f"{out}/report.csv")
     return numbered.select("position", "seq", "transaction_id", "date", "transaction_type",
                            "amount", "bank_delta", "scout_delta")
 
@@ -245,9 +267,12 @@ def _statement_file_name() -> F.Column:
                                                        " ", "_"), F.lit(".csv"))
 
 
-def _statement_lines(spark: SparkSession, base: str) -> DataFrame:
+def _statement_lines(spark: SparkSession, base: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """Statement lines of every member, or of those with the given ids."""
     led = jobs.ledger(spark, base)
     ros = jobs.roster(spark, base)
+    if ids is not None:
+        ros = ros.where(F.col("scout_id").isin(*ids))
     lines = statements.member_statements(
         led, ros, cols=("transaction_id", "description", "transaction_type", "amount",
                         "scout_delta"))
@@ -260,8 +285,8 @@ def _write_statements(lines: DataFrame, path: str) -> None:
     (lines.repartition("scout_id")
      .sortWithinPartitions("scout_id", "position")
      .select("scout_id", *STATEMENT_FILE_COLUMNS)
-     .withColumn("date", F.date_format("date", "yyyy-MM-dd HH:mm:ss"))
-     .write.partitionBy("scout_id").options(header="true", escape='"').csv(path))
+     .withColumn("date", F.substring(F.col("date").cast("string"), 1, 19))
+     .write.partitionBy("scout_id").options(**CSV_WRITE_OPTIONS).csv(path))
 
 
 def export_member_statements(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -280,7 +305,7 @@ def export_statements(spark: SparkSession, base: str, ids: Sequence[int] = defau
     name and the number of data lines read back from the written file."""
     out = _out(spark, out, "statements")
     chosen = sorted({int(i) for i in ids})
-    lines = _statement_lines(spark, base).where(F.col("scout_id").isin(*chosen))
+    lines = _statement_lines(spark, base, chosen)
     _write_statements(lines, f"{out}/files")
     written = read_text_csv(spark, f"{out}/files")
     counts = written.groupBy(F.col("scout_id").cast("bigint").alias("scout_id")).agg(

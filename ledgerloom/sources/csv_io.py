@@ -38,32 +38,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-# Stored size below which a table is read by one task as it is: spreading it would cost more
-# than it saves.
-SPREAD_MIN_BYTES = 2 << 20
-
-
-def _stored_bytes(df: DataFrame) -> int:
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores over all cores.
 
     A table stored as one file with one row group is read by a single task, and so would every
     step up to the first shuffle be. A round-robin repartition fixes that at the cost of one
-    shuffle; filters and column pruning still reach the scan through it. Large tables, read as
-    many splits, and tiny ones are returned unchanged.
+    shuffle; filters and column pruning still reach the scan through it. Tables read as more splits
+    are returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and _stored_bytes(df) >= SPREAD_MIN_BYTES:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
@@ -87,6 +71,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet"))
 
 
+def read_books_table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The member file or ledger as stored under ``base``, as Parquet or else as ``<name>.csv`` with a
+    header; None when neither is there."""
+    base = base.rstrip("/")
+    if path_exists(spark, f"{base}/{name}.parquet"):
+        return read_table(spark, base, name)
+    if path_exists(spark, f"{base}/{name}.csv"):
+        return read_text_csv(spark, f"{base}/{name}.csv")
+    return None
+
+
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV with a header, every column as text."""
     return spark.read.options(**CSV_READ_OPTIONS).csv(path)
@@ -101,7 +96,7 @@ def ledger_as_text(ledger: DataFrame) -> DataFrame:
         if name == "scout_ids":
             c = F.array_join(c.cast("array<string>"), ",")
         elif dtype == "timestamp_ntz":
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            c = F.substring(c.cast("string"), 1, 19)  # formatting would go through the session's zone
         else:
             c = c.cast("string")
         out.append(c.alias(name))
