@@ -69,7 +69,7 @@ def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
     size = F.octet_length(text)
     rows = docs.select("doc_id", F.crc32(text).alias("text_crc32"), size.alias("bytes"), F.length(text).alias("chars"),
                        F.xxhash64(text).alias("hash"))
-    shards = kd_shards(rows, {"length": F.log2(F.col("bytes") + 1.0), "density": F.col("bytes") / F.col("chars")},
+    shards = kd_shards(rows, {"length": F.log2(F.col("bytes") + 1.0), "density": F.try_divide("bytes", "chars")},
                        F.col("bytes") + 1, F.col("hash"), 3, ("doc_id", "text_crc32"))
     return sequence(shards, [asc("digest"), asc("text_crc32"), asc("doc_id")], ["shard"]).select(
         "doc_id", F.col("weight").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard",

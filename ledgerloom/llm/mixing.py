@@ -83,7 +83,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, shards: int = SHARDS, seed: i
     w = weights.select(F.col("source").alias("s"), "weight")
     sources = targets(written(totals.join(w, F.col("source").eqNullSafe(F.col("s"))).drop("s"), "sources"))
     sources = written(sources.withColumn("passes", F.coalesce(
-        F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("int")), "targets")
+        F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")), "targets")
     cuts = weighted_cuts(
         sizes.select(F.col("source").alias("group"), F.col("place").alias("key"), F.col("size").alias("weight")),
         sources.select(F.col("source").alias("group"),

@@ -65,6 +65,14 @@ def test_shards_hold_equal_bytes_and_keep_equal_texts_together(spark):
     assert kd_shards.levels_for(1000, 130) == 3
 
 
+def test_shards_and_mix_of_a_stored_table_with_empty_texts(spark, table, odd_rows, scratch):
+    table([*odd_rows, (30, "", None, "blank"), (31, None, None, "blank")]).write.parquet(f"{scratch}/documents.parquet")
+    shards = kd_shards.sharded_documents(spark, scratch).collect()
+    assert len(shards) == len(odd_rows) + 2 and all(r.size >= 1 for r in shards)
+    mix = {r.doc_id: r for r in mixing.mixed_documents(spark, scratch).collect()}
+    assert (mix[30].target, mix[30].taken) == (0, 0)
+
+
 def brute_groups(sets, similar):
     group = {i: i for i in sets}
     for _ in range(len(sets)):
