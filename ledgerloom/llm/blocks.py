@@ -41,29 +41,30 @@ def _dealt(homes: DataFrame, visits: DataFrame) -> DataFrame:
                           .withColumn("home", F.lit(False))))
 
 
-def pairs_in_buckets(members: DataFrame, likeness: Callable[[pa.Table, pa.Table], np.ndarray],
+def pairs_in_buckets(homes: DataFrame, visits: DataFrame, likeness: Callable[[pa.Table, pa.Table], np.ndarray],
                      best_only: bool = False) -> DataFrame:
-    """The pairs ``a`` < ``b`` of members of one bucket that are alike, for buckets of any size.
+    """The pairs ``a`` < ``b`` of a bucket's visitors and residents that are alike, for buckets of any size.
 
-    ``members`` has ``bucket``, ``id`` and whatever columns ``likeness`` reads from two blocks to
+    Both tables have ``bucket``, ``id`` and whatever columns ``likeness`` reads from two blocks to
     rate all their pairs; pairs rated 0 aren't alike. Only alike pairs leave the task, with
-    ``best_only`` just the best one of each member and block.
+    ``best_only`` just the best one of each visitor and block. A pair that meets twice comes twice.
     """
     def compare(group: pa.Table) -> pa.Table:
         home = group.column("home").to_numpy()
         one, other = (group.filter(pa.array(x)).combine_chunks() for x in (~home, home))
         a, b = one.column("id").to_numpy(), other.column("id").to_numpy()
-        i = j = np.empty(0, int)
+        i = j = np.empty(0, np.int64)
         if len(a) and len(b):
-            rate = likeness(one, other) * (a[:, None] < b[None, :])
+            rate = likeness(one, other)
             if best_only:
-                best = np.zeros(rate.shape, bool)
-                best[np.arange(len(a)), rate.argmax(axis=1)] = best[rate.argmax(axis=0), np.arange(len(b))] = True
-                rate *= best
-            i, j = np.nonzero(rate)
-        return pa.table({"a": a[i], "b": b[j]} if len(i) else {c: pa.array([], pa.int64()) for c in "ab"})
-
-    return _dealt(members, members).groupBy("bucket", "h", "v").applyInArrow(compare, "a long, b long")
+                best = rate.argmax(axis=1)
+                i = np.flatnonzero(rate[np.arange(len(a)), best])
+                j = best[i]
+            else:
+                i, j = np.nonzero(rate)
+        return pa.table({"a": pa.array(np.minimum(a[i], b[j]), pa.int64()), "b": pa.array(np.maximum(a[i], b[j]), pa.int64())})
+
+    return _dealt(homes, visits).groupBy("bucket", "h", "v").applyInArrow(compare, "a long, b long")
 
 
 def links_in_buckets(homes: DataFrame, visits: DataFrame,

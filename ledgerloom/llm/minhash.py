@@ -6,9 +6,9 @@ only twice ``halves`` half keys. Documents sharing a table key are candidates; a
 counts only if the shingle sets of both whole texts reach the similarity.
 
 No group is ever expanded into all its pairs: equal sets stand behind one document, each table
-bucket first links its members to its smallest id, and only members that are still in different
-components after that are compared with each other. Large buckets do so block by block, where only
-pairs with like signatures leave the task.
+bucket first links its members to its smallest id and to a few others, and only members that are
+still in different components after that are compared with each other. Large buckets do so block by
+block, where only pairs with like signatures leave the task.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ SKETCH = 256
 #: Buckets up to this size are joined with themselves, which makes at most so many pairs a member;
 #: larger ones are compared in blocks. Both find the same pairs.
 SMALL_BUCKET = 16
+#: Members of a large bucket with which all others are compared first.
+HUBS = 4
 
 _RNG = np.random.Generator(np.random.PCG64(7))
 _SEEDS = _RNG.integers(1, 2**63, 1024, dtype=np.uint64)
@@ -185,21 +187,44 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int,
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
-def _apart(members: DataFrame, group: DataFrame, sets: DataFrame, similarity: tuple[int, int],
-           best_only: bool) -> DataFrame:
-    """Pairs of members of one table bucket that links do not join yet."""
+def _apart(members: DataFrame, group: DataFrame) -> DataFrame:
+    """Members of the table buckets that links do not join yet: ``key``, ``id``, ``component``, the
+    number of ``members`` of the bucket and ``main``, its largest component."""
     label = (members.join(group, "id", "left")
              .select("key", "id", F.coalesce("component", "id").alias("component")))
-    parts = written(label.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")), "parts")
-    split = written(parts.groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("members"))
-                    .where("parts > 1").select("key", "members"), "split")
-    few = written(label.join(split.where(F.col("members") <= SMALL_BUCKET), "key"), "few")
-    other = few.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    pairs = (few.withColumnRenamed("id", "a").join(other, "key")
-             .where("a < b and component <> component_b").select("a", "b"))
-    many = (label.join(split.where(F.col("members") > SMALL_BUCKET), "key")
+    parts = label.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    split = written(parts.groupBy("key").agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("n").alias("members"),
+        F.max(F.struct("n", "component"))["component"].alias("main"))
+        .where("parts > 1").select("key", "members", "main"), "split")
+    return written(label.join(split, "key"), "apart")
+
+
+def _first_pairs(apart: DataFrame) -> DataFrame:
+    """All pairs of small buckets; in large ones, each member and the hubs of its bucket.
+
+    Hubs are drawn at random, but alike in all tables, so a crowd has few different ones.
+    """
+    few = apart.where(F.col("members") <= SMALL_BUCKET).select("key", "id", "component")
+    other = few.select("key", F.col("id").alias("b"), F.col("component").alias("c"))
+    many = apart.where(F.col("members") > SMALL_BUCKET)
+    hubs = (many.groupBy("key").agg(F.array(*(
+        F.min(F.struct(F.xxhash64(F.lit(i), "id").alias("rank"), F.col("id").alias("b"), F.col("component").alias("c")))
+        for i in range(HUBS))).alias("hubs")).select("key", F.explode("hubs").alias("hub")).select("key", "hub.b", "hub.c"))
+    return (few.join(other, "key").where("id < b and component <> c").select(F.col("id").alias("a"), "b")
+            .union(many.join(hubs, "key").where("component <> c").select(F.least("id", "b"), F.greatest("id", "b")))
+            .distinct())
+
+
+def _crowd_pairs(apart: DataFrame, sets: DataFrame, similarity: tuple[int, int], best_only: bool) -> DataFrame:
+    """Promising pairs of different components in large buckets.
+
+    One side of each such pair lies outside the bucket's largest component, so only those members
+    are compared with all.
+    """
+    many = (apart.where(F.col("members") > SMALL_BUCKET)
             .join(sets.select("id", "n_shingles", "signature", "sketch"), "id").withColumnRenamed("key", "bucket"))
-    return pairs.union(pairs_in_buckets(many, _alike(similarity), best_only)).distinct()
+    return pairs_in_buckets(many, many.where("component <> main"), _alike(similarity), best_only).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -233,10 +258,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     tried = written(_promising(stars.distinct(), sets, similarity), "pairs")
     links = written(confirmed(tried, docs, shingle_words, similarity), "near")
 
-    # first the best partner of each member, which joins most of a crowd, then whatever is still apart
-    for best_only in (True, False):
-        more = written(_promising(_apart(members, components(links), sets, similarity, best_only)
-                                  .join(tried, ["a", "b"], "left_anti"), sets, similarity), "pairs")
+    # hubs join most of a crowd, the best partner of each member most of the rest; then all that is still apart
+    for search in (_first_pairs, lambda apart: _crowd_pairs(apart, sets, similarity, True),
+                   lambda apart: _crowd_pairs(apart, sets, similarity, False)):
+        found = search(_apart(members, components(links))).join(tried, ["a", "b"], "left_anti")
+        more = written(_promising(found, sets, similarity), "pairs")
         links = written(links.union(confirmed(more, docs, shingle_words, similarity)), "near")
         tried = tried.union(more)
 

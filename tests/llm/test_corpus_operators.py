@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerloom.llm import kd_shards, minhash, mixing, passages, vectors
+from ledgerloom.llm import blocks, kd_shards, minhash, mixing, passages, vectors
 from ledgerloom.llm.links import components
 
 
@@ -105,6 +105,22 @@ def test_near_duplicates_equal_brute_force(table, odd_rows):
     assert minhash.near_duplicates(table([])).count() == 0
 
 
+def test_crowds_of_near_copies_lose_no_link(table, monkeypatch):
+    """Two hundred edits of two texts, many of them just above or below the wanted similarity."""
+    monkeypatch.setattr(blocks, "BLOCK", 64)
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(200):
+        text = words(90, i % 2)
+        for place in rng.choice(90, rng.integers(0, 5), replace=False):
+            text[place] = f"edit{i}x{place}"
+        rows.append((i, " ".join(text), None, None))
+    sets = {i: {tuple(t.split()[j:j + 5]) for j in range(86)} for i, t, *_ in rows}
+    group = brute_groups(sets, lambda a, b: 5 * len(a & b) >= 4 * len(a | b))
+    assert 2 < len(set(group.values())) < 150
+    assert {r.id: r.component_id for r in minhash.near_duplicates(table(rows)).collect()} == group
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90)], "a long, b long")
     got = {r.id: r.component for r in components(links).collect()}
