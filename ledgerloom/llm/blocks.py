@@ -1,7 +1,7 @@
 """Comparing the members of large buckets block by block.
 
 A bucket of any size is dealt into blocks of bounded size, and every pair of blocks is one small
-group of work. What comes back is one row for each member with a link, never one for each link.
+group of work. What comes back is at most one row for each member of a block, never one for each link.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK = 1024
+BLOCK_WEIGHT = 1_000_000
 
 
-def _least_reachable(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def least_reachable(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row and column of a table of links, the smallest id that links lead to."""
     most = np.iinfo(np.int64).max
     while True:
@@ -29,8 +30,16 @@ def _least_reachable(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[
 
 
 def _dealt(homes: DataFrame, visits: DataFrame) -> DataFrame:
-    """Residents and visitors of each bucket, once for every pair of blocks ``h``, ``v`` they are in."""
-    blocks = lambda side: side.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n"))
+    """Residents and visitors of each bucket, once for every pair of blocks ``h``, ``v`` they are in.
+
+    Where members have a ``weight``, it is bounded for each block as well.
+    """
+    def blocks(side: DataFrame) -> DataFrame:
+        n = F.ceil(F.count(F.lit(1)) / BLOCK)
+        if "weight" in side.columns:
+            n = F.greatest(n, F.ceil(F.sum("weight") / BLOCK_WEIGHT))
+        return side.groupBy("bucket").agg(n.cast("int").alias("n"))
+
     sizes = (blocks(homes).withColumnRenamed("n", "n_home")
              .join(blocks(visits).withColumnRenamed("n", "n_visit"), "bucket"))
     own = lambda n: F.pmod(F.hash("id"), F.col(n))
@@ -41,30 +50,24 @@ def _dealt(homes: DataFrame, visits: DataFrame) -> DataFrame:
                           .withColumn("home", F.lit(False))))
 
 
-def pairs_in_buckets(homes: DataFrame, visits: DataFrame, likeness: Callable[[pa.Table, pa.Table], np.ndarray],
-                     best_only: bool = False) -> DataFrame:
-    """The pairs ``a`` < ``b`` of a bucket's visitors and residents that are alike, for buckets of any size.
+def partnered(homes: DataFrame, visits: DataFrame, alike: Callable[[pa.Table, pa.Table], np.ndarray]) -> DataFrame:
+    """The members of each pair of blocks that are like one of the other block, for buckets of any size.
 
-    Both tables have ``bucket``, ``id`` and whatever columns ``likeness`` reads from two blocks to
-    rate all their pairs; pairs rated 0 aren't alike. Only alike pairs leave the task, with
-    ``best_only`` just the best one of each visitor and block. A pair that meets twice comes twice.
+    Both tables have ``bucket``, ``id``, ``weight`` and whatever columns ``alike`` reads from two blocks
+    to tell which of all their pairs are alike. The result has ``bucket``, ``h``, ``v`` (the pair of
+    blocks), ``home`` and ``id``: never more rows than members were dealt out.
     """
     def compare(group: pa.Table) -> pa.Table:
         home = group.column("home").to_numpy()
-        one, other = (group.filter(pa.array(x)).combine_chunks() for x in (~home, home))
-        a, b = one.column("id").to_numpy(), other.column("id").to_numpy()
-        i = j = np.empty(0, np.int64)
-        if len(a) and len(b):
-            rate = likeness(one, other)
-            if best_only:
-                best = rate.argmax(axis=1)
-                i = np.flatnonzero(rate[np.arange(len(a)), best])
-                j = best[i]
-            else:
-                i, j = np.nonzero(rate)
-        return pa.table({"a": pa.array(np.minimum(a[i], b[j]), pa.int64()), "b": pa.array(np.maximum(a[i], b[j]), pa.int64())})
-
-    return _dealt(homes, visits).groupBy("bucket", "h", "v").applyInArrow(compare, "a long, b long")
+        one, other = (np.flatnonzero(x) for x in (~home, home))
+        keep = np.empty(0, np.int64)
+        if len(one) and len(other):
+            like = alike(*(group.take(pa.array(x)).combine_chunks() for x in (one, other)))
+            keep = np.concatenate([one[like.any(axis=1)], other[like.any(axis=0)]])
+        return group.select(["bucket", "h", "v", "home", "id"]).take(pa.array(keep))
+
+    return _dealt(homes, visits).groupBy("bucket", "h", "v").applyInArrow(
+        compare, "bucket long, h int, v int, home boolean, id long")
 
 
 def links_in_buckets(homes: DataFrame, visits: DataFrame,
@@ -88,7 +91,7 @@ def links_in_buckets(homes: DataFrame, visits: DataFrame,
             there = linked(*value) & (a[:, None] < b[None, :])
         rows, columns = np.flatnonzero(there.any(axis=1)), np.flatnonzero(there.any(axis=0))
         there, a, b = there[np.ix_(rows, columns)], a[rows], b[columns]
-        to_a, to_b = _least_reachable(there, a, b) if there.size else (a, b)
+        to_a, to_b = least_reachable(there, a, b) if there.size else (a, b)
         return pa.table({"id": np.concatenate([a, b]), "to": np.concatenate([to_a, to_b]),
                          "links": np.concatenate([there @ n_b[columns], n_a[rows] @ there]).astype(np.int64)})
 

@@ -6,9 +6,10 @@ only twice ``halves`` half keys. Documents sharing a table key are candidates; a
 counts only if the shingle sets of both whole texts reach the similarity.
 
 No group is ever expanded into all its pairs: equal sets stand behind one document, each table
-bucket first links its members to its smallest id and to a few others, and only members that are
-still in different components after that are compared with each other. Large buckets do so block by
-block, where only pairs with like signatures leave the task.
+bucket first links its members to its smallest id, and only members that are still in different
+components after that are compared with each other. Large buckets do so block by block: signatures
+tell which members may have a link, the full sets of those are compared within the task, and each
+member leaves it with the smallest id that it reaches, not with a row for every link.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.blocks import pairs_in_buckets
+from ledgerloom.llm.blocks import least_reachable, partnered
 from ledgerloom.llm.links import components
 from ledgerloom.llm.words import distinct, mixed, shingle_hashes, slices, word_hashes
 from ledgerloom.operators.ordering import written
@@ -35,10 +36,8 @@ DEVIATIONS = 5
 #: Places of a sketch: the smallest hash of each part of the range of hashes, cut to a byte.
 SKETCH = 256
 #: Buckets up to this size are joined with themselves, which makes at most so many pairs a member;
-#: larger ones are compared in blocks. Both find the same pairs.
+#: larger ones are compared in blocks. Both find the same groups.
 SMALL_BUCKET = 16
-#: Members of a large bucket with which all others are compared first.
-HUBS = 4
 
 _RNG = np.random.Generator(np.random.PCG64(7))
 _SEEDS = _RNG.integers(1, 2**63, 1024, dtype=np.uint64)
@@ -140,24 +139,23 @@ def _promising(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -
 
 
 def _alike(similarity: tuple[int, int]) -> Callable[[pa.Table, pa.Table], np.ndarray]:
-    """Equal minhashes of two blocks of documents; 0 within a component and for pairs that are not
-    promising."""
+    """Which pairs of two blocks of documents are promising and not in one component yet."""
     num, den = similarity
     share = num / den
 
     def alike(one: pa.Table, other: pa.Table) -> np.ndarray:
         (c, n, s), (d, m, t) = (
-            (x.column("component").to_numpy()[:, None], x.column("n_shingles").to_numpy()[:, None],
+            (x.column("component").to_numpy()[:, None], x.column("weight").to_numpy()[:, None],
              x.column("signature").combine_chunks().flatten().to_numpy().reshape(x.num_rows, -1)) for x in (one, other))
         agree = np.zeros((len(s), len(t)), np.int16)
         for k in range(s.shape[1]):
             agree += s[:, k, None] == t[None, :, k]
-        agree *= ((c != d.T) & (np.minimum(n, m.T) * den >= np.maximum(n, m.T) * num)
-                  & (agree >= s.shape[1] * share - DEVIATIONS * np.sqrt(s.shape[1] * share * (1 - share))))
-        i, j = np.nonzero(agree)
-        agree[i, j] *= _like_sketches(_sketches(one.column("sketch"))[i], _sketches(other.column("sketch"))[j],
-                                       n[i, 0] + m[j, 0], similarity)
-        return agree
+        like = ((c != d.T) & (np.minimum(n, m.T) * den >= np.maximum(n, m.T) * num)
+                & (agree >= s.shape[1] * share - DEVIATIONS * np.sqrt(s.shape[1] * share * (1 - share))))
+        i, j = np.nonzero(like)
+        like[i, j] = _like_sketches(_sketches(one.column("sketch"))[i], _sketches(other.column("sketch"))[j],
+                                    n[i, 0] + m[j, 0], similarity)
+        return like
 
     return alike
 
@@ -200,31 +198,52 @@ def _apart(members: DataFrame, group: DataFrame) -> DataFrame:
     return written(label.join(split, "key"), "apart")
 
 
-def _first_pairs(apart: DataFrame) -> DataFrame:
-    """All pairs of small buckets; in large ones, each member and the hubs of its bucket.
-
-    Hubs are drawn at random, but alike in all tables, so a crowd has few different ones.
-    """
+def _small_pairs(apart: DataFrame) -> DataFrame:
+    """All pairs ``a`` < ``b`` of small buckets that are in different components."""
     few = apart.where(F.col("members") <= SMALL_BUCKET).select("key", "id", "component")
     other = few.select("key", F.col("id").alias("b"), F.col("component").alias("c"))
-    many = apart.where(F.col("members") > SMALL_BUCKET)
-    hubs = (many.groupBy("key").agg(F.array(*(
-        F.min(F.struct(F.xxhash64(F.lit(i), "id").alias("rank"), F.col("id").alias("b"), F.col("component").alias("c")))
-        for i in range(HUBS))).alias("hubs")).select("key", F.explode("hubs").alias("hub")).select("key", "hub.b", "hub.c"))
-    return (few.join(other, "key").where("id < b and component <> c").select(F.col("id").alias("a"), "b")
-            .union(many.join(hubs, "key").where("component <> c").select(F.least("id", "b"), F.greatest("id", "b")))
-            .distinct())
+    return few.join(other, "key").where("id < b and component <> c").select(F.col("id").alias("a"), "b").distinct()
+
 
+def _shingle_sets(texts: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle hashes of all texts, and the size of each text's set."""
+    found = [distinct(*shingle_hashes(*word_hashes(part.column("text")), shingle_words))
+             for batch in texts.to_batches() for part in slices(batch)]
+    return np.concatenate([h for h, _ in found]), np.concatenate([np.diff(at) for _, at in found])
 
-def _crowd_pairs(apart: DataFrame, sets: DataFrame, similarity: tuple[int, int], best_only: bool) -> DataFrame:
-    """Promising pairs of different components in large buckets.
 
-    One side of each such pair lies outside the bucket's largest component, so only those members
+def _crowd_links(apart: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int,
+                 similarity: tuple[int, int]) -> DataFrame:
+    """Links ``a``, ``b`` that join the components of large buckets, confirmed on full sets.
+
+    One side of each missing link lies outside the bucket's largest component, so only those members
     are compared with all.
     """
+    num, den = similarity
     many = (apart.where(F.col("members") > SMALL_BUCKET)
-            .join(sets.select("id", "n_shingles", "signature", "sketch"), "id").withColumnRenamed("key", "bucket"))
-    return pairs_in_buckets(many, many.where("component <> main"), _alike(similarity), best_only).distinct()
+            .join(sets.select("id", F.col("n_shingles").alias("weight"), "signature", "sketch"), "id")
+            .withColumnRenamed("key", "bucket"))
+    doubtful = written(partnered(many, many.where("component <> main"), _alike(similarity)), "doubtful")
+
+    def link(group: pa.Table) -> pa.Table:
+        home = group.column("home").to_numpy()
+        one, other = (group.filter(pa.array(x)) for x in (~home, home))
+        if not one.num_rows or not other.num_rows:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        (x, n), (y, m) = (_shingle_sets(side, shingle_words) for side in (one, other))
+        known, place = np.unique(np.concatenate([x, y]), return_inverse=True)
+        ends, edges = np.cumsum(n), np.append(0, np.cumsum(m))
+        linked = np.zeros((len(n), len(m)), bool)
+        for i in range(len(n)):
+            has = np.zeros(len(known), np.int32)
+            has[place[ends[i] - n[i]:ends[i]]] = 1
+            common = np.diff(np.append(0, np.cumsum(has[place[len(x):]]))[edges])
+            linked[i] = (common > 0) & (den * common >= num * (n[i] + m - common))
+        ids = [side.column("id").to_numpy() for side in (one, other)]
+        return pa.table({"a": np.concatenate(least_reachable(linked, *ids)), "b": np.concatenate(ids)})
+
+    return (doubtful.join(docs, "id").groupBy("bucket", "h", "v").applyInArrow(link, "a long, b long")
+            .where("a < b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -258,13 +277,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     tried = written(_promising(stars.distinct(), sets, similarity), "pairs")
     links = written(confirmed(tried, docs, shingle_words, similarity), "near")
 
-    # hubs join most of a crowd, the best partner of each member most of the rest; then all that is still apart
-    for search in (_first_pairs, lambda apart: _crowd_pairs(apart, sets, similarity, True),
-                   lambda apart: _crowd_pairs(apart, sets, similarity, False)):
-        found = search(_apart(members, components(links))).join(tried, ["a", "b"], "left_anti")
-        more = written(_promising(found, sets, similarity), "pairs")
-        links = written(links.union(confirmed(more, docs, shingle_words, similarity)), "near")
-        tried = tried.union(more)
+    apart = _apart(members, components(links))
+    more = written(_promising(_small_pairs(apart).join(tried, ["a", "b"], "left_anti"), sets, similarity), "pairs")
+    links = (links.union(confirmed(more, docs, shingle_words, similarity))
+             .union(_crowd_links(apart, sets, docs, shingle_words, similarity)))
 
     component = components(links.union(copies)).withColumnRenamed("component", "component_id")
     return (features.select("id", "n_shingles").join(component, "id", "left")
