@@ -187,14 +187,18 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int,
 
 def _apart(members: DataFrame, group: DataFrame) -> DataFrame:
     """Members of the table buckets that links do not join yet: ``key``, ``id``, ``component``, the
-    number of ``members`` of the bucket and ``main``, its largest component."""
+    number of ``members`` of the bucket and ``main``, its largest component.
+
+    Of buckets with the same members, which like documents have in many tables, one stays.
+    """
     label = (members.join(group, "id", "left")
              .select("key", "id", F.coalesce("component", "id").alias("component")))
-    parts = label.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    parts = label.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
     split = written(parts.groupBy("key").agg(
-        F.count(F.lit(1)).alias("parts"), F.sum("n").alias("members"),
+        F.count(F.lit(1)).alias("parts"), F.sum("n").alias("members"), F.bit_xor("ids").alias("ids"),
         F.max(F.struct("n", "component"))["component"].alias("main"))
-        .where("parts > 1").select("key", "members", "main"), "split")
+        .where("parts > 1").groupBy("members", "main", "ids").agg(F.min("key").alias("key"))
+        .select("key", "members", "main"), "split")
     return written(label.join(split, "key"), "apart")
 
 
@@ -220,9 +224,9 @@ def _crowd_links(apart: DataFrame, sets: DataFrame, docs: DataFrame, shingle_wor
     are compared with all.
     """
     num, den = similarity
-    many = (apart.where(F.col("members") > SMALL_BUCKET)
-            .join(sets.select("id", F.col("n_shingles").alias("weight"), "signature", "sketch"), "id")
-            .withColumnRenamed("key", "bucket"))
+    many = written(apart.where(F.col("members") > SMALL_BUCKET)
+                   .join(sets.select("id", F.col("n_shingles").alias("weight"), "signature", "sketch"), "id")
+                   .withColumnRenamed("key", "bucket"), "crowds")
     doubtful = written(partnered(many, many.where("component <> main"), _alike(similarity)), "doubtful")
 
     def link(group: pa.Table) -> pa.Table:
