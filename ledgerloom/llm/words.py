@@ -103,6 +103,14 @@ def shingle_hashes(words: np.ndarray, at: np.ndarray, k: int) -> tuple[np.ndarra
     return mixed(total[keep]), np.concatenate([[0], np.cumsum(runs)])
 
 
+def run_hashes(words: np.ndarray, first: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of the ``k`` words from each place in ``first``, at the same cost for any ``k``."""
+    up, down = _powers(1 << max(21, int(len(words)).bit_length()))
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:len(words)], out=total[1:])
+    return mixed((total[first + k] - total[first]) * down[first])
+
+
 def distinct(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes sorted within each text, repeats removed, with new offsets."""
     if not len(hashes):

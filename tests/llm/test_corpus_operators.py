@@ -158,6 +158,20 @@ def test_shared_passages(table, odd_rows):
     assert passages.shared_passages(table([])).count() == 0
 
 
+def test_passages_that_others_quote_in_part(table):
+    """Documents with smaller and larger ids share only overlapping parts of the passage."""
+    rows = []
+    for k, quoted in enumerate((12, 20, 30, 45, 49)):
+        passage = words(60, 300 + k)
+        quotes = [passage[i:i + quoted] for i in (*range(0, 60 - quoted, 5), 60 - quoted)]
+        rows += [(side + 1000 * k + i, " ".join([*words(20, side + 1000 * k + i), *quote]), None, None)
+                 for side in (0, 20_000) for i, quote in enumerate(quotes)]
+        rows += [(10_000 + 10 * k + i, " ".join([*words(15 + i, 40_000 + 10 * k + i), *passage, *words(9, 50_000 + 10 * k + i)]), None, None)
+                 for i in (0, 1)]
+    got = {tuple(r) for r in passages.shared_passages(table(rows)).collect()}
+    assert {(10_001 + 10 * k, 16, 76, 10_000 + 10 * k, 15, 75) for k in range(5)} <= got
+
+
 def test_chains_bridge_small_gaps_only():
     y0 = np.array([0, 30, 400])
     assert passages.chain(y0, y0 + 20, y0 + 3, y0 + 23).tolist() == [0, 0, 2]
