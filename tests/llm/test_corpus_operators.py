@@ -172,6 +172,23 @@ def test_passages_that_others_quote_in_part(table):
     assert {(10_001 + 10 * k, 16, 76, 10_000 + 10 * k, 15, 75) for k in range(5)} <= got
 
 
+@pytest.mark.parametrize("share", [0.05, 0.067, 0.1])
+def test_passages_with_changed_words(table, share):
+    """Of passages of 60 words with 5 to 10 % of them changed, nearly all are found."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for k in range(200):
+        passage = words(60, 600 + k)
+        edited = list(passage)
+        for i in rng.choice(np.arange(3, 57), round(60 * share), replace=False):
+            edited[i] = f"edit{k}x{i}"
+        rows += [(2 * k, " ".join([*words(20, 1000 + k), *passage]), None, None),
+                 (2 * k + 1, " ".join([*edited, *words(20, 2000 + k)]), None, None)]
+    got = {(r.other_id, r.doc_id) for r in passages.shared_passages(table(rows)).collect()}
+    assert got <= {(2 * k, 2 * k + 1) for k in range(200)}
+    assert len(got) >= 0.98 * 200
+
+
 def test_chains_bridge_small_gaps_only():
     y0 = np.array([0, 30, 400])
     assert passages.chain(y0, y0 + 20, y0 + 3, y0 + 23).tolist() == [0, 0, 2]
