@@ -2,14 +2,15 @@
 
 Every different word and every different pair of neighbouring words votes on each bit of the
 fingerprint with its weight; repeats don't count, so frequent function words don't outvote the rest.
-Fingerprints that differ in few bits agree in at least one of a few blocks of bits, so one
-table for each block finds them all.
+Cut into more blocks of bits than they differ in bits, near fingerprints agree in some of the blocks,
+so one table for each combination of that many blocks finds them all.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.blocks import links_in_buckets
+from ledgerloom.llm.blocks import BLOCK, links_in_buckets
 from ledgerloom.llm.links import components
 from ledgerloom.llm.words import distinct, mixed, shingle_hashes, slices, word_hashes
 from ledgerloom.operators.ordering import written
@@ -25,8 +26,10 @@ from ledgerloom.operators.ordering import written
 BITS = 128
 #: Weight of a word's and of a word pair's vote.
 WORD_WEIGHT, PAIR_WEIGHT = 1, 1
-#: Bits in which fingerprints of near copies may differ.
-RADIUS = 3
+#: Bits in which fingerprints of near copies may differ. Of edited texts that keep about 0.8 of their
+#: runs of five words, half differ in up to 11 bits and nine tenths or more in up to 16 to 18; texts that
+#: have nothing to do with each other differ in about 40 or more.
+RADIUS = 16
 #: Votes counted at a time, which bounds memory for texts of any length.
 VOTES = 200_000
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
@@ -66,22 +69,53 @@ def _hex(prints: np.ndarray) -> pa.Array:
     return pa.array([p.tobytes().hex() for p in prints], pa.string())
 
 
+def _blocks_in_key(n: int, radius: int) -> int:
+    """The fewest blocks in a key with which ``n`` fingerprints fill buckets of a few thousand."""
+    blocks = 1
+    while n >> (blocks * BITS // (radius + blocks)) > 4 * BLOCK:
+        blocks += 1
+    return blocks
+
+
+def _tables(unique: DataFrame, radius: int, agreeing: int) -> DataFrame:
+    """Each fingerprint once for every choice of ``agreeing`` of ``radius`` + ``agreeing`` blocks of bits.
+
+    Two fingerprints within the radius differ in at most ``radius`` blocks, so they share a bucket.
+    """
+    edges = np.linspace(0, BITS, radius + agreeing + 1).astype(int)
+    masks = np.zeros((len(edges) - 1, BITS), np.uint8)
+    for mask, a, b in zip(masks, edges, edges[1:]):
+        mask[a:b] = 1
+    keys = [np.packbits(masks[list(c)].sum(axis=0, dtype=np.uint8)).view(np.uint64)
+            for c in combinations(range(len(masks)), agreeing)]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            value = [bytes.fromhex(v) for v in batch.column("fingerprint").to_pylist()]
+            bits, value = np.frombuffer(b"".join(value), np.uint64).reshape(-1, 2), pa.array(value, pa.binary())
+            for i, key in enumerate(keys):
+                part = bits & key
+                bucket = mixed(mixed(part[:, 0] + np.uint64(i + 1)) ^ part[:, 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket.view(np.int64)), batch.column("id"), batch.column("copies"), value],
+                    ["bucket", "id", "copies", "value"])
+
+    return unique.select("id", "copies", "fingerprint").mapInArrow(deal, "bucket long, id long, copies long, value binary")
+
+
 def near_fingerprints(prints: DataFrame, id_column: str, radius: int = RADIUS) -> DataFrame:
     """Each ``fingerprint`` with ``group_id``, the smallest id among those reached by steps of at
     most ``radius`` differing bits."""
     unique = written(prints.where("fingerprint is not null").groupBy("fingerprint").agg(
         F.count(F.lit(1)).alias("copies"), F.min(id_column).alias("least")).withColumn("id", F.xxhash64("fingerprint")),
         "fingerprints")
-    width = BITS // 4 // (radius + 1)
-    tables = F.explode(F.array(*(
-        F.xxhash64(F.lit(i), F.substring("fingerprint", i * width + 1, width)) for i in range(radius + 1))))
-    members = written(unique.select(tables.alias("bucket"), "id", "copies", F.col("fingerprint").alias("value")), "tables")
-    shared = written(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "shared")
-    members = written(members.join(shared, "bucket"), "candidates")
+    members = _tables(unique, radius, _blocks_in_key(unique.count(), radius))
 
     def near(a: pa.Array, b: pa.Array) -> np.ndarray:
-        x, y = (np.frombuffer(bytes.fromhex("".join(v.to_pylist())), np.uint64).reshape(len(v), -1) for v in (a, b))
-        return sum(np.bitwise_count(x[:, None, k] ^ y[None, :, k]).astype(np.int16) for k in range(x.shape[1])) <= radius
+        x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint64).reshape(len(v), -1) for v in (a, b))
+        return sum(np.bitwise_count(x[:, None, k] ^ y[None, :, k]) for k in range(x.shape[1])) <= radius
 
     group = components(links_in_buckets(members, members, near).select("id", "to"))
     grouped = written(unique.join(group, "id", "left").select(
