@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,8 +17,10 @@ from ledgerloom.llm.words import slices
 from ledgerloom.operators.ordering import written
 
 BUCKETS = 1 << 15
-#: The model holds BUCKETS probabilities for each language, so their number is bounded.
-MOST_LANGUAGES = 64
+#: The model holds BUCKETS probabilities, 128 KB, for each language, so their number is bounded.
+MOST_LANGUAGES = 4096
+#: Languages that a task counts at a time.
+COUNTED = 64
 SMOOTHING = 0.1
 UNKNOWN = "und"
 
@@ -25,7 +28,7 @@ UNKNOWN = "und"
 class LanguageModel(NamedTuple):
     languages: list[str]
     log_prior: np.ndarray
-    #: BUCKETS rows, one column for each language.
+    #: One row of BUCKETS for each language.
     log_probability: np.ndarray
 
 
@@ -57,11 +60,20 @@ def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Learn from every row that has a text and a language.
 
-    Each task adds up its own counts, so the shuffle holds at most one row for each task, language
-    and bucket. More than MOST_LANGUAGES different labels are an error.
+    Each task adds up its own counts and hands them on whenever it holds COUNTED languages or more, so
+    few rows are shuffled where languages are few. More than MOST_LANGUAGES different labels are an error.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for language, total in seen.items():
+                there = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language] * len(there), pa.string()), pa.array(there.astype(np.int32)),
+                     pa.array(total[there])], ["lang", "bucket", "n"])
+            seen.clear()
+
         for batch in batches:
             for part in slices(batch):
                 grams, at = trigrams(part.column("text").to_pylist())
@@ -72,13 +84,9 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
                     total = seen.setdefault(language, np.zeros(BUCKETS + 1, np.int64))
                     total[:-1] += np.bincount(grams[mine[owner]], minlength=BUCKETS)
                     total[-1] += mine.sum()
-                if len(seen) > MOST_LANGUAGES:
-                    raise ValueError(f"more than {MOST_LANGUAGES} different languages")
-        for language, total in seen.items():
-            there = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(there), pa.string()), pa.array(there.astype(np.int32)),
-                 pa.array(total[there])], ["lang", "bucket", "n"])
+                    if len(seen) > COUNTED:
+                        yield from counted()
+        yield from counted()
 
     counts = (labelled.select(F.col(text_column).alias("text"),
                               F.col(language_column).cast("string").alias("lang"))
@@ -90,12 +98,17 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} different languages")
     table = counts.toArrow()  # at most BUCKETS + 1 rows for each language
-    totals = np.zeros((BUCKETS + 1, len(languages)))
-    column = {x: i for i, x in enumerate(languages)}
-    totals[table["bucket"].to_numpy(), [column[x] for x in table["lang"].to_pylist()]] = table["n"].to_numpy()
-    grams = totals[:-1] + SMOOTHING
-    return LanguageModel(languages, np.log(totals[-1] / max(totals[-1].sum(), 1)),
-                         np.log(grams / grams.sum(axis=0)).astype(np.float32))
+    owner = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
+    order = np.argsort(owner, kind="stable")
+    bucket, n = table["bucket"].to_numpy()[order], table["n"].to_numpy()[order]
+    at = np.searchsorted(owner[order], np.arange(len(languages) + 1))
+    texts, probability = np.zeros(len(languages)), np.empty((len(languages), BUCKETS), np.float32)
+    for k in range(len(languages)):
+        total = np.zeros(BUCKETS + 1)
+        total[bucket[at[k]:at[k + 1]]] = n[at[k]:at[k + 1]]
+        texts[k], grams = total[-1], total[:-1] + SMOOTHING
+        probability[k] = np.log(grams / grams.sum())
+    return LanguageModel(languages, np.log(texts / max(texts.sum(), 1)), probability)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text",
@@ -119,11 +132,16 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text",
                 known = np.flatnonzero(np.diff(at)) if languages else np.empty(0, int)
                 best, score = np.full(part.num_rows, UNKNOWN, object), np.zeros(part.num_rows)
                 if len(known):
-                    total = np.stack([np.add.reduceat(table[:, k][grams], at[:-1][known], dtype=np.float64)
-                                      for k in range(len(languages))], axis=1) + prior
-                    share = np.exp(total - total.max(axis=1, keepdims=True))
-                    best[known] = np.array(languages, object)[share.argmax(axis=1)]
-                    score[known] = 1 / share.sum(axis=1)
+                    # one language at a time: the highest total so far, and the sum of all relative to it
+                    top, share, first = np.full(len(known), -np.inf), np.zeros(len(known)), np.zeros(len(known), int)
+                    for k in range(len(languages)):
+                        total = np.add.reduceat(table[k][grams], at[:-1][known], dtype=np.float64) + prior[k]
+                        first[total > top] = k
+                        higher = np.maximum(top, total)
+                        share = share * np.exp(top - higher) + np.exp(total - higher)
+                        top = higher
+                    best[known] = np.array(languages, object)[first]
+                    score[known] = 1 / share
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in carry), pa.array(best, pa.string()), pa.array(score)],
                     [*carry, "lang_pred", "score"])
