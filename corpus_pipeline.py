@@ -30,9 +30,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near copies; documents without an id stay."""
-    copies = written(near_duplicates(docs).where(~F.col("kept")).select(F.col("id").alias("doc_id")), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The row with the smallest id of every group of near copies; documents without an id stay.
+
+    Rows are compared by a number of their own, so rows that share an id are judged one by one.
+    """
+    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    named = numbered.where("doc_id is not null")
+    groups = written(near_duplicates(named, "__row").select(F.col("id").alias("__row"), "component_id")
+                     .join(named.select("__row", "doc_id"), "__row"), "groups")
+    first = (groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("component_id", F.col("first.__row").alias("first")))
+    copies = written(groups.join(first, "component_id").where("__row <> first").select("__row"), "copies")
+    return numbered.join(copies, "__row", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
