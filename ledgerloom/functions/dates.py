@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import col_of
 
 # Accepted stored date shapes: a day, or a day with a time of day.
-DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DAY_OR_DAY_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# The whole text must match: "$" would let a line break follow.
+DAY_OR_DAY_TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_ledger_date(c: Column | str) -> Column:

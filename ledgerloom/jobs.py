@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import (
     audits,
     balances,
+    charges,
     insight,
     intake,
     members,
@@ -69,8 +70,7 @@ def current_ledger(stored: DataFrame) -> DataFrame:
     if {"transaction_id", "transaction_type", "bank_delta", "scout_delta", "scout_ids"} <= set(stored.columns):
         return scan_ledger(stored)
     if "seq" not in stored.columns:
-        line = F.col("line_no") if "line_no" in stored.columns else F.monotonically_increasing_id() + 1
-        stored = stored.withColumn("seq", line)
+        stored = stored.withColumn("seq", F.col("line_no"))
     return scan_ledger(migration.migrate_ledger(stored, "seq", keep=("seq",)))
 
 
@@ -214,6 +214,11 @@ def top_member_balances(spark, base, k: int = TOP_K):
     return balances.top_member_balances(ledger(spark, base), roster(spark, base), k)
 
 
+def unpaid_charges(spark, base, day=BALANCES_DAY):
+    """What members in debt owe at the end of ``day``, charge by charge."""
+    return charges.unpaid_charges(ledger(spark, base), roster(spark, base), day)
+
+
 # Statements -------------------------------------------------------------------------------------
 
 def member_statements(spark, base):
@@ -290,6 +295,13 @@ def transaction_report(spark, base, start=REPORT_START, end=REPORT_END,
                       "bank_delta", "scout_delta")
 
 
+def report_listing(spark, base, start=None, end=None, as_of=AS_OF, types: Sequence[str] = (),
+                   ids: Sequence[int] = (), by: str = "date", descending: bool = True):
+    """A filtered report in the chosen order (date, amount or transaction_type), with members' names."""
+    rows = reports.filter_report(ledger(spark, base), start, end, as_of, types, ids)
+    return views.report_listing(rows, roster(spark, base), by, descending)
+
+
 def member_count(spark, base, pattern: str = SEARCH_PATTERN):
     """How many members match a name-or-patrol search."""
     return members.member_count(roster(spark, base), pattern)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import sql_spec as spec
 from ledgerloom.functions.dates import as_day, midnight
-from ledgerloom.functions.money import TOTAL, total
+from ledgerloom.functions.money import MONEY, TOTAL, total
 from ledgerloom.operators.ordering import asc, sequence
 from ledgerloom.operators.postings import effect_legs, expand_postings
 from ledgerloom.sources.roster import distinct_members
@@ -53,25 +53,25 @@ def member_totals(ledger: DataFrame, roster: DataFrame) -> DataFrame:
         total(F.when(F.col("balance") < 0, F.col("balance"))).alias("negative_total"))
 
 
-def effect_sums(ledger: DataFrame) -> DataFrame:
-    """One pass over the ledger: the sum of postings per posted id, and the bank total under a
-    null id. Partial aggregation keeps the shuffle to about one row per id and task."""
-    return (ledger.select(F.inline(effect_legs()))
-            .groupBy("scout_id").agg(F.sum("delta").alias("posted")))
+def balances_with_bank(ledger: DataFrame, roster: DataFrame) -> DataFrame:
+    """Member balances plus one bank row whose ``scout_id`` is null, from one pass over the ledger.
+
+    Roster ids join the ledger's effects as zero amounts with a mark, so one aggregate both sums the
+    postings and drops those of ids not on the roster; a busy member is combined before the shuffle.
+    """
+    zero, known = F.lit(0).cast(MONEY).alias("delta"), F.lit(True).alias("known")
+    bank = ledger.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("scout_id"), zero, known)
+    effects = ledger.select(F.inline(effect_legs())).withColumn("known", F.lit(False))
+    return (effects.unionByName(roster.select("scout_id", zero, known)).unionByName(bank)
+            .groupBy("scout_id").agg(F.sum("delta").cast(TOTAL).alias("balance"), F.max("known").alias("known"))
+            .where("known").select("scout_id", "balance"))
 
 
 def _bank_and_members(ledger: DataFrame, roster: DataFrame) -> DataFrame:
-    """Bank total and member balances stacked in one frame, both read from one aggregate over the
-    ledger, so a single final aggregate yields bank and member figures without joining one-row
-    results."""
-    sums = effect_sums(ledger)
-    bank = sums.where(F.col("scout_id").isNull()).select(
-        F.col("posted").cast(TOTAL).alias("bank_part"), F.lit(None).cast(TOTAL).alias("balance"))
-    members = (member_ids(roster)
-               .join(sums.where(F.col("scout_id").isNotNull()), "scout_id", "left")
-               .select(F.lit(None).cast(TOTAL).alias("bank_part"),
-                       F.coalesce(F.col("posted"), F.lit(0)).cast(TOTAL).alias("balance")))
-    return bank.unionByName(members)
+    """The bank's total as ``bank_part`` in one row, every member's ``balance`` in the others."""
+    bank = F.col("scout_id").isNull()
+    return balances_with_bank(ledger, roster).select(
+        F.when(bank, F.col("balance")).alias("bank_part"), F.when(~bank, F.col("balance")).alias("balance"))
 
 
 def fund_balance(ledger: DataFrame, roster: DataFrame) -> DataFrame:
@@ -105,20 +105,6 @@ def financial_position(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def balances_with_bank(ledger: DataFrame, roster: DataFrame) -> DataFrame:
-    """Member balances plus one bank row whose ``scout_id`` is null, from one pass over the
-    ledger."""
-    sums = effect_sums(ledger)
-    members = (member_ids(roster)
-               .join(sums.where(F.col("scout_id").isNotNull()), "scout_id", "left")
-               .select("scout_id", F.coalesce(F.col("posted"), F.lit(0)).cast(TOTAL)
-                       .alias("balance")))
-    bank = (sums.where(F.col("scout_id").isNull())
-            .agg(total(F.col("posted")).alias("balance"))
-            .select(F.lit(None).cast("bigint").alias("scout_id"), "balance"))
-    return members.unionByName(bank)
-
-
 def balances_as_of(ledger: DataFrame, roster: DataFrame, day: str | dt.date) -> DataFrame:
     """Member balances and the bank row as they stood at the end of ``day``.
 

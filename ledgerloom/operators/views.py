@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgerloom import sql_spec as spec
 from ledgerloom.functions import money_text, text_or, trim_ws
 from ledgerloom.operators.balances import member_balances
+from ledgerloom.operators.ordering import written
 from ledgerloom.operators.postings import is_transfer
+from ledgerloom.operators.reports import sort_ledger
 from ledgerloom.operators.rules import small_rules
 from ledgerloom.sources.roster import distinct_members
 
@@ -67,16 +69,16 @@ def participant_names(ledger: DataFrame, roster: DataFrame) -> DataFrame:
 
     Transfers read ``↓ from / ↑ to``; other rows list the names of listed ids in list order,
     repeats kept, joined by ``, ``. Ids not on the roster are skipped; ``—`` when none remain.
-    Ids are exploded with their positions, names joined by id (adaptive execution broadcasts the
-    roster when small), and the names regrouped per row.
+    Ids are exploded with their positions, names joined by id, and the names regrouped per row. The
+    names are written once: Spark splits a busy member only between two sides that it shuffles as they are.
     """
     transfer = is_transfer()
     ids = F.when(transfer, F.array(F.col("from_scout_id"), F.col("to_scout_id"))).otherwise(
         F.coalesce(F.col("scout_ids"), F.array().cast("array<bigint>")))
     exploded = ledger.select("seq", transfer.alias("_transfer"),
                              F.posexplode_outer(ids).alias("_pos", "scout_id"))
-    names = distinct_members(roster).select("scout_id", F.col("name").alias("_name"),
-                                            F.lit(True).alias("_on_roster"))
+    names = written(distinct_members(roster).select("scout_id", F.col("name").alias("_name"),
+                                                    F.lit(True).alias("_on_roster")), "names")
     j = exploded.join(names, "scout_id", "left")
     name = F.coalesce(F.col("_name"), F.lit(""))
     label = F.when(~F.col("_transfer"), name).when(F.col("_pos") == 0,
@@ -91,10 +93,19 @@ def participant_names(ledger: DataFrame, roster: DataFrame) -> DataFrame:
                           .alias("participants"))
 
 
+def report_listing(rows: DataFrame, roster: DataFrame, by: str = "date", descending: bool = True) -> DataFrame:
+    """Filtered ledger rows numbered in the chosen order, nulls last and ties by ``seq``, with the names
+    of the members involved. The rows are written once, so they are filtered once."""
+    rows = written(rows, "report")
+    numbered = sort_ledger(rows, by, descending)
+    return numbered.join(participant_names(rows, roster), "seq").select(
+        "position", "seq", "transaction_id", "date", "transaction_type", "amount", "participants")
+
+
 # What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as
 # views under their own names; the tests compare each job with its statement.
 
-PARTICIPANT_NAMES_SQL = spec.BOOKS + f"""
+_PARTICIPANTS = f"""
 , ids AS (SELECT seq, {spec.IS_TRANSFER} AS tr,
                  CASE WHEN {spec.IS_TRANSFER} THEN [from_scout_id, to_scout_id]
                       ELSE coalesce(scout_ids, CAST([] AS BIGINT[])) END AS ids FROM typed_ledger),
@@ -106,7 +117,13 @@ named AS (SELECT ex.seq, ex.tr, ex.pos,
 joined AS (SELECT seq, CASE WHEN bool_or(tr) THEN string_agg(label, ' / ' ORDER BY pos)
                             ELSE string_agg(label, ', ' ORDER BY pos) END AS participants
            FROM named GROUP BY seq)
-SELECT t.seq, coalesce(j.participants, '—') AS participants FROM typed_ledger t LEFT JOIN joined j USING (seq)"""
+"""
+PARTICIPANT_NAMES_SQL = spec.BOOKS + _PARTICIPANTS + """SELECT t.seq, coalesce(j.participants, '—') AS participants
+FROM typed_ledger t LEFT JOIN joined j USING (seq)"""
+
+REPORT_LISTING_SQL = spec.BOOKS + _PARTICIPANTS + f"""SELECT row_number() OVER (ORDER BY date DESC, seq) AS position, seq,
+  transaction_id, date, transaction_type, amount, coalesce(j.participants, '—') AS participants
+FROM typed_ledger LEFT JOIN joined j USING (seq) WHERE date BETWEEN {spec.REPORT_DAYS}"""
 
 LEDGER_VIEW_SQL = spec.BOOKS + f"""SELECT t.seq, strftime(t.date, '%b %d, %Y') AS date_text,
   CASE WHEN {spec.trim_sql('t.description')} IS NULL OR {spec.trim_sql('t.description')} = '' THEN 'N/A'

@@ -22,7 +22,7 @@ from ledgerloom.operators import balances, intake, migration, reports, statement
 from ledgerloom.operators.ordering import asc, sequence, sort_columns
 from ledgerloom.schema import LEDGER_SCHEMA, ROSTER_COLUMNS
 from ledgerloom.session import run_dir
-from ledgerloom.sources.csv_io import CSV_WRITE_OPTIONS
+from ledgerloom.sources.csv_io import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from ledgerloom.sources import (
     ledger_as_text,
     path_exists,
@@ -81,6 +81,18 @@ def open_books(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     return _store(with_balance.select(*ROSTER_COLUMNS), f"{out}/roster")
 
 
+def open_csv_books(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Open books kept as CSV files: ``roster.csv`` and ``ledger.csv`` in ``folder``, of the old layout or the
+    current one. Only columns that a file lacks are derived, and an absent file counts as an empty table.
+
+    Stores typed books as ``open_books`` does and returns every member with its true balance, then the
+    bank's balance in a row without an id.
+    """
+    roster = open_books(spark, folder, out := _out(spark, out, "books"))
+    bank = balances.bank_balance(spark.read.parquet(f"{out}/ledger")).select(F.col("bank").alias("balance"))
+    return roster.unionByName(bank, allowMissingColumns=True)
+
+
 def write_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the typed roster (canonical column order) and ledger as CSV with headers and
     comma-joined member lists, and return the ledger read back with the ledger typing rules."""
@@ -307,8 +319,10 @@ def export_statements(spark: SparkSession, base: str, ids: Sequence[int] = defau
     chosen = sorted({int(i) for i in ids})
     lines = _statement_lines(spark, base, chosen)
     _write_statements(lines, f"{out}/files")
-    written = read_text_csv(spark, f"{out}/files")
-    counts = written.groupBy(F.col("scout_id").cast("bigint").alias("scout_id")).agg(
+    # the columns are known, so a choice of members without lines, which writes no file, reads back too
+    written = (spark.read.schema(", ".join(f"{c} string" for c in STATEMENT_FILE_COLUMNS) + ", scout_id bigint")
+               .options(**CSV_READ_OPTIONS).csv(f"{out}/files"))
+    counts = written.groupBy("scout_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"))
     names = lines.select("scout_id", "file_name").distinct()
     return counts.join(names, "scout_id").select("scout_id", "file_name", "lines")
@@ -316,7 +330,7 @@ def export_statements(spark: SparkSession, base: str, ids: Sequence[int] = defau
 
 __all__ = ["add_members", "append_transactions", "edit_members", "export_member_statements",
            "export_report", "export_statements", "migrate_legacy_ledger",
-           "open_books", "register_members", "register_transactions", "transaction_report",
+           "open_books", "open_csv_books", "register_members", "register_transactions", "transaction_report",
            "update_balances", "write_tables"]
 
 

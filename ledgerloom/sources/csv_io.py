@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.ordering import asc, sequence
+
 # Options that let text with commas, quotes, line breaks and surrounding spaces survive a round
 # trip.
 CSV_WRITE_OPTIONS = {
@@ -71,15 +73,31 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet"))
 
 
+def in_file_order(stored: DataFrame) -> DataFrame:
+    """Give the rows of a ledger that carries no position a ``seq`` from 1 in file order.
+
+    ``stored`` must be a scan: files count by name and rows by their place in the file, however Spark
+    deals them to tasks. A ledger with ``seq`` or ``line_no`` is returned unchanged.
+    """
+    if {"seq", "line_no"} & set(stored.columns):
+        return stored
+    placed = stored.select("*", F.col("_metadata.file_path").alias("_file"),
+                           F.col("_metadata.file_block_start").alias("_block"),
+                           F.monotonically_increasing_id().alias("_row"))
+    return sequence(placed, [asc("_file"), asc("_block"), asc("_row")], position="seq").drop("_file", "_block", "_row")
+
+
 def read_books_table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     """The member file or ledger as stored under ``base``, as Parquet or else as ``<name>.csv`` with a
-    header; None when neither is there."""
+    header; None when neither is there. Ledger rows without a position get one in file order."""
     base = base.rstrip("/")
     if path_exists(spark, f"{base}/{name}.parquet"):
-        return read_table(spark, base, name)
-    if path_exists(spark, f"{base}/{name}.csv"):
-        return read_text_csv(spark, f"{base}/{name}.csv")
-    return None
+        stored = spark.read.parquet(f"{base}/{name}.parquet")
+    elif path_exists(spark, f"{base}/{name}.csv"):
+        stored = read_text_csv(spark, f"{base}/{name}.csv")
+    else:
+        return None
+    return spread(in_file_order(stored) if name == "ledger" else stored)
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:

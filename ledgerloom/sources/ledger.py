@@ -61,13 +61,13 @@ def scan_ledger(raw: DataFrame) -> DataFrame:
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ledger CSV with a header as text by column name, then type it with ``scan_ledger``.
 
-    An absent file gives an empty typed ledger.
+    Rows without a ``seq`` are numbered in file order. An absent file gives an empty typed ledger.
     """
-    from ledgerloom.sources.csv_io import path_exists, read_text_csv
+    from ledgerloom.sources.csv_io import in_file_order, path_exists, read_text_csv
 
     if not path_exists(spark, path):
         return empty_ledger(spark)
-    return scan_ledger(read_text_csv(spark, path))
+    return scan_ledger(in_file_order(read_text_csv(spark, path)))
 
 
 # What the jobs above return, stated in SQL (DuckDB) over the stored tables registered as

@@ -265,6 +265,9 @@ outcomes AS (
 )"""
 
 
+# The default report: 90 days up to the as-of day.
+REPORT_DAYS = f"{ts_sql(defaults.AS_OF - dt.timedelta(days=90))} AND {ts_sql(defaults.AS_OF)}"
+
 # Per-query statements ---------------------------------------------------------------------------
 # Parameters are the table-level jobs' defaults.
 
