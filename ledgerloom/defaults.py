@@ -19,5 +19,6 @@ LOOKUP_IDS = (1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144, 1_000_000_007)
 SEARCH_PATTERN = "an"
 DORMANT_AS_OF, DORMANT_DAYS = dt.date(2026, 6, 30), 30
 TOP_K = 10
+DOUBLE_ENTRY_DAYS = 3
 STATEMENT_IDS = (1, 2, 3, 4, 5, 1_000_000_007)
 FORECAST_WEEKS = 8

@@ -17,6 +17,7 @@ from ledgerloom.operators import (
     audits,
     balances,
     charges,
+    double_entries,
     insight,
     intake,
     members,
@@ -43,6 +44,7 @@ from ledgerloom.defaults import (
     BALANCES_DAY,
     DORMANT_AS_OF,
     DORMANT_DAYS,
+    DOUBLE_ENTRY_DAYS,
     FILTER_MEMBERS,
     FILTER_TYPES,
     FORECAST_WEEKS,
@@ -361,6 +363,17 @@ def approx_amount_quantiles(spark, base):
 
 # Audits -----------------------------------------------------------------------------------------
 
+def entries_once(spark, base):
+    """The typed ledger without later copies of repeated rows."""
+    raw = raw_ledger(spark, base)
+    return scan_ledger(raw.join(audits.repeated_entries(raw).select("seq"), "seq", "left_anti"))
+
+
+def likely_double_entries(spark, base, days: int = DOUBLE_ENTRY_DAYS):
+    """Transactions probably entered twice, though id, text or day differ."""
+    return double_entries.likely_double_entries(entries_once(spark, base), days)
+
+
 def dropped_postings(spark, base):
     """Postings to ids not on the roster, which vanish from balances."""
     return audits.dropped_postings(ledger(spark, base), roster(spark, base))
