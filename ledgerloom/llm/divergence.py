@@ -6,6 +6,9 @@ vectors are added up for each source, and only terms that a source has are evalu
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,57 +16,77 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.words import slices
 from ledgerloom.operators.ordering import written
 
 #: Documents of a language that must hold a term.
 LEAST_DOCUMENTS = 30
 #: Terms that a vocabulary in the driver's memory should hold; more terms take further passes.
 VOCABULARY = 2_000_000
-#: Part of all terms that is looked at to tell how many passes that takes.
-SAMPLED_PART = 256
+#: One document of so many, and one term of so many, are looked at to tell how many passes that takes.
+SAMPLED_DOCUMENTS, SAMPLED_TERMS = 16, 256
 #: Counts (terms times sources) that are compared in one piece.
 TILE = 1 << 22
 TOP_TERMS = 50
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
+_letters = re.compile(rb"[A-Za-z\x80-\xff]+").findall
 
-def terms_of(text: Column) -> Column:
-    """Runs of letters: A-Z in lower case, and all characters beyond ASCII as they are."""
-    return F.array_remove(F.split(F.translate(text, UPPER, LOWER), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"), "")
 
+def with_terms(docs: DataFrame) -> DataFrame:
+    """``lang``, ``source`` and the ``terms`` of each text: runs of letters, each with its language.
 
-def _vectorizer(docs: DataFrame, least: int):
-    """A fitted ``CountVectorizer`` of ``terms``. Terms carry their language, so each language keeps those
-    that enough of its own documents have. A sign that is no term keeps the vocabulary from being empty."""
-    sign = docs.sparkSession.range(least).select(F.array(F.lit(" ")).alias("terms"))
+    A-Z are put in lower case, characters beyond ASCII stay as they are. A space and the language in
+    hexadecimal form end each term, so a language has terms of its own in a common vocabulary.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                terms, at = [], [0]
+                for text, ending in zip(part.column("text").to_pylist(), part.column("ending").to_pylist()):
+                    ending = ending.encode()
+                    terms += [t + ending for t in _letters(text.encode("utf-8", "surrogatepass").lower())]
+                    at.append(len(terms))
+                terms = pa.array(terms, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("source"),
+                                                  pa.ListArray.from_arrays(pa.array(at, pa.int32()), terms)], ["lang", "source", "terms"])
+
+    return (docs.select("lang", "source", "text", F.concat(F.lit(" "), F.hex("lang")).alias("ending"))
+            .mapInArrow(run, "lang string, source string, terms array<string>"))
+
+
+def _vectorizer(words: DataFrame, least: int):
+    """A fitted ``CountVectorizer`` of ``terms``: each language keeps those that enough of its documents
+    have. An entry that is no term keeps the vocabulary from being empty."""
+    sign = words.sparkSession.range(least).select(F.array(F.lit(" ")).alias("terms"))
     return CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least), vocabSize=2 ** 31 - 1).fit(
-        docs.select("terms").unionByName(sign))
+        words.select("terms").unionByName(sign))
+
+
+def _part(words: DataFrame, i: int, parts: int) -> DataFrame:
+    """The same rows with the ``i``-th part of all terms."""
+    if parts == 1:
+        return words
+    return words.withColumn("terms", F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(parts)) == i))
 
 
 def term_sums(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """``lang``, ``source``, ``term`` and ``count`` of every kept term that a source has.
 
-    ``docs`` has ``lang``, ``source`` and ``text``, none null.
+    ``docs`` has ``lang``, ``source`` and ``text``, none null. A look at some documents and terms tells how
+    many passes keep each vocabulary small; it changes no result.
     """
     spark = docs.sparkSession
-    words = docs.select("lang", "source", F.transform(
-        terms_of(F.col("text")), lambda t: F.concat(t, F.lit(" "), F.col("lang"))).alias("terms"))
-
-    def part(i: int, parts: int) -> DataFrame:
-        return words if parts == 1 else words.withColumn("terms", F.filter(
-            "terms", lambda t: F.pmod(F.xxhash64(t), F.lit(parts)) == i))
-
-    sampled = len(_vectorizer(part(0, SAMPLED_PART), least).vocabulary)
-    parts = -(-sampled * SAMPLED_PART // VOCABULARY)
+    words = written(with_terms(docs), "words")  # split once, read by every pass
+    looked_at = _part(words.sample(1 / SAMPLED_DOCUMENTS, 7), 0, SAMPLED_TERMS)
+    common = len(_vectorizer(looked_at, max(least // SAMPLED_DOCUMENTS, 1)).vocabulary)
+    parts = -(-common * SAMPLED_TERMS // VOCABULARY)
     found = None
     for i in range(parts):
-        model = _vectorizer(part(i, parts), least)
+        model = _vectorizer(_part(words, i, parts), least)
         vector = F.unwrap_udt("vector")
-        sums = (model.transform(part(i, parts)).select("lang", "source", F.explode(F.arrays_zip(
-                    vector["indices"].alias("indices"), vector["values"].alias("values"))).alias("entry"))
-                .groupBy("lang", "source", F.col("entry.indices").alias("place"))
-                .agg(F.sum(F.col("entry.values").cast("long")).alias("count")))
+        sums = (model.transform(_part(words, i, parts))
+                .select("lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))))
+                .groupBy("lang", "source", "place").agg(F.sum(F.col("n").cast("long")).alias("count")))
         names = spark.createDataFrame(pa.table({
             "place": np.arange(len(model.vocabulary), dtype=np.int32),
             "term": pa.array([t.split(" ", 1)[0] for t in model.vocabulary], pa.string())}))
@@ -97,7 +120,8 @@ def _pair_sums(group: pa.Table) -> pa.Table:
     sources = lacking.column("source").combine_chunks()
     b = lacking.column("p").to_numpy()
     column = pc.index_in(having.column("source"), sources).to_numpy()
-    terms, row = np.unique(having.column("term").to_numpy(zero_copy_only=False).astype(object), return_inverse=True)
+    term = having.column("term").combine_chunks().dictionary_encode()
+    terms, row = term.dictionary, term.indices.to_numpy()
     p, there = np.tile(b, (len(terms), 1)), np.zeros((len(terms), len(b)), bool)
     p[row, column], there[row, column] = having.column("p").to_numpy(), True
     one, both = np.zeros((2, len(b), len(b)), np.int64)
