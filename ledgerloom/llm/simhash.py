@@ -32,21 +32,31 @@ WORD_WEIGHT, PAIR_WEIGHT = 1, 1
 RADIUS = 16
 #: Votes counted at a time, which bounds memory for texts of any length.
 VOTES = 200_000
+#: Terms whose votes fit the bytes of a counter, and the counters' bytes that each value of a byte adds to.
+RUN = 255
+_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 _NO_WORDS = mixed(np.array([1, 2], np.uint64))
 
 
 def _tally(terms: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each text and bit, the terms for it less those against it."""
+    """For each text and bit, the terms for it less those against it.
+
+    Eight bits are counted at a time in the bytes of one number, over runs short enough not to overflow.
+    """
     total = np.zeros((len(at) - 1, BITS), np.int64)
     for a in range(0, len(terms), VOTES):
         b = min(a + VOTES, len(terms))
         first, last = np.searchsorted(at, a, "right") - 1, np.searchsorted(at, b, "left")
-        owners = np.arange(first, last)
-        owners = owners[at[owners + 1] > at[owners]]
+        begin, end = np.maximum(at[first:last], a), np.minimum(at[first + 1:last + 1], b)
+        runs = -(-(end - begin) // RUN)
+        owner = np.repeat(np.arange(last - first), runs)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs)
         h = terms[a:b]
-        bits = np.unpackbits(np.stack([h, mixed(h ^ _SECOND)], axis=1).view(np.uint8), axis=1)
-        total[owners] += np.add.reduceat(bits, np.maximum(at[owners] - a, 0), axis=0, dtype=np.int32)
+        eight = _COUNTERS[np.stack([h, mixed(h ^ _SECOND)], axis=1).view(np.uint8)]
+        counted = np.add.reduceat(eight, begin[owner] + place * RUN - a, axis=0).view(np.uint8)
+        some = np.flatnonzero(runs)
+        total[first + some] += np.add.reduceat(counted, (np.cumsum(runs) - runs)[some], axis=0, dtype=np.int64)
     return 2 * total - np.diff(at)[:, None]
 
 
