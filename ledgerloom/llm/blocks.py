@@ -55,19 +55,24 @@ def partnered(homes: DataFrame, visits: DataFrame, alike: Callable[[pa.Table, pa
 
     Both tables have ``bucket``, ``id``, ``weight`` and whatever columns ``alike`` reads from two blocks
     to tell which of all their pairs are alike. The result has ``bucket``, ``h``, ``v`` (the pair of
-    blocks), ``home`` and ``id``: never more rows than members were dealt out.
+    blocks), ``home``, ``id`` and ``to``, the smallest id that likeness leads to within the two blocks:
+    never more rows than members were dealt out.
     """
     def compare(group: pa.Table) -> pa.Table:
         home = group.column("home").to_numpy()
         one, other = (np.flatnonzero(x) for x in (~home, home))
-        keep = np.empty(0, np.int64)
+        keep = to = np.empty(0, np.int64)
         if len(one) and len(other):
             like = alike(*(group.take(pa.array(x)).combine_chunks() for x in (one, other)))
-            keep = np.concatenate([one[like.any(axis=1)], other[like.any(axis=0)]])
-        return group.select(["bucket", "h", "v", "home", "id"]).take(pa.array(keep))
+            rows, columns = np.flatnonzero(like.any(axis=1)), np.flatnonzero(like.any(axis=0))
+            if len(rows):
+                one, other, ids = one[rows], other[columns], group.column("id").to_numpy()
+                keep = np.concatenate([one, other])
+                to = np.concatenate(least_reachable(like[np.ix_(rows, columns)], ids[one], ids[other]))
+        return group.select(["bucket", "h", "v", "home", "id"]).take(pa.array(keep)).append_column("to", pa.array(to))
 
     return _dealt(homes, visits).groupBy("bucket", "h", "v").applyInArrow(
-        compare, "bucket long, h int, v int, home boolean, id long")
+        compare, "bucket long, h int, v int, home boolean, id long, to long")
 
 
 def links_in_buckets(homes: DataFrame, visits: DataFrame,

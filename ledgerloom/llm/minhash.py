@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.asked import rows_of
 from ledgerloom.llm.blocks import least_reachable, partnered
 from ledgerloom.llm.links import components
 from ledgerloom.llm.words import distinct, mixed, shingle_hashes, slices, word_hashes
@@ -164,8 +165,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int,
               similarity: tuple[int, int]) -> DataFrame:
     """The pairs whose full shingle sets have at least the similarity (as a fraction)."""
     num, den = similarity
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = written(docs.join(wanted, "id", "left_semi"), "texts")
+    texts = written(rows_of(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b"))), "texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,13 +221,20 @@ def _crowd_links(apart: DataFrame, sets: DataFrame, docs: DataFrame, shingle_wor
     """Links ``a``, ``b`` that join the components of large buckets, confirmed on full sets.
 
     One side of each missing link lies outside the bucket's largest component, so only those members
-    are compared with all.
+    are compared with all. Signatures and sketches tell which may be linked. Those reachable from each
+    other by such links form one group, so a text is read for its group and not for each of its buckets.
     """
     num, den = similarity
-    many = written(apart.where(F.col("members") > SMALL_BUCKET)
-                   .join(sets.select("id", F.col("n_shingles").alias("weight"), "signature", "sketch"), "id")
+    known = sets.select("id", F.col("n_shingles").alias("weight"), "signature", "sketch")
+    many = written(apart.where(F.col("members") > SMALL_BUCKET).join(known, "id")
                    .withColumnRenamed("key", "bucket"), "crowds")
-    doubtful = written(partnered(many, many.where("component <> main"), _alike(similarity)), "doubtful")
+    alike = _alike(similarity)
+    maybe = written(partnered(many, many.where("component <> main"), alike).select("id", "to"), "maybe")
+    # like documents share many buckets; from here on they are together in one group only
+    groups = components(maybe).withColumnRenamed("component", "bucket")
+    label = many.select("id", "component").distinct()
+    whole = written(groups.join(label, "id").join(known, "id"), "groups")
+    doubtful = written(partnered(whole, whole, alike).drop("to"), "doubtful")
 
     def link(group: pa.Table) -> pa.Table:
         home = group.column("home").to_numpy()
@@ -235,18 +242,18 @@ def _crowd_links(apart: DataFrame, sets: DataFrame, docs: DataFrame, shingle_wor
         if not one.num_rows or not other.num_rows:
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         (x, n), (y, m) = (_shingle_sets(side, shingle_words) for side in (one, other))
-        known, place = np.unique(np.concatenate([x, y]), return_inverse=True)
+        every, place = np.unique(np.concatenate([x, y]), return_inverse=True)
         ends, edges = np.cumsum(n), np.append(0, np.cumsum(m))
         linked = np.zeros((len(n), len(m)), bool)
         for i in range(len(n)):
-            has = np.zeros(len(known), np.int32)
+            has = np.zeros(len(every), np.int32)
             has[place[ends[i] - n[i]:ends[i]]] = 1
             common = np.diff(np.append(0, np.cumsum(has[place[len(x):]]))[edges])
             linked[i] = (common > 0) & (den * common >= num * (n[i] + m - common))
         ids = [side.column("id").to_numpy() for side in (one, other)]
         return pa.table({"a": np.concatenate(least_reachable(linked, *ids)), "b": np.concatenate(ids)})
 
-    return (doubtful.join(docs, "id").groupBy("bucket", "h", "v").applyInArrow(link, "a long, b long")
+    return (doubtful.join(rows_of(docs, doubtful), "id").groupBy("bucket", "h", "v").applyInArrow(link, "a long, b long")
             .where("a < b").distinct())
 
 
