@@ -1,4 +1,4 @@
-"""Fetching the texts of some documents without shuffling the texts of all."""
+"""Fetching the rows of some documents without shuffling those of all."""
 
 from __future__ import annotations
 
@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 FILTER_BITS = 1 << 26
 
 
-def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``id`` is in ``ids``, a table of ids with repeats.
+def likely_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All of ``rows`` whose ``id`` is in ``ids``, a table of ids with repeats, and a few others.
 
-    The ids set bits of a filter of fixed size, which each scan task applies to its rows; an exact
-    join then removes those let through by chance. The filter stops nearly all other rows up to some ten million
-    ids. With many more it lets most rows through to the join, and the result is the same.
+    The ids set bits of a filter of fixed size, which each scan task applies to its rows. It stops
+    nearly all other rows up to some ten million ids, and fewer with more; a join must follow.
     """
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     place = lambda df: df.withColumn("__word", F.shiftright(slot, 6)).withColumn("__bit", slot.bitwiseAND(63).cast("int"))
-    words = (place(ids.select("id")).groupBy("__word").agg(F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__bits")))
-    return (place(docs).join(F.broadcast(words), "__word").where(F.getbit("__bits", "__bit") == 1)
-            .select(*docs.columns).join(ids.select("id").distinct(), "id", "left_semi"))
+    words = place(ids.select("id")).groupBy("__word").agg(F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__bits"))
+    return (place(rows).join(F.broadcast(words), "__word").where(F.getbit("__bits", "__bit") == 1).select(*rows.columns))
+
+
+def rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``; others hardly take part in the shuffle of the join."""
+    return likely_rows(rows, ids).join(ids.select("id").distinct(), "id", "left_semi")

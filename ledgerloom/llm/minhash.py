@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.asked import rows_of
+from ledgerloom.llm.asked import likely_rows, rows_of
 from ledgerloom.llm.blocks import least_reachable, partnered
 from ledgerloom.llm.links import components
 from ledgerloom.llm.words import distinct, mixed, shingle_hashes, slices, word_hashes
@@ -122,9 +122,14 @@ def _sketches(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH)
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id"))
+
+
 def _promising(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Pairs ``a``, ``b`` whose set sizes and sketches allow the similarity."""
     num, den = similarity
+    sets = likely_rows(sets, _ends(pairs))
     side = lambda x: sets.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
                                  F.col("sketch").alias(f"s_{x}"))
 
@@ -165,7 +170,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int,
               similarity: tuple[int, int]) -> DataFrame:
     """The pairs whose full shingle sets have at least the similarity (as a fraction)."""
     num, den = similarity
-    texts = written(rows_of(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b"))), "texts")
+    texts = written(rows_of(docs, _ends(pairs)), "texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,14 +231,15 @@ def _crowd_links(apart: DataFrame, sets: DataFrame, docs: DataFrame, shingle_wor
     """
     num, den = similarity
     known = sets.select("id", F.col("n_shingles").alias("weight"), "signature", "sketch")
-    many = written(apart.where(F.col("members") > SMALL_BUCKET).join(known, "id")
+    crowded = apart.where(F.col("members") > SMALL_BUCKET)
+    many = written(crowded.join(likely_rows(known, crowded), "id")
                    .withColumnRenamed("key", "bucket"), "crowds")
     alike = _alike(similarity)
     maybe = written(partnered(many, many.where("component <> main"), alike).select("id", "to"), "maybe")
     # like documents share many buckets; from here on they are together in one group only
     groups = components(maybe).withColumnRenamed("component", "bucket")
     label = many.select("id", "component").distinct()
-    whole = written(groups.join(label, "id").join(known, "id"), "groups")
+    whole = written(groups.join(label, "id").join(likely_rows(known, groups), "id"), "groups")
     doubtful = written(partnered(whole, whole, alike).drop("to"), "doubtful")
 
     def link(group: pa.Table) -> pa.Table:
@@ -285,11 +291,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                       .where("first < last").select("key", "first"), "buckets")
     members = written(keys.join(buckets, "key"), "members")
     stars = members.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    tried = written(_promising(stars.distinct(), sets, similarity), "pairs")
+    tried = written(_promising(written(stars.distinct(), "stars"), sets, similarity), "pairs")
     links = written(confirmed(tried, docs, shingle_words, similarity), "near")
 
     apart = _apart(members, components(links))
-    more = written(_promising(_small_pairs(apart).join(tried, ["a", "b"], "left_anti"), sets, similarity), "pairs")
+    untried = written(_small_pairs(apart).join(tried, ["a", "b"], "left_anti"), "untried")
+    more = written(_promising(untried, sets, similarity), "pairs")
     links = (links.union(confirmed(more, docs, shingle_words, similarity))
              .union(_crowd_links(apart, sets, docs, shingle_words, similarity)))
 
