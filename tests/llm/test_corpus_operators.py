@@ -189,6 +189,40 @@ def test_passages_with_changed_words(table, share):
     assert len(got) >= 0.98 * 200
 
 
+def test_changed_passages_that_others_quote_in_part(table):
+    """Two documents share a changed passage; others, with ids around and between theirs, quote parts of it."""
+    rng = np.random.default_rng(5)
+    rows, pairs = [], 40
+    for k in range(pairs):
+        passage = words(80, 3000 + k)
+        edited = list(passage)
+        for i in (17, 38, 61):
+            edited[i] = f"edit{k}x{i}"
+        for side, text in ((300, passage), (600, edited)):
+            rows.append((1000 * k + side, " ".join([*words(20, 100_000 + 1000 * k + side), *text]), None, None))
+        for n, i in enumerate(rng.integers(0, 55, 12)):
+            quote = passage[i:i + 25]
+            rows.append((1000 * k + 80 * n + 1, " ".join([*words(20, 200_000 + 1000 * k + n), *quote]), None, None))
+    got = {(r.other_id, r.doc_id) for r in passages.shared_passages(table(rows)).collect()}
+    assert got <= {(1000 * k + 300, 1000 * k + 600) for k in range(pairs)}
+    assert len(got) >= 0.9 * pairs
+
+
+def test_passages_do_not_depend_on_ranges(spark, table):
+    """Seeds of a passage in many documents are found the same in one range and in many."""
+    passage = words(70, 9)
+    docs = table([(i, " ".join([*words(5 + i % 7, 700 + i), *passage, *words(6, 900 + i)]), None, None) for i in range(60)])
+    listed = []
+    for setting in ("true", "false"):
+        before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", setting)
+        try:
+            listed.append({(r.doc_id, r.start, r.end) for r in passages.shared_passages(docs).collect()})
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert listed[0] == listed[1] == {(i, 5 + i % 7, 75 + i % 7) for i in range(1, 60)}
+
+
 def test_chains_bridge_small_gaps_only():
     y0 = np.array([0, 30, 400])
     assert passages.chain(y0, y0 + 20, y0 + 3, y0 + 23).tolist() == [0, 0, 2]
