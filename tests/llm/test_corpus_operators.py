@@ -223,6 +223,14 @@ def test_passages_do_not_depend_on_ranges(spark, table):
     assert listed[0] == listed[1] == {(i, 5 + i % 7, 75 + i % 7) for i in range(1, 60)}
 
 
+def test_passages_of_repeated_words(table):
+    """A word or a few words said over and over make a passage too."""
+    rows = [(10 * k + i, " ".join([*words(20 + i, 600 + 10 * k + i), *said * (60 // len(said)), *words(9, 800 + 10 * k + i)]), None, None)
+            for k, said in enumerate((["no"], words(12, 5))) for i in (0, 1)]
+    got = {(r.other_id, r.doc_id) for r in passages.shared_passages(table(rows)).collect()}
+    assert got == {(0, 1), (10, 11)}
+
+
 def test_chains_bridge_small_gaps_only():
     y0 = np.array([0, 30, 400])
     assert passages.chain(y0, y0 + 20, y0 + 3, y0 + 23).tolist() == [0, 0, 2]
