@@ -1,14 +1,19 @@
 """Ledger audits: repeated ids and rows, postings that vanish, rule mismatches, data quality.
 
-Repeated rows and repeated ids are rare, so both audits work in two phases: first only a
-narrow key (a 64-bit hash of the row, or the id) is shuffled to find candidates, then only the
-candidate rows are compared in full. Groups are found with partial aggregates (combined
-map-side) rather than windows, so a very large group of copies (a double import repeats every
-row) never gathers in one task; joins back are split by adaptive execution when a key is hot.
+Repeated ids are rare, so that audit works in two phases: first only the id is shuffled to find
+candidates, then only the candidate rows are compared in full. Groups are found with partial
+aggregates (combined map-side) rather than windows. Repeated rows are found by sorting a digest of each
+row in ranges, so a very large group of copies (a double import repeats every row) never gathers in one
+task, and whole rows are never moved.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +22,7 @@ from ledgerloom.functions import parse_ledger_date, parse_member_list, transacti
 from ledgerloom.functions.money import MONEY
 from ledgerloom.functions.text import is_blank
 from ledgerloom.operators.balances import stale_stored_balances
+from ledgerloom.operators.ordering import digest, starts_group, written
 from ledgerloom.operators.postings import expand_postings
 from ledgerloom.operators.rules import with_rules
 from ledgerloom.schema import MAX_AGE, MIN_AGE, PATROLS, TRANSACTION_TYPES
@@ -45,20 +51,47 @@ def duplicate_transaction_ids(raw: DataFrame) -> DataFrame:
 
 def repeated_entries(raw: DataFrame) -> DataFrame:
     """Every later copy of a row that repeats an earlier one in all stored columns but ``seq``
-    (nulls equal, text exact); the original is the copy with the smallest ``seq``."""
-    hashed = raw.withColumn("_h", F.xxhash64(_content(raw)))
-    candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
-                  .where(F.col("_c") > 1).select("_h"))
-    keyed = (hashed.join(candidates, "_h", "left_semi")
-             .select("seq", "transaction_id", "_h", _content(raw).alias("_row")))
-    originals = (keyed.groupBy("_h", "_row")
-                 .agg(F.min("seq").alias("original_seq"), F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") > 1)
-                 .select(F.col("_h").alias("_oh"), F.col("_row").alias("_orow"), "original_seq"))
-    cond = (F.col("_h") == F.col("_oh")) & F.col("_row").eqNullSafe(F.col("_orow"))
-    return (keyed.join(originals, cond, "inner")
-            .where(F.col("seq") != F.col("original_seq"))
-            .select("seq", "original_seq", "transaction_id"))
+    (nulls equal, text exact); the original is the copy with the smallest ``seq``.
+
+    Rows are sorted once, by a digest of their content, in ranges that also split a large group of
+    copies. Each task names the first row of every group it reads; groups that reach over the edge of a
+    range then get the first row of all their ranges.
+    """
+    def exact(name: str, kind: str) -> F.Column:
+        c = F.col(name)
+        if kind in ("double", "float"):
+            return F.when(c == 0, F.lit(0.0)).otherwise(c).alias(name)  # -0.0 is 0.0
+        return c.cast("string").alias(name) if kind.startswith("timestamp") else c
+
+    content = F.to_json(F.struct(*[exact(c, kind) for c, kind in raw.dtypes if c != "seq"]))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, original, groups = None, 0, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, seq = batch.column("content"), batch.column("seq").to_numpy()
+            new = starts_group(keys, last)
+            group = np.cumsum(new)
+            first = np.append(original, seq[new])[group]
+            at_edge = group + groups == 1  # the first group of a range may have begun in an earlier one
+            keep = pa.array((seq != first) | at_edge)
+            edge = pc.if_else(pa.array(at_edge), keys, pa.scalar(None, keys.type))
+            yield pa.RecordBatch.from_arrays([batch.column("seq"), pa.array(first), batch.column("transaction_id"), edge], names).filter(keep)
+            last, original, groups = keys[-1], first[-1], groups + group[-1]
+        if last is not None:  # the last one may go on in a later range
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([original]), pa.nulls(1, pa.string()),
+                                              pa.array([last.as_py()], pa.binary())], names)
+
+    names = ["seq", "original_seq", "transaction_id", "edge"]
+    rows = raw.select(digest(content).alias("content"), F.col("seq").cast("long").alias("seq"), F.col("transaction_id").cast("string"))
+    found = written(rows.repartitionByRange("content", "seq").sortWithinPartitions("content", "seq").mapInArrow(
+        read, "seq long, original_seq long, transaction_id string, edge binary"), "copies")
+    # at most two groups for each range
+    edges = found.where("edge is not null").groupBy("edge").agg(F.min("original_seq").alias("first_seq"))
+    return (found.where("seq is not null").join(F.broadcast(edges), "edge", "left")
+            .select("seq", F.coalesce("first_seq", "original_seq").alias("original_seq"), "transaction_id")
+            .where("seq <> original_seq"))
 
 
 def dropped_postings(ledger: DataFrame, roster: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from helpers import rows_of
 from ledgerloom import jobs
-from ledgerloom.operators import balances
+from ledgerloom.operators import audits, balances
 from ledgerloom.operators.double_entries import likely_double_entries
+from ledgerloom.operators.ordering import written
 from ledgerloom.plans import monthly
 from ledgerloom.schema import LEDGER_SCHEMA, RAW_LEDGER_SCHEMA, ROSTER_SCHEMA
 from ledgerloom.streaming.ledger_streams import table_stream
@@ -102,3 +104,24 @@ def test_alerts_survive_stops_and_any_batches(spark, scratch):
     run_overdraft_alerts(table_stream(spark, f"{scratch}/in", RAW_LEDGER_SCHEMA), ros, f"{scratch}/out")
     assert read_alerts(spark, f"{scratch}/out").count() == len(expected)
     assert read_alerts(spark, f"{scratch}/none").collect() == []
+
+
+def moved_columns(monkeypatch, module, run):
+    """The columns that each shuffle moves before ``module`` stores its first rows."""
+    plans = []
+    monkeypatch.setattr(module, "written", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or written(df, name))
+    run()
+    return re.findall(r"Exchange (?:range|hash)partitioning\((.*)\)", plans[0])
+
+
+def test_copies_over_several_ranges_are_found_without_moving_whole_rows(spark, monkeypatch):
+    """One large group of copies, beside rows that differ in a null, an empty text or the sign of zero."""
+    fields = dict.fromkeys(RAW_LEDGER_SCHEMA.names)
+    rows = [fields | {"seq": s, "transaction_id": "T1", "description": "same"} for s in range(500, 0, -1)]
+    rows += [fields | {"seq": 600 + i, **other} for i, other in enumerate(
+        [{"scout_ids": ""}, {"from_scout_id": ""}, {}, {"amount": 0.0}, {"amount": -0.0}, {"scout_ids": ""}])]
+    raw = spark.createDataFrame(rows, RAW_LEDGER_SCHEMA).repartition(5)
+    moved = moved_columns(monkeypatch, audits, lambda: audits.repeated_entries(raw))
+    assert len(moved) == 1 and "content" in moved[0] and "description" not in moved[0]
+    got = {tuple(r) for r in audits.repeated_entries(raw).collect()}
+    assert got == {(s, 1, "T1") for s in range(2, 501)} | {(604, 603, None), (605, 600, None)}
