@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows_of
 from ledgerloom import jobs
-from ledgerloom.operators import audits, balances
+from ledgerloom.operators import audits, balances, double_entries
 from ledgerloom.operators.double_entries import likely_double_entries
 from ledgerloom.operators.ordering import written
 from ledgerloom.plans import monthly
@@ -125,3 +125,9 @@ def test_copies_over_several_ranges_are_found_without_moving_whole_rows(spark, m
     assert len(moved) == 1 and "content" in moved[0] and "description" not in moved[0]
     got = {tuple(r) for r in audits.repeated_entries(raw).collect()}
     assert got == {(s, 1, "T1") for s in range(2, 501)} | {(604, 603, None), (605, 600, None)}
+
+
+def test_like_rows_are_moved_once_whatever_the_days_in_reach(spark, data_dir, monkeypatch):
+    led = jobs.ledger(spark, f"{data_dir}/sf0.001")
+    moved = moved_columns(monkeypatch, double_entries, lambda: likely_double_entries(led, 300))
+    assert len(moved) == 1 and "like" in moved[0] and "seq" in moved[0]
