@@ -97,13 +97,17 @@ QUANTILE_ACCURACY = 10_000
 
 
 def flag_unusual_transactions(ledger: DataFrame, roster: DataFrame) -> DataFrame:
-    """Rows with at least one reason for review, with the sorted reasons and their count."""
+    """Rows with at least one reason for review, with the sorted reasons and their count.
+
+    What is known of each type is one row a type, sent to all tasks: to join it by type would put
+    all rows of a type in one task.
+    """
     amount = F.col("amount").cast("double")
     stats = (ledger.where(F.col("amount").isNotNull() & F.col("transaction_type").isNotNull())
              .groupBy("transaction_type")
              .agg(F.percentile_approx(amount, 0.5, QUANTILE_ACCURACY).alias("_median"),
                   F.percentile_approx(F.abs(amount), 0.5, QUANTILE_ACCURACY).alias("_typical")))
-    deviations = (ledger.join(stats, "transaction_type", "left")
+    deviations = (ledger.join(F.broadcast(stats), "transaction_type", "left")
                   .withColumn("_dev", F.abs(amount - F.col("_median"))))
     spread = (deviations.groupBy("transaction_type")
               .agg(F.percentile_approx("_dev", 0.5, QUANTILE_ACCURACY).alias("_mad")))
@@ -118,7 +122,7 @@ def flag_unusual_transactions(ledger: DataFrame, roster: DataFrame) -> DataFrame
     unknown_member_rows = (ledger.select("seq", F.explode(ids).alias("scout_id"))
                            .join(roster.select("scout_id"), "scout_id", "left_anti")
                            .select("seq").distinct().withColumn("_unknown_member", F.lit(True)))
-    j = (deviations.join(spread, "transaction_type", "left")
+    j = (deviations.join(F.broadcast(spread), "transaction_type", "left")
          .withColumn("_block", block)
          .join(typical_day, "_block", "left")
          .join(unknown_member_rows, "seq", "left"))

@@ -114,3 +114,15 @@ def test_forecast_equals_least_squares_on_weekly_closings(spark, data_dir):
         x = xs.max() + r.week_ahead
         assert r.week_start == last_week + dt.timedelta(days=7 * r.week_ahead)
         assert abs(float(r.forecast) - (slope * x + intercept)) < 0.05
+
+
+def test_unusual_rows_are_not_gathered_by_type(spark, data_dir):
+    """However small the tables that Spark may send to all tasks, no join brings all rows of a type together."""
+    base = f"{data_dir}/sf0.001"
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = insight.flag_unusual_transactions(jobs.ledger(spark, base), jobs.roster(spark, base))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan and "SortMergeJoin [transaction_type" not in plan
