@@ -64,3 +64,21 @@ def test_text_keys_descending(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "seq long, delta decimal(18,2)")
     assert sequence(df, [asc("seq")], running={"r": F.col("delta")}).count() == 0
+
+
+def test_rows_are_not_joined_to_their_offsets_by_sorting(spark):
+    """Groups that span ranges get their offsets without another sort of all rows."""
+    rows = spark.range(5000).select((F.col("id") % 3 * F.col("id") % 7).alias("who"), F.col("id").alias("seq"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = sequence(rows, [asc("seq")], partition_by=["who"], running={"sum": F.col("seq").cast("decimal(18,2)")}, slices=9)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        got = {r.seq: (r.position, int(r.sum)) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    seen = {}
+    for seq in range(5000):
+        n, total = seen.get(seq % 3 * seq % 7, (0, 0))
+        seen[seq % 3 * seq % 7] = (n + 1, total + seq)
+        assert got[seq] == seen[seq % 3 * seq % 7]
