@@ -5,13 +5,14 @@ All names, descriptions and addresses here are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import balances, intake, migration, reports, statements, timeline
-from ledgerloom.sources import read_roster_csv
+from ledgerloom.sources import csv_io, read_roster_csv
 
 ROSTER_CSV = """patrol,scout_id,email,name,balance,parent_names,age
 Hawk,4,d@example.org,Member D,78.25,,12
@@ -368,3 +369,12 @@ def test_balances_from_a_stored_snapshot_equal_a_replay(spark, data_dir, scratch
     again = plans.update_balances(spark, base, cutoff=100, out=f"{scratch}/b", snapshot_dir=f"{scratch}/a/snapshot-100")
     whole = plans.update_balances(spark, base, cutoff=0, out=f"{scratch}/c")
     assert sorted(map(str, again.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_large_tables_are_written_in_files_of_bounded_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    csv_io.write_csv(spark.range(95).coalesce(1), f"{scratch}/many")
+    csv_io.write_csv(spark.range(95), f"{scratch}/one", single_file=True)
+    count = lambda name: len([f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".csv")])
+    assert (count("many"), count("one")) == (10, 1)
+    assert csv_io.read_text_csv(spark, f"{scratch}/many").count() == 95
