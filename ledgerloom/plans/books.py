@@ -73,9 +73,9 @@ def open_books(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     and store typed books: the typed ledger (``seq`` and legacy columns kept) and the roster with
     true balances. Returns the stored roster."""
     out = _out(spark, out, "books")
-    # Rows sorted by date within each file give Parquet row groups narrow date ranges, so report
-    # filters on typed books skip row groups outside the requested days.
-    typed = _store(jobs.ledger(spark, base).sortWithinPartitions("date", "seq"), f"{out}/ledger")
+    # Rows sorted by date give files and their row groups narrow date ranges, so report filters on
+    # typed books skip those outside the requested days.
+    typed = _store(jobs.ledger(spark, base).repartitionByRange("date", "seq").sortWithinPartitions("date", "seq"), f"{out}/ledger")
     roster = jobs.roster(spark, base).drop("balance").dropDuplicates(["scout_id"])
     with_balance = roster.join(balances.member_balances(typed, roster), "scout_id", "left")
     return _store(with_balance.select(*ROSTER_COLUMNS), f"{out}/roster")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import balances, intake, migration, reports, statements, timeline
+from ledgerloom.plans import books as book_plans
 from ledgerloom.sources import csv_io, read_roster_csv
 
 ROSTER_CSV = """patrol,scout_id,email,name,balance,parent_names,age
@@ -378,3 +379,10 @@ def test_large_tables_are_written_in_files_of_bounded_length(spark, scratch, mon
     count = lambda name: len([f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".csv")])
     assert (count("many"), count("one")) == (10, 1)
     assert csv_io.read_text_csv(spark, f"{scratch}/many").count() == 95
+
+
+def test_files_of_opened_books_follow_each_other_in_time(spark, data_dir, scratch):
+    book_plans.open_books(spark, f"{data_dir}/sf0.001", f"{scratch}/books")
+    files = (spark.read.parquet(f"{scratch}/books/ledger").where("date is not null")
+             .groupBy(F.input_file_name()).agg(F.min("date").alias("low"), F.max("date").alias("high")).orderBy("low", "high").collect())
+    assert all(a.high <= b.low for a, b in zip(files, files[1:]))
