@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom import defaults, jobs
 from ledgerloom.functions import parse_ledger_date
 from ledgerloom.operators import audits, balances, intake, upkeep
+from ledgerloom.operators.changes import with_changes
 from ledgerloom.plans.books import _out, _store
 from ledgerloom.schema import ROSTER_COLUMNS
 from ledgerloom.sources import scan_ledger
@@ -29,11 +30,14 @@ def repair_ledger(spark: SparkSession, base: str, out: str | None = None) -> Dat
     out = _out(spark, out, "repair")
     raw = jobs.raw_ledger(spark, base)
     copies = _store(audits.repeated_entries(raw).select("seq", "original_seq"), f"{out}/copies")
-    raw.join(copies, "seq").write.parquet(f"{out}/removed")
-    kept = raw.join(copies, "seq", "left_anti")
+    marked = with_changes(raw, copies)
+    marked.where("original_seq is not null").write.parquet(f"{out}/removed")
+    kept = marked.where("original_seq is null")
     first = intake.next_transaction_number(raw).first().next_number
     renamed = _store(upkeep.own_transaction_ids(kept.select("seq", "transaction_id"), first), f"{out}/renamed")
-    named = kept.join(renamed, "seq", "left")
+    changes = _store(renamed.withColumn("removed", F.lit(False)).unionByName(
+        copies.select("seq", F.lit(True).alias("removed")), allowMissingColumns=True), f"{out}/changes")
+    named = with_changes(raw, changes).where("removed is null or not removed")
     new_id = F.coalesce("new_id", "transaction_id")
     repaired = _store(named.withColumn("transaction_id", new_id).select(*raw.columns), f"{out}/ledger.parquet")
     _store(balances.balances_with_bank(scan_ledger(repaired), jobs.roster(spark, base)), f"{out}/balances")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows_of
 from ledgerloom import jobs, plans
-from ledgerloom.operators import balances, charges, upkeep
+from ledgerloom.operators import balances, changes, charges, upkeep
 from ledgerloom.schema import LEDGER_SCHEMA, ROSTER_SCHEMA
 
 
@@ -52,6 +52,18 @@ def test_unpaid_charges_equal_a_queue(spark):
     assert {r.scout_id: r.owed for r in got.groupBy("scout_id").agg(F.sum("unpaid").alias("owed")).collect()} == debts
 
 
+@pytest.mark.parametrize("bits", [64, 1 << 26])
+def test_changes_join_as_a_left_join(spark, scratch, monkeypatch, bits):
+    """Also where the filter is full and stops nothing; with room, other rows are not shuffled."""
+    monkeypatch.setattr(changes, "FILTER_BITS", bits)
+    rows = spark.range(5000).select(F.col("id").alias("seq"), F.concat(F.lit("t"), "id").alias("text"))
+    spark.range(0, 6000, 50).select(F.col("id").alias("seq"), F.lit("new").alias("new_text")).write.parquet(f"{scratch}/changes")
+    some = spark.read.parquet(f"{scratch}/changes")
+    got = changes.with_changes(rows, some)
+    assert got.columns == ["seq", "text", "new_text"]
+    assert sorted(map(tuple, got.collect())) == sorted((i, f"t{i}", None if i % 50 else "new") for i in range(5000))
+
+
 def test_repairing_again_changes_nothing(spark, data_dir, scratch):
     first = plans.repair_ledger(spark, f"{data_dir}/odd", f"{scratch}/a")
     ids = first.select("transaction_id")
