@@ -17,7 +17,8 @@ from ledgerloom.functions.dates import as_day, midnight
 from ledgerloom.functions.money import MONEY, TOTAL
 from ledgerloom.functions.text import is_blank
 from ledgerloom.operators.balances import balances_with_bank, member_balances
-from ledgerloom.operators.ordering import asc, sequence
+from ledgerloom.operators.changes import with_changes
+from ledgerloom.operators.ordering import asc, sequence, written
 from ledgerloom.schema import LEDGER_SCHEMA
 from ledgerloom.sources.roster import distinct_members
 
@@ -88,13 +89,14 @@ def absorbed_members(roster: DataFrame) -> DataFrame:
 
 def with_surviving_ids(ledger: DataFrame, absorbed: DataFrame) -> DataFrame:
     """The typed ledger with each absorbed id replaced by its survivor's, in lists (order and repeats
-    kept) and endpoints. Only the places that change are regrouped by row."""
+    kept) and endpoints. Only the places that change are regrouped by row, and only the
+    rows that hold them are shuffled."""
     places = ledger.select("seq", F.posexplode(F.concat(
         F.array("from_scout_id", "to_scout_id"), F.coalesce("scout_ids", F.array().cast("array<bigint>")))).alias("place", "scout_id"))
-    changes = (places.where("scout_id is not null").join(absorbed, "scout_id").groupBy("seq")
-               .agg(F.map_from_entries(F.collect_list(F.struct("place", "survivor"))).alias("changes")))
+    changes = written(places.where("scout_id is not null").join(absorbed, "scout_id").groupBy("seq")
+               .agg(F.map_from_entries(F.collect_list(F.struct("place", "survivor"))).alias("changes")), "changes")
     new = lambda place, old: F.coalesce(F.try_element_at("changes", place), old)
-    return (ledger.join(changes, "seq", "left").withColumns({
+    return (with_changes(ledger, changes).withColumns({
         "scout_ids": F.when(F.col("changes").isNull(), F.col("scout_ids")).otherwise(
             F.transform("scout_ids", lambda x, i: new(i + 2, x))),
         "from_scout_id": new(F.lit(0), F.col("from_scout_id")), "to_scout_id": new(F.lit(1), F.col("to_scout_id")),

@@ -15,6 +15,7 @@ from ledgerloom import defaults, jobs
 from ledgerloom.functions import parse_ledger_date
 from ledgerloom.operators import audits, balances, intake, upkeep
 from ledgerloom.operators.changes import with_changes
+from ledgerloom.operators.ordering import written
 from ledgerloom.plans.books import _out, _store
 from ledgerloom.schema import ROSTER_COLUMNS
 from ledgerloom.sources import scan_ledger
@@ -73,7 +74,7 @@ def merge_duplicate_members(spark: SparkSession, base: str, out: str | None = No
     with surviving ids. Returns, per remaining member, how many it absorbed and its balance.
     """
     out = _out(spark, out, "merged")
-    led, ros = jobs.ledger(spark, base), jobs.roster(spark, base)
+    led, ros = written(jobs.ledger(spark, base), "typed"), jobs.roster(spark, base)  # typed once, read three times
     absorbed = _store(upkeep.absorbed_members(ros), f"{out}/absorbed")
     merged = _store(upkeep.merged_balances(led, ros, absorbed), f"{out}/balances")
     left = distinct_members(ros).drop("balance").join(merged.select("scout_id", "balance"), "scout_id")
