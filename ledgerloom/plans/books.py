@@ -10,9 +10,11 @@ computation behind it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import sql_spec as spec
@@ -22,7 +24,7 @@ from ledgerloom.operators import balances, intake, migration, reports, statement
 from ledgerloom.operators.ordering import asc, sequence, sort_columns
 from ledgerloom.schema import LEDGER_SCHEMA, ROSTER_COLUMNS
 from ledgerloom.session import run_dir
-from ledgerloom.sources.csv_io import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from ledgerloom.sources.csv_io import CSV_WRITE_OPTIONS
 from ledgerloom.sources import (
     ledger_as_text,
     path_exists,
@@ -301,6 +303,38 @@ def _write_statements(lines: DataFrame, path: str) -> None:
      .write.partitionBy("scout_id").options(**CSV_WRITE_OPTIONS).csv(path))
 
 
+def _data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``scout_id`` and ``lines``, the number of data lines, of each statement file under ``path``.
+
+    Text may hold line breaks, so a data line ends at a break that no open quote precedes. Parts of a file are
+    read apart; each counts for both cases, and the quotes of the parts before it tell which one holds.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            member, start, odd = (c.to_numpy() for c in batch.columns)
+            edges = np.flatnonzero((member[1:] != member[:-1]) | (start[1:] != start[:-1])) + 1
+            for i, j in zip([0, *edges], [*edges, len(odd)]):
+                quoted = np.cumsum(odd[i:j]) % 2
+                yield pa.RecordBatch.from_pylist([{"scout_id": member[i], "start": start[i], "number": number, "quoted": quoted[-1],
+                                                   "outside": (quoted == 0).sum(), "inside": (quoted == 1).sum()}], schema)
+                number += 1
+
+    names = ["scout_id", "start", "number", "quoted", "outside", "inside"]
+    schema = pa.schema([(n, pa.int64()) for n in names])
+    text = spark.read.option("lineSep", "\n").text(path)
+    member = F.regexp_extract("_metadata.file_path", "/scout_id=(-?[0-9]+)/[^/]*$", 1).cast("bigint")
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    parts = text.select(member.alias("scout_id"), F.col("_metadata.file_block_start").alias("start"), (quotes % 2).cast("bigint").alias("odd")).mapInArrow(
+        count, ", ".join(f"{n} long" for n in names))
+    earlier = Window.partitionBy("scout_id").orderBy("start", "number").rowsBetween(Window.unboundedPreceding, -1)  # a row for each batch
+    is_open = F.coalesce(F.sum("quoted").over(earlier), F.lit(0)) % 2 == 1
+    return (parts.select("scout_id", F.when(is_open, F.col("inside")).otherwise(F.col("outside")).alias("lines"))
+            .groupBy("scout_id").agg((F.sum("lines") - 1).alias("lines")))  # the first is the header
+
+
 def export_member_statements(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write every member's statement, newest first, one CSV per member, in one job. Members
     without lines get no file. Returns the written lines with their position and file name."""
@@ -319,11 +353,7 @@ def export_statements(spark: SparkSession, base: str, ids: Sequence[int] = defau
     chosen = sorted({int(i) for i in ids})
     lines = _statement_lines(spark, base, chosen)
     _write_statements(lines, f"{out}/files")
-    # the columns are known, so a choice of members without lines, which writes no file, reads back too
-    written = (spark.read.schema(", ".join(f"{c} string" for c in STATEMENT_FILE_COLUMNS) + ", scout_id bigint")
-               .options(**CSV_READ_OPTIONS).csv(f"{out}/files"))
-    counts = written.groupBy("scout_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"))
+    counts = _data_lines(spark, f"{out}/files")
     names = lines.select("scout_id", "file_name").distinct()
     return counts.join(names, "scout_id").select("scout_id", "file_name", "lines")
 

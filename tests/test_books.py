@@ -285,6 +285,24 @@ def test_report_file_holds_every_column(spark, data_dir, scratch):
     assert text.count() == out.count()
 
 
+def test_data_lines_of_files_read_in_parts(spark, scratch):
+    """Descriptions, made up for the test, hold quotes and line breaks; a part may begin inside of one."""
+    texts = ["plain", 'a "b"\nc', "\n\n", '"', ",\r\n\"\"", ""]
+    lines = spark.range(900).select(
+        (F.col("id") % 7 == 0).cast("bigint").alias("scout_id"), F.col("id").alias("position"), F.lit("T").alias("transaction_id"),
+        F.lit(None).cast("timestamp_ntz").alias("date"), F.get(F.array(*map(F.lit, texts)), (F.col("id") % 6).cast("int")).alias("description"),
+        F.lit("Fee").alias("transaction_type"), F.lit(1).alias("amount"), F.lit(1).alias("scout_delta"))
+    book_plans._write_statements(lines, f"{scratch}/files")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "777")
+        counted = {r.scout_id: r.lines for r in book_plans._data_lines(spark, f"{scratch}/files").collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert counted == {1: 129, 0: 771}
+
+
 def test_absent_files_give_typed_empty_tables(spark, scratch):
     from ledgerloom.schema import LEDGER_SCHEMA, ROSTER_SCHEMA
     from ledgerloom.sources import read_ledger_csv
