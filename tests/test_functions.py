@@ -75,3 +75,11 @@ def test_search_is_case_blind_regex(spark, pattern, expected):
         [(1, "Member One", "Eagle"), (2, "Member Two", "Eagle"), (3, "Øyvind Three", "Eagle"),
          (4, None, "Eagle"), (4, None, "Eagle")], "scout_id long, name string, patrol string")
     assert member_count(roster, pattern).first().members == expected
+
+
+def test_plain_and_odd_member_lists(spark):
+    """Lists that are cast as a whole give what items read one by one do, at any length."""
+    lists = {"3,14": [3, 14], "007": [7], ",1": [1], "1,,2": [1, 2], "1,x": [], "1, 2": [1, 2], "1\n": [1], "999999999999999999,3": [999999999999999999, 3],
+             "9223372036854775807": [9223372036854775807], "0000000000000000000012": [12], ",".join(["12"] * 100_000): [12] * 100_000}
+    rows = spark.createDataFrame([(k,) for k in lists], "t string")
+    assert {r.t: r.ids for r in rows.select("t", parse_member_list("t").alias("ids")).collect()} == lists
