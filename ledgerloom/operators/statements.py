@@ -47,10 +47,13 @@ def statement_rows(ledger: DataFrame, roster: DataFrame, cols: tuple[str, ...] =
 
 
 def member_statements(ledger: DataFrame, roster: DataFrame,
-                      cols: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
-    """Every member's statement at once, numbered newest first (null dates last, ties by seq)."""
+                      cols: tuple[str, ...] = ("transaction_id",), slices: int | None = None) -> DataFrame:
+    """Every member's statement at once, numbered newest first (null dates last, ties by seq).
+
+    One slice numbers each member's lines in one task, which suits statements that one task must write anyway.
+    """
     rows = statement_rows(ledger, roster, cols)
-    return sequence(rows, newest_first(), partition_by=["scout_id"])
+    return sequence(rows, newest_first(), partition_by=["scout_id"], slices=slices)
 
 
 def roster_postings(ledger: DataFrame, roster: DataFrame,

@@ -10,6 +10,8 @@ computation behind it.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -27,6 +29,7 @@ from ledgerloom.session import run_dir
 from ledgerloom.sources.csv_io import CSV_WRITE_OPTIONS
 from ledgerloom.sources import (
     ledger_as_text,
+    local_path,
     path_exists,
     read_ledger_csv,
     read_text_csv,
@@ -289,18 +292,61 @@ def _statement_lines(spark: SparkSession, base: str, ids: Sequence[int] | None =
         ros = ros.where(F.col("scout_id").isin(*ids))
     lines = statements.member_statements(
         led, ros, cols=("transaction_id", "description", "transaction_type", "amount",
-                        "scout_delta"))
+                        "scout_delta"), slices=1)  # a member's file is written by one task
     names = ros.dropDuplicates(["scout_id"]).select("scout_id", "name")
     return lines.join(names, "scout_id").withColumn("file_name", _statement_file_name())
 
 
 def _write_statements(lines: DataFrame, path: str) -> None:
-    """One CSV per member (folder ``scout_id=<id>``), header included, newest line first."""
-    (lines.repartition("scout_id")
-     .sortWithinPartitions("scout_id", "position")
-     .select("scout_id", *STATEMENT_FILE_COLUMNS)
-     .withColumn("date", F.substring(F.col("date").cast("string"), 1, 19))
-     .write.partitionBy("scout_id").options(**CSV_WRITE_OPTIONS).csv(path))
+    """One CSV per member (folder ``scout_id=<id>``), header included, newest line first.
+
+    Spark's writer opens each file through Hadoop, which on a local or mounted file system starts several
+    processes for it to set permissions. There the tasks write the files themselves and leave no rows to
+    Spark, which still refuses an existing ``path`` and marks a complete one.
+    """
+    spark = lines.sparkSession
+    rows = (lines.repartition("scout_id")
+            .sortWithinPartitions("scout_id", "position")
+            .select("scout_id", *STATEMENT_FILE_COLUMNS)
+            .withColumn("date", F.substring(F.col("date").cast("string"), 1, 19)))
+    folder = local_path(spark, path)
+    if folder:
+        line = F.concat(F.to_csv(F.struct(*STATEMENT_FILE_COLUMNS), CSV_WRITE_OPTIONS), F.lit("\n"))
+        rows = (rows.select("scout_id", line.alias("line"))
+                .mapInArrow(lambda batches: _write_member_files(batches, folder), "scout_id long, line string"))
+    rows.write.partitionBy("scout_id").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def _write_member_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write lines sorted by member to ``statement.csv`` in each member's folder; yields nothing.
+
+    A file gets its name when it is whole, so a task that fails or runs twice does no harm.
+    """
+    member, file = None, None
+    attempt = f".statement-{uuid.uuid4().hex}"
+
+    def close() -> None:
+        if file:
+            file.close()
+            os.replace(file.name, f"{os.path.dirname(file.name)}/statement.csv")
+
+    for batch in batches:
+        ids, text = batch.column(0).to_numpy(), batch.column(1).cast(pa.large_string())
+        if not len(ids):
+            continue
+        ends = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
+        data = memoryview(text.buffers()[2])
+        edges = np.flatnonzero(ids[1:] != ids[:-1]) + 1
+        for i, j in zip([0, *edges], [*edges, len(ids)]):
+            if ids[i] != member:
+                close()
+                member = ids[i]
+                os.makedirs(f"{folder}/scout_id={member}", exist_ok=True)
+                file = open(f"{folder}/scout_id={member}/{attempt}", "wb")
+                file.write((",".join(STATEMENT_FILE_COLUMNS) + "\n").encode())
+            file.write(data[ends[i]:ends[j]])
+    close()
+    yield from ()
 
 
 def _data_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from ledgerloom.sources.csv_io import (
     ledger_as_text,
+    local_path,
     path_exists,
     read_books_table,
     read_table,
@@ -20,7 +21,7 @@ from ledgerloom.sources.roster import (
 )
 
 __all__ = [
-    "backfill_roster", "distinct_members", "empty_ledger", "empty_roster", "ledger_as_text",
+    "backfill_roster", "distinct_members", "empty_ledger", "empty_roster", "ledger_as_text", "local_path",
     "path_exists", "read_books_table", "read_ledger_csv", "read_roster_csv", "read_table", "read_text_csv",
     "scan_ledger", "scan_roster", "spread", "write_csv", "write_once",
 ]

@@ -9,6 +9,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import balances, intake, migration, reports, statements, timeline
@@ -241,6 +242,36 @@ def test_statement_files_are_ordered_with_header(spark, data_dir, scratch):
         assert [x.transaction_id for x in lines.collect()] == [x.transaction_id for x in expected]
 
 
+def test_each_member_has_one_whole_statement_file(spark, scratch, monkeypatch):
+    """Tasks write the same files as Spark's writer, without a checksum file for each; texts are made up for the test."""
+    import glob
+    texts = ["plain", 'a "b"\nc', " spaced ", "", "é, ü", None]
+    lines = spark.range(600).select(
+        (F.col("id") % 5 - 1).alias("scout_id"), (-F.col("id")).alias("position"), F.col("id").cast("string").alias("transaction_id"),
+        F.lit("2024-05-03 10:00:00").cast("timestamp_ntz").alias("date"), F.get(F.array(*map(F.lit, texts)), (F.col("id") % 6).cast("int")).alias("description"),
+        F.lit("Fee").alias("transaction_type"), F.lit(None).cast("decimal(18,2)").alias("amount"), F.lit(Decimal("1.50")).alias("scout_delta"))
+
+    def contents(folder):
+        files = glob.glob(f"{folder}/scout_id=*/*.csv")
+        return {os.path.basename(os.path.dirname(f)): open(f, "rb").read() for f in files}, len(files)
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "7")
+        book_plans._write_statements(lines, f"{scratch}/own")
+    finally:
+        spark.conf.set(setting, before)
+    monkeypatch.setattr(book_plans, "local_path", lambda *_: None)
+    book_plans._write_statements(lines, f"{scratch}/spark")
+    assert contents(f"{scratch}/own") == contents(f"{scratch}/spark")
+    assert contents(f"{scratch}/own")[1] == 5 and os.path.exists(f"{scratch}/own/_SUCCESS")
+    assert all(os.listdir(f) == ["statement.csv"] for f in glob.glob(f"{scratch}/own/scout_id=*"))
+    monkeypatch.undo()
+    with pytest.raises(AnalysisException):
+        book_plans._write_statements(lines, f"{scratch}/own")
+
+
 def test_empty_tables_give_typed_empty_books(spark, scratch):
     from ledgerloom import plans
     from ledgerloom.schema import RAW_LEDGER_SCHEMA, ROSTER_SCHEMA
