@@ -208,6 +208,23 @@ def test_changed_passages_that_others_quote_in_part(table):
     assert len(got) >= 0.9 * pairs
 
 
+@pytest.mark.parametrize("edits", [(), (17, 38)])
+def test_passages_hidden_by_long_quotes(table, edits):
+    """Documents before and between the two that share a passage quote nearly all of it, but too little to be listed."""
+    rows = []
+    for k in range(10):
+        passage = words(60, 7000 + k)
+        edited = [f"edit{k}x{i}" if i in edits else w for i, w in enumerate(passage)]
+        for side in (0, 40):
+            rows += [(100 * k + side + n, " ".join([*words(20, 300_000 + 100 * k + side + n), *passage[i:i + 45], *words(9, 400_000 + 100 * k + side + n)]), None, None)
+                     for n, i in enumerate((0, 3, 6, 9, 12, 15))]
+        rows += [(100 * k + side, " ".join([*words(20, 300_000 + 100 * k + side), *text, *words(9, 400_000 + 100 * k + side)]), None, None)
+                 for side, text in ((30, passage), (60, edited))]
+    linked = components(passages.shared_passages(table(rows)).select("doc_id", "other_id"))
+    of = {r.id: r.component for r in linked.collect()}
+    assert all(of.get(100 * k + 30, -1) == of.get(100 * k + 60) for k in range(10))
+
+
 def test_passages_do_not_depend_on_ranges(spark, table):
     """Seeds of a passage in many documents are found the same in one range and in many."""
     passage = words(70, 9)
